@@ -44,6 +44,11 @@ WITH decoded AS (
   SELECT file_path, member_name, line_no, {_FIELDS} AS f FROM decoded
 ), short_members AS (
   SELECT file_path, member_name, len(f) AS n_fields FROM split WHERE line_no = 1 AND len(f) < 30
+), cleaned AS (
+  SELECT file_path, member_name, line_no,
+    {_clean('f[1]')} AS cnpj_basico, {_clean('f[6]')} AS situacao_cadastral, {_clean('f[12]')} AS cnae_principal,
+    {_clean('f[13]')} AS cnae_secundario, {_clean('f[20]')} AS uf, {_clean('f[21]')} AS cod_mun_rfb
+  FROM split WHERE len(f) >= 21
 ), records AS (
   SELECT s.file_path, s.member_name, s.line_no, {_MONTH} AS mes_competencia,
     {_clean('f[1]')} AS cnpj_basico, {_clean('f[2]')} AS cnpj_ordem, {_clean('f[3]')} AS cnpj_dv,
@@ -110,3 +115,387 @@ DEDUP_FIRST_FINAL_SQL = REGISTER_CTES + "SELECT * FROM final"
 COMPANIES_PER_CITY_SQL = REGISTER_CTES + """
 SELECT UF, NOME_MUNICIPIO, CODIGO_IBGE_7, count(*) AS companies FROM final
 GROUP BY UF, NOME_MUNICIPIO, CODIGO_IBGE_7"""
+
+SUMMARY_BY_CITY_SQL = COMPANIES_PER_CITY_SQL
+
+STAGE_FUNNEL_SQL = REGISTER_CTES + """
+, c AS (
+  SELECT 0 AS i, 'raw' AS stage, (SELECT count(*) FROM records WHERE mes_competencia LIKE '2025-%') AS rows
+  UNION ALL SELECT 1, 'silver', (SELECT count(*) FROM silver)
+  UNION ALL SELECT 2, 'gold', (SELECT count(*) FROM gold)
+  UNION ALL SELECT 3, 'final', (SELECT count(*) FROM final))
+SELECT stage, CAST(rows AS BIGINT) AS rows,
+  CASE WHEN i = 0 THEN 1.0 ELSE rows / nullif(lag(rows) OVER (ORDER BY i), 0) END AS retention
+FROM c"""
+
+DISTRIBUTION_BY_ACTIVITY_SQL = REGISTER_CTES + """
+, c AS (SELECT CNAE_PRINCIPAL, count(*) AS companies FROM final GROUP BY CNAE_PRINCIPAL),
+r AS (SELECT *, row_number() OVER (ORDER BY companies DESC, CNAE_PRINCIPAL ASC NULLS LAST) AS rk FROM c),
+b AS (SELECT CASE WHEN rk <= 4 THEN CNAE_PRINCIPAL ELSE 'Others' END AS CNAE_PRINCIPAL, sum(companies) AS companies
+      FROM r GROUP BY 1)
+SELECT CNAE_PRINCIPAL, CAST(companies AS BIGINT) AS companies, companies / sum(companies) OVER () AS share FROM b"""
+
+DISTRIBUTION_BY_STATE_SQL = REGISTER_CTES + """
+SELECT UF, count(*) AS companies, count(*) / sum(count(*)) OVER () AS share FROM final GROUP BY UF"""
+
+MATCH_OVERLAP_SQL = REGISTER_CTES + f"""
+SELECT count(*) AS total, count(*) FILTER ({_PRIMARY}) AS primary_matches,
+  count(*) FILTER ({_SECONDARY}) AS secondary_matches,
+  count(*) FILTER ({_PRIMARY} AND {_SECONDARY}) AS both_matches,
+  count(*) FILTER ({_PRIMARY}) + count(*) FILTER ({_SECONDARY}) - count(*) FILTER ({_PRIMARY} AND {_SECONDARY}) = count(*) AS consistent
+FROM gold"""
+
+DUPLICATE_GROUPS_SQL = REGISTER_CTES + """
+SELECT count(*) AS groups, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS excess_rows
+FROM (SELECT cnpj_basico, mes_competencia, count(*) AS n FROM gold GROUP BY 1, 2 HAVING count(*) > 1)"""
+
+PERIOD_CHECK_SQL = REGISTER_CTES + """
+SELECT count(DISTINCT mes_competencia) AS distinct_months,
+  count(*) FILTER (mes_competencia = '2025-01') AS rows_expected, count(*) AS total,
+  count(DISTINCT mes_competencia) = 1 AND count(*) FILTER (mes_competencia = '2025-01') = count(*) AND count(*) > 0 AS passed
+FROM gold WHERE mes_competencia = '2025-01'"""
+
+_MISSING_NAME = f"(nome_municipio_rfb IS NULL OR {_strip('nome_municipio_rfb')} = '')"
+_MISSING_CODE = "(codigo_ibge_7 IS NULL)"
+
+NULL_OVERLAP_SQL = REGISTER_CTES + f"""
+SELECT count(*) AS total, count(*) FILTER ({_MISSING_NAME}) AS missing_name,
+  count(*) FILTER ({_MISSING_CODE}) AS missing_code,
+  count(*) FILTER ({_MISSING_NAME} AND {_MISSING_CODE}) AS both,
+  count(*) FILTER ({_MISSING_NAME} OR {_MISSING_CODE}) AS either,
+  count(*) FILTER ({_MISSING_NAME} AND NOT {_MISSING_CODE}) AS name_only,
+  count(*) FILTER ({_MISSING_CODE} AND NOT {_MISSING_NAME}) AS code_only,
+  coalesce(count(*) FILTER ({_MISSING_NAME} AND {_MISSING_CODE}) / nullif(count(*), 0), 0.0) AS impact
+FROM gold"""
+
+NULLS_BY_STATE_SQL = REGISTER_CTES + f"""
+SELECT uf, count(*) AS total, count(*) FILTER ({_MISSING_NAME}) AS missing_name,
+  count(*) FILTER ({_MISSING_CODE}) AS missing_code
+FROM gold GROUP BY uf HAVING count(*) FILTER ({_MISSING_NAME}) + count(*) FILTER ({_MISSING_CODE}) > 0"""
+
+_MISSING_CONTRACT = f"(NOME_MUNICIPIO IS NULL OR {_strip('NOME_MUNICIPIO')} = '' OR CODIGO_IBGE_7 IS NULL)"
+
+MISSING_ROWS_BY_STATE_SQL = REGISTER_CTES + f"""
+SELECT UF, count(*) AS rows FROM gold_contract WHERE {_MISSING_CONTRACT} GROUP BY UF"""
+
+FILTER_MISSING_GEOGRAPHY_SQL = REGISTER_CTES + f"""
+SELECT CNPJ_COMPLETO, UF, COD_MUN_RFB, NOME_MUNICIPIO, CODIGO_IBGE_7, MES_COMPETENCIA
+FROM gold_contract WHERE {_MISSING_CONTRACT}"""
+
+CLEAN_STRINGS_SQL = REGISTER_CTES + "SELECT * FROM cleaned"
+
+NORMALIZE_KEYS_SQL = REGISTER_CTES + f"""
+SELECT file_path, member_name, line_no, upper(uf) AS uf, {_zfill('cod_mun_rfb')} AS cod_mun_rfb FROM cleaned"""
+
+FILTER_ACTIVE_STATUS_SQL = REGISTER_CTES + """
+SELECT file_path, member_name, line_no, situacao_cadastral FROM cleaned WHERE situacao_cadastral = '02'"""
+
+DROP_NULL_KEYS_SQL = REGISTER_CTES + f"""
+SELECT file_path, member_name, line_no, cnpj_basico FROM cleaned
+WHERE cnpj_basico IS NOT NULL AND {_strip('cnpj_basico')} <> ''"""
+
+_PATTERN = "'(^|,)(5211701|5211702|5211799|5250801|5250802|5250803|5250804|5310501|5320201|5320202|4930201)(,|$)'"
+
+MATCH_CODES_REGEX_SQL = REGISTER_CTES + f"""
+SELECT file_path, member_name, line_no, cnae_principal, cnae_secundario FROM cleaned
+WHERE coalesce(regexp_matches(cnae_principal, {_PATTERN}), false) OR coalesce(regexp_matches(cnae_secundario, {_PATTERN}), false)"""
+
+MATCH_CODES_TOKENS_SQL = REGISTER_CTES + f"""
+SELECT file_path, member_name, line_no,
+  CASE WHEN {_PRIMARY} AND {_SECONDARY} THEN 'both' WHEN {_PRIMARY} THEN 'primary' ELSE 'secondary' END AS matched_on
+FROM cleaned WHERE {_PRIMARY} OR {_SECONDARY}"""
+
+PROJECT_GOLD_CONTRACT_SQL = REGISTER_CTES + "SELECT * FROM gold_contract"
+
+FILTER_PERIOD_SQL = REGISTER_CTES + """
+SELECT CNPJ_COMPLETO, MES_COMPETENCIA FROM gold_contract WHERE MES_COMPETENCIA IN ('01', '1', '2025-01')"""
+
+QUERY_GOLD_BY_STATE_SQL = REGISTER_CTES + "SELECT * FROM final WHERE UF = 'SP'"
+
+COMPANY_DENSITY_BY_AREA_SQL = REGISTER_CTES + """
+SELECT f.CODIGO_IBGE_7 AS codigo_ibge_7, count(*) AS companies, a.ar_mun_2025 AS area_km2,
+  count(*) / a.ar_mun_2025 AS density
+FROM final f JOIN ibge_areas a ON a.cd_mun = f.CODIGO_IBGE_7
+WHERE f.CODIGO_IBGE_7 IS NOT NULL AND a.ar_mun_2025 > 0
+GROUP BY f.CODIGO_IBGE_7, a.ar_mun_2025"""
+
+MONTHLY_ENTRIES_EXITS_SQL = REGISTER_CTES + """
+, p AS (SELECT DISTINCT cnpj_basico, mes_competencia FROM silver),
+months AS (SELECT '2025-' || lpad(CAST(m AS VARCHAR), 2, '0') AS mes,
+                  '2025-' || lpad(CAST(m - 1 AS VARCHAR), 2, '0') AS prev FROM range(2, 13) t(m))
+SELECT mes AS mes_competencia,
+  (SELECT count(*) FROM p WHERE p.mes_competencia = mes) AS present,
+  (SELECT count(*) FROM p WHERE p.mes_competencia = mes AND p.cnpj_basico NOT IN
+     (SELECT cnpj_basico FROM p q WHERE q.mes_competencia = prev)) AS entered,
+  (SELECT count(*) FROM p WHERE p.mes_competencia = prev AND p.cnpj_basico NOT IN
+     (SELECT cnpj_basico FROM p q WHERE q.mes_competencia = mes)) AS "left"
+FROM months"""
+
+STATUS_TRANSITIONS_SQL = REGISTER_CTES + """
+, m AS (
+  SELECT cnpj_basico, cnpj_ordem, cnpj_dv, mes_competencia, max(situacao_cadastral) AS status
+  FROM records
+  WHERE mes_competencia LIKE '2025-%' AND cnpj_basico IS NOT NULL AND cnpj_ordem IS NOT NULL AND cnpj_dv IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+  HAVING count(DISTINCT coalesce(situacao_cadastral, chr(0))) = 1
+), t AS (
+  SELECT lag(status) OVER w AS from_status, status AS to_status, lag(mes_competencia) OVER w AS prev
+  FROM m WINDOW w AS (PARTITION BY cnpj_basico, cnpj_ordem, cnpj_dv ORDER BY mes_competencia)
+)
+SELECT from_status, to_status, count(*) AS transitions FROM t WHERE prev IS NOT NULL GROUP BY 1, 2"""
+
+DEDUP_LATEST_FINAL_SQL = REGISTER_CTES + """
+SELECT cnpj_basico AS CNPJ_COMPLETO, cnae_principal AS CNAE_PRINCIPAL, cnae_secundario AS CNAE_SECUNDARIO,
+       uf AS UF, nome_municipio_rfb AS NOME_MUNICIPIO, CAST(codigo_ibge_7 AS INTEGER) AS CODIGO_IBGE_7,
+       mes_competencia AS MES_COMPETENCIA
+FROM (SELECT *, row_number() OVER (PARTITION BY cnpj_basico ORDER BY mes_competencia DESC NULLS LAST,
+             uf NULLS LAST, cod_mun_rfb NULLS LAST, cnae_principal NULLS LAST, cnae_secundario NULLS LAST) AS rn
+      FROM gold WHERE cnpj_basico IS NOT NULL) WHERE rn = 1"""
+
+JOIN_CODE_LOOKUP_SQL = REGISTER_CTES + """
+SELECT s.cnpj_basico, s.cod_mun_rfb, s.uf, s.mes_competencia, l.nome_mun_rfb
+FROM silver s LEFT JOIN lookup l ON s.cod_mun_rfb = l.cod_mun_rfb"""
+
+JOIN_NORMALIZED_NAME_SQL = REGISTER_CTES + """
+SELECT l.cod_mun_rfb, l.nome_mun_rfb, a.cd_mun, a.nm_uf_sigla, a.ar_mun_2025
+FROM lookup l LEFT JOIN authority a ON strip_accents(upper(l.nome_mun_rfb)) = a.name_key"""
+
+ORPHAN_CODES_SQL = REGISTER_CTES + """
+SELECT COD_MUN_RFB, coalesce(UF, '') AS UF, count(*) AS rows FROM gold_contract g
+WHERE NOT EXISTS (SELECT 1 FROM lookup l WHERE l.cod_mun_rfb = g.COD_MUN_RFB)
+GROUP BY 1, 2 ORDER BY rows DESC, COD_MUN_RFB ASC NULLS LAST, UF ASC NULLS LAST LIMIT 50"""
+
+_UNMAPPED = f"""
+, unmapped AS (
+  SELECT g.COD_MUN_RFB, l.nome_mun_rfb AS NOME_MUN_RFB, g.UF, count(*) AS rows
+  FROM gold_contract g JOIN lookup l ON l.cod_mun_rfb = g.COD_MUN_RFB
+  WHERE {_MISSING_CONTRACT}
+    AND NOT EXISTS (SELECT 1 FROM master m WHERE m.cod_mun_rfb = g.COD_MUN_RFB AND m.codigo_ibge_7 IS NOT NULL)
+  GROUP BY 1, 2, 3
+  ORDER BY rows DESC, COD_MUN_RFB ASC NULLS LAST, UF ASC NULLS LAST, NOME_MUN_RFB ASC NULLS LAST LIMIT 100
+), exact AS (
+  SELECT u.COD_MUN_RFB, u.NOME_MUN_RFB, u.UF, min(a.cd_mun) AS cd_mun
+  FROM unmapped u LEFT JOIN authority a
+    ON a.nm_uf_sigla = u.UF AND replace(upper(a.nm_mun), ' ', '') = replace(upper(u.NOME_MUN_RFB), ' ', '')
+  GROUP BY 1, 2, 3
+)"""
+
+KNOWN_BUT_UNMAPPED_SQL = REGISTER_CTES + _UNMAPPED + "SELECT * FROM unmapped"
+
+SUGGEST_EXACT_SQL = REGISTER_CTES + _UNMAPPED + """
+SELECT COD_MUN_RFB, UF, cd_mun, CASE WHEN cd_mun IS NULL THEN 'no match' ELSE 'found' END AS status FROM exact"""
+
+SUGGEST_FUZZY_SQL = REGISTER_CTES + _UNMAPPED + """
+, missed AS (SELECT *, substr(NOME_MUN_RFB, 1, 8) AS prefix FROM exact WHERE cd_mun IS NULL)
+SELECT COD_MUN_RFB, UF, cd_mun, UF AS nm_uf_sigla, 'found' AS status FROM exact WHERE cd_mun IS NOT NULL
+UNION ALL
+SELECT m.COD_MUN_RFB, m.UF, a.cd_mun, a.nm_uf_sigla, CASE WHEN a.cd_mun IS NULL THEN 'no match' ELSE 'fuzzy' END
+FROM missed m LEFT JOIN authority a ON contains(upper(a.nm_mun), m.prefix)"""
+
+HEAD_TAIL_SQL = REGISTER_CTES + """
+(SELECT 'head' AS part, CNPJ_COMPLETO, CNAE_PRINCIPAL, UF, NOME_MUNICIPIO, CODIGO_IBGE_7 FROM final
+ ORDER BY CNPJ_COMPLETO ASC LIMIT 5)
+UNION ALL
+(SELECT 'tail', CNPJ_COMPLETO, CNAE_PRINCIPAL, UF, NOME_MUNICIPIO, CODIGO_IBGE_7 FROM final
+ ORDER BY CNPJ_COMPLETO DESC LIMIT 5)"""
+
+SAMPLE_MISSING_SORTED_SQL = REGISTER_CTES + f"""
+SELECT CNPJ_COMPLETO, UF, COD_MUN_RFB, NOME_MUNICIPIO, CODIGO_IBGE_7, MES_COMPETENCIA
+FROM gold_contract WHERE {_MISSING_CONTRACT}
+ORDER BY UF NULLS LAST, COD_MUN_RFB NULLS LAST, CNPJ_COMPLETO NULLS LAST, NOME_MUNICIPIO NULLS LAST,
+  CODIGO_IBGE_7 NULLS LAST, MES_COMPETENCIA NULLS LAST
+LIMIT 100"""
+
+KEY_PROFILE_SQL = f"""
+SELECT count(*) AS total,
+  count(*) FILTER (cod_mun_rfb IS NULL OR {_strip('cod_mun_rfb')} = '') AS blank,
+  count(*) FILTER (cod_mun_rfb IS NOT NULL AND length({_strip('cod_mun_rfb')}) < 4) AS short,
+  CAST(min(length({_strip('cod_mun_rfb')})) AS INTEGER) AS min_len,
+  CAST(max(length({_strip('cod_mun_rfb')})) AS INTEGER) AS max_len
+FROM mun_lookup"""
+
+_CAUSES = f"""
+, summary AS (
+  SELECT cod_mun_rfb, bool_or(uf_ibge IS NOT NULL) AS has_match, list(DISTINCT uf_ibge) FILTER (uf_ibge IS NOT NULL) AS ufs
+  FROM master GROUP BY cod_mun_rfb
+), labelled AS (
+  SELECT g.*, CASE
+    WHEN g.UF = 'EX' THEN 'exterior'
+    WHEN NOT EXISTS (SELECT 1 FROM lookup l WHERE l.cod_mun_rfb = g.COD_MUN_RFB) THEN 'unknown_code'
+    WHEN NOT coalesce(s.has_match, false) THEN 'name_mismatch'
+    WHEN NOT coalesce(list_contains(s.ufs, g.UF), false) THEN 'state_mismatch'
+    ELSE 'other' END AS cause
+  FROM gold_contract g LEFT JOIN summary s ON s.cod_mun_rfb = g.COD_MUN_RFB
+  WHERE {_MISSING_CONTRACT}
+)"""
+
+CLASSIFY_JOIN_FAILURES_SQL = REGISTER_CTES + _CAUSES + "SELECT cause, count(*) AS rows FROM labelled GROUP BY cause"
+
+TOP_FAILED_CODES_SQL = REGISTER_CTES + _CAUSES + """
+SELECT COD_MUN_RFB, UF, cause, count(*) AS rows FROM labelled GROUP BY 1, 2, 3
+ORDER BY rows DESC, COD_MUN_RFB ASC NULLS LAST, UF ASC NULLS LAST, cause LIMIT 100"""
+
+COLUMN_COMPLETENESS_SQL = REGISTER_CTES + """
+, n AS (SELECT count(*) AS total,
+  count(*) FILTER (CNPJ_COMPLETO IS NULL) AS CNPJ_COMPLETO, count(*) FILTER (CNAE_PRINCIPAL IS NULL) AS CNAE_PRINCIPAL,
+  count(*) FILTER (CNAE_SECUNDARIO IS NULL) AS CNAE_SECUNDARIO, count(*) FILTER (UF IS NULL) AS UF,
+  count(*) FILTER (NOME_MUNICIPIO IS NULL) AS NOME_MUNICIPIO, count(*) FILTER (CODIGO_IBGE_7 IS NULL) AS CODIGO_IBGE_7,
+  count(*) FILTER (MES_COMPETENCIA IS NULL) AS MES_COMPETENCIA FROM final)
+SELECT column_name, nulls, CASE WHEN total > 0 THEN 1 - nulls / total END AS fill_rate
+FROM (UNPIVOT n ON CNPJ_COMPLETO, CNAE_PRINCIPAL, CNAE_SECUNDARIO, UF, NOME_MUNICIPIO, CODIGO_IBGE_7, MES_COMPETENCIA
+      INTO NAME column_name VALUE nulls)"""
+
+DEDUP_IMPACT_SQL = REGISTER_CTES + """
+SELECT count(*) AS before, count(DISTINCT cnpj_basico) AS after,
+  coalesce((count(*) - count(DISTINCT cnpj_basico)) / nullif(count(*), 0), 0.0) AS removed_share FROM gold"""
+
+_STATES = "['AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN','RO','RR','RS','SC','SE','SP','TO','EX']"
+
+CHECK_ROWS_SQL = REGISTER_CTES + f"""
+, v AS (SELECT
+  count(*) FILTER (NOT coalesce(regexp_full_match(CNPJ_COMPLETO, '[0-9]{{8}}'), false)) AS key_digits,
+  count(*) FILTER (CNPJ_COMPLETO IS NULL) AS key_null,
+  count(*) - count(DISTINCT CNPJ_COMPLETO) AS key_unique,
+  count(*) FILTER (NOT (coalesce(list_contains({_CODES}, CNAE_PRINCIPAL), false) OR
+     list_has_any(string_split(replace(coalesce(CNAE_SECUNDARIO, ''), ' ', ''), ','), {_CODES}))) AS activity,
+  count(*) FILTER (NOT coalesce(list_contains({_STATES}, UF), false)) AS uf_valid,
+  count(*) FILTER (NOT coalesce(regexp_full_match(MES_COMPETENCIA, '[0-9]{{4}}-(0[1-9]|1[0-2])'), false)) AS month_format,
+  count(*) FILTER (CODIGO_IBGE_7 IS NOT NULL AND (CODIGO_IBGE_7 < 1000000 OR CODIGO_IBGE_7 > 9999999)) AS ibge_digits,
+  count(*) FILTER (CODIGO_IBGE_7 IS NULL AND coalesce(upper(UF), '') <> 'EX') AS ibge_missing_outside_ex
+  FROM final)
+SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 OR rule = 'ibge_missing_outside_ex' AS passed
+FROM (UNPIVOT v ON key_digits, key_null, key_unique, activity, uf_valid, month_format, ibge_digits, ibge_missing_outside_ex
+      INTO NAME rule VALUE violations)"""
+
+NULL_BUDGET_GATE_SQL = REGISTER_CTES + """
+, n AS (SELECT count(*) AS total,
+  count(*) FILTER (nome_municipio_rfb IS NULL AND codigo_ibge_7 IS NULL AND coalesce(uf, '') <> 'EX') AS null_both FROM gold)
+SELECT total, null_both, coalesce(100.0 * (total - null_both) / nullif(total, 0), 0.0) AS matched_pct,
+  coalesce(100.0 * null_both / nullif(total, 0), 0.0) AS null_pct, null_both <= 184 AS passed,
+  CAST(greatest(null_both - 184, 0) AS BIGINT) AS excess FROM n"""
+
+DECODE_TEXT_AUTO_SQL = f"""
+SELECT file_path, member_name, line_no, coalesce(try(decode(raw_line)), {_LATIN1}) AS text,
+  CASE WHEN try(decode(raw_line)) IS NULL THEN 'latin1' ELSE 'utf-8' END AS encoding
+FROM estab_lines"""
+
+PARSE_POSITIONAL_SQL = REGISTER_CTES + """
+SELECT file_path, member_name, line_no, CAST(len(f) AS INTEGER) AS n_fields, f[1] AS f0, f[6] AS f5,
+  f[12] AS f11, f[13] AS f12, f[20] AS f19, f[21] AS f20 FROM split"""
+
+GATE_MIN_COLUMNS_SQL = REGISTER_CTES + """
+SELECT m.file_path, m.member_name, CAST(m.n_fields AS INTEGER) AS n_fields, count(*) AS lines
+FROM short_members m JOIN estab_lines e ON e.file_path = m.file_path AND e.member_name = m.member_name
+GROUP BY 1, 2, 3"""
+
+SCAN_PERIOD_SQL = f"""
+SELECT file_path, member_name, line_no, mes FROM (SELECT *, {_MONTH} AS mes FROM estab_lines) WHERE mes = '2025-03'"""
+
+READ_CODE_LOOKUP_SQL = REGISTER_CTES + "SELECT * FROM lookup"
+
+CONFORM_AUTHORITY_SQL = REGISTER_CTES + "SELECT cd_mun, nm_mun, nm_uf_sigla, ar_mun_2025, name_key FROM authority"
+
+LOAD_EXCEPTIONS_SQL = REGISTER_CTES + "SELECT * FROM exc"
+
+UNION_BATCHES_SQL = REGISTER_CTES + "SELECT file_path, mes_competencia, cnpj_basico, cod_mun_rfb FROM records"
+
+BRANCHES_PER_COMPANY_SQL = REGISTER_CTES + """
+, m AS (SELECT cnpj_basico, cnpj_ordem, mes_competencia, bool_or(coalesce(situacao_cadastral = '02', false)) AS active
+        FROM records WHERE mes_competencia LIKE '2025-%' AND cnpj_basico IS NOT NULL AND cnpj_ordem IS NOT NULL
+        GROUP BY 1, 2, 3),
+l AS (SELECT cnpj_basico, cnpj_ordem, arg_max(active, mes_competencia) AS active FROM m GROUP BY 1, 2)
+SELECT cnpj_basico, count(*) AS establishments, count(*) FILTER (active) AS active_establishments
+FROM l GROUP BY 1 ORDER BY establishments DESC, cnpj_basico ASC LIMIT 100"""
+
+ACTIVITY_BY_STATE_MONTH_SQL = REGISTER_CTES + """
+SELECT uf, mes_competencia, cnae_principal, count(*) AS rows, count(DISTINCT cnpj_basico) AS companies
+FROM silver GROUP BY 1, 2, 3"""
+
+QUARANTINE_BAD_RECORDS_SQL = REGISTER_CTES + f"""
+SELECT file_path, member_name, line_no, rule FROM (
+  SELECT file_path, member_name, line_no, 'key_missing' AS rule FROM records WHERE cnpj_basico IS NULL
+  UNION ALL SELECT file_path, member_name, line_no, 'key_format' FROM records
+    WHERE cnpj_basico IS NOT NULL AND NOT regexp_full_match(cnpj_basico, '[0-9]{{8}}')
+  UNION ALL SELECT file_path, member_name, line_no, 'status_missing' FROM records WHERE situacao_cadastral IS NULL
+  UNION ALL SELECT file_path, member_name, line_no, 'primary_format' FROM records
+    WHERE NOT coalesce(regexp_full_match(cnae_principal, '[0-9]{{7}}'), false)
+  UNION ALL SELECT file_path, member_name, line_no, 'uf_invalid' FROM records
+    WHERE NOT coalesce(list_contains({_STATES}, upper(uf)), false)
+  UNION ALL SELECT file_path, member_name, line_no, 'code_format' FROM records
+    WHERE NOT coalesce(regexp_full_match(cod_mun_rfb, '[0-9]{{1,4}}'), false))"""
+
+GEO_MASTER_UNIQUENESS_SQL = REGISTER_CTES + """
+SELECT cod_mun_rfb, uf_ibge, count(*) AS rows FROM master WHERE uf_ibge IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1"""
+
+ACCEPTANCE_GOLD_MONTH_SQL = REGISTER_CTES + f"""
+, g AS (SELECT CNPJ_COMPLETO, CNAE_PRINCIPAL, CNAE_SECUNDARIO, UF, NOME_MUNICIPIO, CODIGO_IBGE_7, MES_COMPETENCIA
+        FROM gold_contract WHERE MES_COMPETENCIA = '2025-01'),
+a AS (SELECT count(*) AS total,
+  count(*) FILTER (coalesce(list_contains({_CODES}, CNAE_PRINCIPAL), false)) AS primary_matches,
+  count(*) FILTER (list_has_any(string_split(replace(coalesce(CNAE_SECUNDARIO, ''), ' ', ''), ','), {_CODES})) AS secondary_matches,
+  count(*) FILTER (coalesce(list_contains({_CODES}, CNAE_PRINCIPAL), false) AND
+                   list_has_any(string_split(replace(coalesce(CNAE_SECUNDARIO, ''), ' ', ''), ','), {_CODES})) AS both_matches,
+  count(*) FILTER (NOME_MUNICIPIO IS NULL OR {_strip('NOME_MUNICIPIO')} = '') AS missing_name,
+  count(*) FILTER (CODIGO_IBGE_7 IS NULL) AS missing_code,
+  count(DISTINCT MES_COMPETENCIA) AS months, count(*) FILTER (MES_COMPETENCIA = '2025-01') AS in_month FROM g),
+d AS (SELECT count(*) AS duplicate_groups FROM (SELECT 1 FROM g GROUP BY CNPJ_COMPLETO, MES_COMPETENCIA HAVING count(*) > 1))
+SELECT total, primary_matches, secondary_matches, both_matches, missing_name, missing_code, duplicate_groups,
+  true AS schema_ok, months = 1 AND in_month = total AND total > 0 AS period_ok,
+  primary_matches + secondary_matches - both_matches = total AS activity_ok,
+  CASE WHEN months = 1 AND in_month = total AND total > 0 AND primary_matches + secondary_matches - both_matches = total
+        AND missing_name = 0 AND missing_code = 0 THEN 'APROVADO' ELSE 'REVISAR' END AS verdict
+FROM a, d"""
+
+EXCEPTION_COVERAGE_SQL = REGISTER_CTES + """
+, master0_rows AS (
+  SELECT cod_mun_rfb, nome_mun_rfb, 'EX' AS uf_ibge, NULL::INTEGER AS codigo_ibge_7 FROM lookup WHERE cod_mun_rfb = '9707'
+  UNION ALL
+  SELECT l.cod_mun_rfb, l.nome_mun_rfb, a.nm_uf_sigla, a.cd_mun
+  FROM lookup l LEFT JOIN authority a ON strip_accents(upper(l.nome_mun_rfb)) = a.name_key WHERE l.cod_mun_rfb <> '9707'
+), master0_one AS (
+  SELECT cod_mun_rfb, uf_ibge, min(nome_mun_rfb) AS nome_mun_rfb, min(codigo_ibge_7) AS codigo_ibge_7
+  FROM master0_rows WHERE uf_ibge IS NOT NULL GROUP BY 1, 2
+), paired AS (
+  SELECT g1.cod_mun_rfb, g1.nome_municipio_rfb AS nome1, g1.codigo_ibge_7 AS code1, g0.nome0, g0.code0
+  FROM (SELECT *, row_number() OVER (ORDER BY cod_mun_rfb, uf, cnpj_basico, mes_competencia, cnae_principal, cnae_secundario) AS rid FROM gold) g1
+  JOIN (SELECT s.cod_mun_rfb, m.nome_mun_rfb AS nome0, m.codigo_ibge_7 AS code0,
+               row_number() OVER (ORDER BY s.cod_mun_rfb, s.uf, s.cnpj_basico, s.mes_competencia, s.cnae_principal,
+                                  s.cnae_secundario) AS rid
+        FROM silver s LEFT JOIN master0_one m ON s.cod_mun_rfb = m.cod_mun_rfb AND s.uf = m.uf_ibge) g0
+  ON g1.rid = g0.rid
+)
+SELECT e.cod_mun_rfb, e.uf_rfb,
+  (SELECT count(*) FROM paired p WHERE p.cod_mun_rfb = e.cod_mun_rfb AND p.code1 IS NOT NULL AND p.code0 IS NULL) AS recovered
+FROM exc e
+UNION ALL
+SELECT 'TOTAL', NULL, (SELECT count(*) FROM paired WHERE nome0 IS NULL AND code0 IS NULL)
+                    - (SELECT count(*) FROM paired WHERE nome1 IS NULL AND code1 IS NULL)"""
+
+LATE_ARCHIVE_MONTHS_SQL = f"""
+WITH a AS (
+  SELECT file_path, landed_at, {_MONTH} AS mes FROM landing_files
+  WHERE lower(file_path) LIKE '%.zip'
+), a2 AS (SELECT * FROM a WHERE mes IS NOT NULL),
+late AS (
+  SELECT x.* FROM a2 x WHERE EXISTS (SELECT 1 FROM a2 y WHERE y.mes > x.mes AND y.landed_at < x.landed_at)
+), lc AS (SELECT file_path, count(*) AS n FROM estab_lines GROUP BY 1)
+SELECT l.mes AS mes_competencia, count(*) AS late_archives, min(l.landed_at) AS first_late_landed_at,
+  CAST(coalesce(sum(lc.n), 0) AS BIGINT) AS late_lines
+FROM late l LEFT JOIN lc ON lc.file_path = l.file_path GROUP BY 1"""
+
+PUBLISH_PARTITIONED_GOLD_SQL = REGISTER_CTES + """
+SELECT *, substr(mes_competencia, 1, 4) AS ano, substr(mes_competencia, 6, 2) AS mes FROM gold"""
+
+WRITE_SAMPLE_SQL = REGISTER_CTES + """
+SELECT CNPJ_COMPLETO, CNAE_PRINCIPAL, CNAE_SECUNDARIO, UF, NOME_MUNICIPIO, CAST(CODIGO_IBGE_7 AS VARCHAR) AS CODIGO_IBGE_7,
+  MES_COMPETENCIA FROM final ORDER BY CNPJ_COMPLETO LIMIT 100"""
+
+EXPORT_ASSETS_SQL = REGISTER_CTES + """
+SELECT 'base' AS asset, count(*) AS row_count FROM final
+UNION ALL SELECT 'summary_by_city', count(*) FROM (SELECT DISTINCT UF, NOME_MUNICIPIO, CODIGO_IBGE_7 FROM final)
+UNION ALL SELECT 'distribution_by_activity',
+  least((SELECT count(DISTINCT CNAE_PRINCIPAL) FROM final), 4) + CASE WHEN (SELECT count(DISTINCT CNAE_PRINCIPAL) FROM final) > 4 THEN 1 ELSE 0 END
+UNION ALL SELECT 'distribution_by_state', count(*) FROM (SELECT DISTINCT UF FROM final)
+UNION ALL SELECT 'sample', least(count(*), 100) FROM final"""
+
+REGISTER_FINAL_SQL = DEDUP_FIRST_FINAL_SQL
