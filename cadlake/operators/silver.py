@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from cadlake.config import DEFAULT_RULES, RECORD_FIELDS, SILVER_COLUMNS, RegisterLayout, Rules
 from cadlake.functions.columns import (
-    clean_text,
     has_code,
     has_code_token,
     is_blank,
     matches_code_pattern,
     zfill,
 )
-from cadlake.sources.lines import LINE_KEY, parse_records, select_period, split_lines, field_at
+from cadlake.sources.lines import LINE_KEY, fields_frame, parse_records, select_period
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +29,8 @@ def clean_strings(lines: DataFrame, layout: RegisterLayout = RegisterLayout(),
     dropped (they cannot carry the fields); ``min_fields`` raises that bar.
     """
     need = min_fields if min_fields is not None else max(getattr(layout, f) for f in fields) + 1
-    split = split_lines(lines).where(F.col("n_fields") >= need)
-    return split.select(*LINE_KEY, *[clean_text(field_at(getattr(layout, f))).alias(f) for f in fields])
+    parsed = fields_frame(lines, {f: getattr(layout, f) for f in fields}, clean=True)
+    return parsed.where(F.col("n_fields") >= need).select(*LINE_KEY, *fields)
 
 
 def normalize_keys(df: DataFrame, upper_cols: tuple[str, ...] = ("uf",),

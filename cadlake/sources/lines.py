@@ -55,17 +55,32 @@ def split_lines(lines: DataFrame, encoding: str = LATIN1) -> DataFrame:
             .withColumn("n_fields", F.size("fields")))
 
 
-def field_at(position: int) -> Column:
+def field_at(position: int, array: str = "fields") -> Column:
     """Field at a 0-based position; NULL when the line is shorter."""
-    return F.try_element_at(F.col("fields"), F.lit(position + 1))
+    return F.try_element_at(F.col(array), F.lit(position + 1))
+
+
+def fields_frame(lines: DataFrame, fields: dict[str, int], clean: bool = True, encoding: str = LATIN1,
+                 keys: tuple[str, ...] = LINE_KEY) -> DataFrame:
+    """``keys``, ``n_fields`` and the named fields of every line, split once.
+
+    The split runs in one projection; the named fields come out of an
+    ``inline`` generator above it. Filters on the fields cannot be pushed
+    through a generator, so Catalyst never copies the split into a filter
+    (it would otherwise inline it once per referenced field), while filters
+    on the key columns (the month in the path) still reach the scan.
+    """
+    split = lines.select(*keys, split_fields(decode_text("raw_line", encoding)).alias("_fields"))
+    values = [(clean_text(field_at(p, "_fields")) if clean else field_at(p, "_fields")).alias(name)
+              for name, p in fields.items()]
+    row = F.struct(F.size("_fields").cast("int").alias("n_fields"), *values)
+    return split.select(*keys, F.inline(F.array(row)))
 
 
 def parse_positional(lines: DataFrame, positions: tuple[int, ...] = (0, 5, 11, 12, 19, 20),
                      encoding: str = LATIN1) -> DataFrame:
     """``n_fields`` and the raw text of selected fields (``f<N>``), untrimmed."""
-    split = split_lines(lines, encoding)
-    return split.select(*LINE_KEY, F.col("n_fields").cast("int").alias("n_fields"),
-                        *[field_at(p).alias(f"f{p}") for p in positions])
+    return fields_frame(lines, {f"f{p}": p for p in positions}, clean=False, encoding=encoding)
 
 
 def member_field_counts(lines: DataFrame, encoding: str = LATIN1) -> DataFrame:
@@ -75,7 +90,7 @@ def member_field_counts(lines: DataFrame, encoding: str = LATIN1) -> DataFrame:
     the result has one row per member file, a size set by the number of files.
     """
     first = lines.where(F.col("line_no") == 1)
-    return split_lines(first, encoding).select(*MEMBER_KEY, F.col("n_fields").cast("int").alias("n_fields"))
+    return fields_frame(first, {}, clean=False, encoding=encoding).select(*MEMBER_KEY, "n_fields")
 
 
 def short_members(lines: DataFrame, min_fields: int = RegisterLayout().min_fields,
@@ -112,13 +127,10 @@ def parse_records(lines: DataFrame, layout: RegisterLayout = RegisterLayout(),
     with fewer than ``layout.min_fields`` fields are skipped whole.
     """
     src = drop_short_members(lines, layout.min_fields, encoding) if gate_members else lines
-    split = split_lines(src, encoding)
-    cols = [F.col(c) for c in LINE_KEY] if keep_line_key else [F.col("file_path")]
-    return split.select(
-        *cols,
-        month_from_path("file_path").alias("mes_competencia"),
-        *[clean_text(field_at(getattr(layout, name))).alias(name) for name in fields],
-    )
+    keys = LINE_KEY if keep_line_key else ("file_path",)
+    parsed = fields_frame(src, {name: getattr(layout, name) for name in fields}, clean=True,
+                          encoding=encoding, keys=keys)
+    return parsed.select(*keys, month_from_path("file_path").alias("mes_competencia"), *fields)
 
 
 def select_period(df: DataFrame, year: int | str, month: int | str | None = None,
