@@ -498,4 +498,23 @@ UNION ALL SELECT 'distribution_by_activity',
 UNION ALL SELECT 'distribution_by_state', count(*) FROM (SELECT DISTINCT UF FROM final)
 UNION ALL SELECT 'sample', least(count(*), 100) FROM final"""
 
-REGISTER_FINAL_SQL = DEDUP_FIRST_FINAL_SQL
+
+INGEST_REGISTER_ARCHIVES_SQL = REGISTER_CTES + """
+SELECT file_path, member_name, line_no, mes_competencia, cnpj_basico, situacao_cadastral, cnae_principal,
+  cnae_secundario, uf, cod_mun_rfb FROM records"""
+
+REJECT_UNREADABLE_ARCHIVES_SQL = """
+SELECT file_path, landed_at, 'unreadable' AS reason FROM landing_files
+WHERE lower(file_path) LIKE '%.zip' AND file_path NOT IN (SELECT DISTINCT file_path FROM estab_lines)"""
+
+INCREMENTAL_ARCHIVE_INGEST_SQL = BUILD_SILVER_SQL
+
+STREAM_MONTH_COUNTS_SQL = REGISTER_CTES + """
+SELECT mes_competencia, count(*) AS silver_rows, count(DISTINCT cnpj_basico) AS companies
+FROM silver GROUP BY mes_competencia"""
+
+REGISTER_YEAR_RUN_SQL = DEDUP_FIRST_FINAL_SQL
+
+RERUN_MONTH_IDEMPOTENT_SQL = DEDUP_FIRST_FINAL_SQL
+
+UPSERT_FINAL_BY_COMPANY_SQL = DEDUP_FIRST_FINAL_SQL

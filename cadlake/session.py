@@ -35,3 +35,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for this run."""
     root = checkpoint_root(spark)
     return os.path.join(root, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executors' Python workers, as
+    ``--py-files`` would: zip it once per application and ``addPyFile`` it.
+    Only Python stages (archive decompression) need it."""
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="cadlake-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "cadlake"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
