@@ -16,11 +16,14 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# One field of a ';'-separated record: a field that opens with '"' runs to its
-# closing quote ('""' inside is one quote) and then to the next ';'; any other
-# field runs to the next ';'. A quote that does not open a field is literal.
-# Possessive quantifiers keep the regex linear on very long fields.
-FIELD_PATTERN = r'(?:^|;)("[^"]*+(?:""[^"]*+)*+"[^;]*+|[^;]*+)'
+# One separator and the field after it. The record is prefixed with ';' so
+# every field, the first included, follows a separator and no match is empty.
+# A field that opens with '"' runs to its closing quote ('""' inside is one
+# quote) and then to the next ';', or to the end of the line when the quote
+# never closes; any other field runs to the next ';'. A quote that does not
+# open a field is literal. Possessive quantifiers keep the regex linear on
+# very long fields.
+FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+(?:"[^;]*+|\z)|[^;]*+)'
 
 # Month folders of the landing area: ano=YYYY/mes=MM/... or YYYY-MM/...
 PARTITIONED_MONTH_PATTERN = r"ano=(\d{4})/mes=(\d{1,2})(?:/|$)"
@@ -124,4 +127,4 @@ def split_fields(c: ColumnOrName) -> Column:
     Field texts are kept exactly (quotes and spaces included); an empty field
     is the empty string.
     """
-    return F.regexp_extract_all(_col(c), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(";"), _col(c)), F.lit(FIELD_PATTERN), 1)

@@ -10,7 +10,7 @@ those CTEs followed by its own SELECT.
 # same value. Fields: quote-aware ';' split. Outer white space: Unicode aware.
 _LATIN1 = ("array_to_string(list_transform(range(octet_length(raw_line)), "
            "lambda i: chr(('0x' || substr(hex(raw_line), 2 * i + 1, 2))::INTEGER)), '')")
-_FIELDS = r"""regexp_extract_all(text, '(?:^|;)("[^"]*(?:""[^"]*)*"[^;]*|[^;]*)', 1)"""
+_FIELDS = r"""regexp_extract_all(';' || text, ';("[^"]*(?:""[^"]*)*(?:"[^;]*|$)|[^;]*)', 1)"""
 _WS = r"[\s\p{Z}\x{85}\x{0B}]"
 
 
@@ -487,8 +487,10 @@ PUBLISH_PARTITIONED_GOLD_SQL = REGISTER_CTES + """
 SELECT *, substr(mes_competencia, 1, 4) AS ano, substr(mes_competencia, 6, 2) AS mes FROM gold"""
 
 WRITE_SAMPLE_SQL = REGISTER_CTES + """
-SELECT CNPJ_COMPLETO, CNAE_PRINCIPAL, CNAE_SECUNDARIO, UF, NOME_MUNICIPIO, CAST(CODIGO_IBGE_7 AS VARCHAR) AS CODIGO_IBGE_7,
-  MES_COMPETENCIA FROM final ORDER BY CNPJ_COMPLETO LIMIT 100"""
+SELECT coalesce(CNPJ_COMPLETO, '') AS CNPJ_COMPLETO, coalesce(CNAE_PRINCIPAL, '') AS CNAE_PRINCIPAL,
+  coalesce(CNAE_SECUNDARIO, '') AS CNAE_SECUNDARIO, coalesce(UF, '') AS UF, coalesce(NOME_MUNICIPIO, '') AS NOME_MUNICIPIO,
+  coalesce(CAST(CODIGO_IBGE_7 AS VARCHAR), '') AS CODIGO_IBGE_7, coalesce(MES_COMPETENCIA, '') AS MES_COMPETENCIA
+FROM final ORDER BY CNPJ_COMPLETO LIMIT 100"""
 
 EXPORT_ASSETS_SQL = REGISTER_CTES + """
 SELECT 'base' AS asset, count(*) AS row_count FROM final

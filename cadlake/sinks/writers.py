@@ -72,9 +72,11 @@ def write_sample(df: DataFrame, path: str, n: int = 100, key: str = "CNPJ_COMPLE
 
 
 def read_sample(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
-    """Read a written sample back with every column as a string."""
+    """Read a written sample back with every column as a string. CSV has no
+    NULL, so an empty field (a NULL when written) reads back as ''."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(header=True, sep=sep, encoding="UTF-8").csv(path)
+    raw = spark.read.schema(schema).options(header=True, sep=sep, encoding="UTF-8").csv(path)
+    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
 ASSETS_SCHEMA = "asset STRING, row_count BIGINT"
