@@ -37,21 +37,25 @@ def monthly_entries_exits(silver: DataFrame, year: int = 2025, first: int = 2, l
     """Per month: companies present, entering (absent the month before) and
     leaving (present the month before, absent now).
 
-    Presence is the distinct (company, month) set; each presence is matched
-    with the next month's by an equi-join on (company, month), so no company
-    is ever gathered whole into one task.
+    One pass: each Silver row stands for "present in its month" and "was
+    present in the previous month" of the next month; one grouping on
+    (company, month), combined map-side, merges both, and a second grouping
+    per month (a handful of rows) counts the flows. No company is gathered
+    into one task, and Silver is read once.
     """
-    present = silver.select("cnpj_basico", "mes_competencia").where(F.col("cnpj_basico").isNotNull()).distinct()
-    now = present.select("cnpj_basico", "mes_competencia", F.lit(True).alias("is_now"))
-    before = present.select("cnpj_basico", _next_month("mes_competencia").alias("mes_competencia"),
-                            F.lit(True).alias("was_before"))
-    flows = (now.join(before, ["cnpj_basico", "mes_competencia"], "full_outer")
-             .groupBy("mes_competencia").agg(
-                 F.count_if(F.col("is_now").isNotNull()).alias("present"),
-                 F.count_if(F.col("is_now").isNotNull() & F.col("was_before").isNull()).alias("entered"),
-                 F.count_if(F.col("is_now").isNull() & F.col("was_before").isNotNull()).alias("left")))
+    rows = silver.where(F.col("cnpj_basico").isNotNull()).select(
+        "cnpj_basico",
+        F.inline(F.array(
+            F.struct(F.col("mes_competencia").alias("mes_competencia"), F.lit(True).alias("now"), F.lit(False).alias("before")),
+            F.struct(_next_month("mes_competencia").alias("mes_competencia"), F.lit(False).alias("now"), F.lit(True).alias("before")),
+        )))
+    presence = rows.groupBy("cnpj_basico", "mes_competencia").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    flows = presence.groupBy("mes_competencia").agg(
+        F.count_if(F.col("now")).alias("present"),
+        F.count_if(F.col("now") & ~F.col("before")).alias("entered"),
+        F.count_if(~F.col("now") & F.col("before")).alias("left"))
     spine = silver.sparkSession.range(1).select(month_spine(year, first, last))
-    return (spine.join(flows, "mes_competencia", "left")
+    return (spine.join(F.broadcast(flows), "mes_competencia", "left")
             .select("mes_competencia", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("present", "entered", "left")]))
 
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadlake.config import DEFAULT_RULES, GOLD_COLUMNS, Rules
+from cadlake.functions.columns import has_code, has_code_token, is_blank
 from cadlake.operators import diagnostics, geography, gold, quality, repair, silver
 from cadlake.plans.layers import RegisterLayers
 from cadlake.session import checkpoint_root
@@ -62,6 +63,37 @@ def geography_report(layers: RegisterLayers) -> DataFrame:
     return out
 
 
+def funnel_counts(layers: RegisterLayers) -> DataFrame:
+    """Rows at raw, Silver, Gold and final with retention, in one pass.
+
+    The year's records are parsed once; each is flagged by the Silver rules
+    and enriched through the broadcast master (one match at most, so Gold
+    keeps Silver's count). Raw and Silver are conditional counts, Gold counts
+    the enriched Silver rows and final their distinct company keys.
+    """
+    rules = layers.rules
+    recs = layers.period_records
+    in_silver = (F.coalesce(~is_blank("cnpj_basico"), F.lit(False))
+                 & F.coalesce(F.col("situacao_cadastral") == rules.active_status, F.lit(False))
+                 & (has_code("cnae_principal", rules.codes) | has_code_token("cnae_secundario", rules.codes)))
+    flagged = silver.normalize_keys(recs.withColumn("_silver", in_silver), width=rules.code_width)
+    joined = flagged.join(
+        F.broadcast(geography.master_by_code_and_state(layers.master).select(
+            F.col("cod_mun_rfb").alias("_m_code"), F.col("uf_ibge").alias("_m_uf"))),
+        (F.col("cod_mun_rfb") == F.col("_m_code")) & (F.col("uf") == F.col("_m_uf")), "left")
+    counts = joined.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(F.col("_silver")).alias("silver"),
+        F.count_if(F.col("_silver")).alias("gold"),
+        F.count_distinct(F.when(F.col("_silver"), F.col("cnpj_basico"))).alias("final"))
+    stages = counts.select(F.posexplode(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("long").alias("rows"))
+                                                  for n in ("raw", "silver", "gold", "final")])).alias("_i", "s"))
+    prev = F.lag("s.rows").over(Window.orderBy("_i"))
+    return stages.select(
+        F.col("s.stage").alias("stage"), F.col("s.rows").alias("rows"),
+        F.when(F.col("_i") == 0, F.lit(1.0)).otherwise(F.when(prev != 0, F.col("s.rows") / prev)).cast("double").alias("retention"))
+
+
 def _code_state_counts(silver_df: DataFrame) -> DataFrame:
     """Silver rows per (code, state): enrichment depends on nothing else, so
     comparing master tables needs only this pre-aggregate (bounded by codes

@@ -192,10 +192,10 @@ def distribution_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and retention at raw, Silver, Gold and final."""
-    L = _layers(spark, root)
-    return diagnostics.stage_counts([("raw", L.period_records), ("silver", L.silver), ("gold", L.gold),
-                                     ("final", L.final)])
+    """Rows and retention at raw, Silver, Gold and final, in one pass over
+    the year's records."""
+    from cadlake.plans.pipeline import funnel_counts
+    return funnel_counts(_layers(spark, root))
 
 
 def query_gold_by_state(spark: SparkSession, root: str) -> DataFrame:
