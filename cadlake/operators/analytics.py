@@ -116,3 +116,59 @@ def activity_by_state_month(silver: DataFrame) -> DataFrame:
     """Rows and distinct companies per (state, month, primary activity)."""
     return silver.groupBy("uf", "mes_competencia", "cnae_principal").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("cnpj_basico").alias("companies"))
+
+
+def municipality_coverage(final: DataFrame, authority: DataFrame) -> DataFrame:
+    """Per state: official municipalities, those with at least one final
+    company, their share, and companies per covered municipality."""
+    counts = (final.where(F.col("CODIGO_IBGE_7").isNotNull())
+              .groupBy(F.col("CODIGO_IBGE_7").alias("cd_mun")).agg(F.count(F.lit(1)).alias("_companies")))
+    per_mun = authority.select("cd_mun", "nm_uf_sigla").join(counts, "cd_mun", "left")
+    out = per_mun.groupBy(F.col("nm_uf_sigla").alias("uf")).agg(
+        F.count(F.lit(1)).alias("municipalities"),
+        F.count_if(F.col("_companies").isNotNull()).alias("covered"),
+        F.coalesce(F.sum("_companies"), F.lit(0)).cast("long").alias("companies"))
+    return out.select(
+        "uf", "municipalities", "covered",
+        (F.col("covered") / F.col("municipalities")).cast("double").alias("coverage"),
+        "companies",
+        F.try_divide(F.col("companies").cast("double"), F.col("covered").cast("double")).alias("companies_per_covered"))
+
+
+def company_state_moves(gold: DataFrame) -> DataFrame:
+    """Moves of companies between states, month over month.
+
+    Per (company, month) the first row by state, code, primary and secondary
+    activity (ascending, NULLs last) is the company's location; consecutive
+    months in which it appears are compared and changes counted by
+    (from state, to state). The per-month reduction is a map-side combined
+    aggregation, so the window sees at most one row per company and month.
+    """
+    first = gold.where(F.col("cnpj_basico").isNotNull()).groupBy("cnpj_basico", "mes_competencia").agg(
+        F.min(F.struct(F.col("uf").isNull().alias("_n0"), F.col("uf").alias("uf"),
+                       F.col("cod_mun_rfb").isNull().alias("_n1"), F.col("cod_mun_rfb").alias("cod_mun_rfb"),
+                       F.col("cnae_principal").isNull().alias("_n2"), F.col("cnae_principal").alias("cnae_principal"),
+                       F.col("cnae_secundario").isNull().alias("_n3"), F.col("cnae_secundario").alias("cnae_secundario"))
+              ).alias("_first"))
+    w = Window.partitionBy("cnpj_basico").orderBy("mes_competencia")
+    pairs = first.select(F.lag("_first.uf").over(w).alias("from_uf"), F.col("_first.uf").alias("to_uf"),
+                         F.lag("mes_competencia").over(w).alias("_prev"))
+    return (pairs.where(F.col("_prev").isNotNull() & ~F.col("from_uf").eqNullSafe(F.col("to_uf")))
+            .groupBy("from_uf", "to_uf").agg(F.count(F.lit(1)).alias("moves")))
+
+
+def secondary_code_profile(final: DataFrame, codes: tuple[str, ...]) -> DataFrame:
+    """Per target code: final companies holding it as primary only, as a
+    secondary token only, and as both."""
+    tokens = F.array_distinct(F.split(F.replace(F.coalesce(F.col("CNAE_SECUNDARIO"), F.lit("")), F.lit(" "), F.lit("")), ","))
+    targets = F.array(*[F.lit(c) for c in codes])
+    held = F.array_union(
+        F.array_intersect(tokens, targets),
+        F.when(F.col("CNAE_PRINCIPAL").isin(list(codes)), F.array(F.col("CNAE_PRINCIPAL"))).otherwise(F.array().cast("array<string>")))
+    exploded = final.select("CNPJ_COMPLETO", "CNAE_PRINCIPAL", tokens.alias("_tokens"), F.explode(held).alias("code"))
+    as_primary = F.col("CNAE_PRINCIPAL") == F.col("code")
+    as_secondary = F.array_contains("_tokens", F.col("code"))
+    return exploded.groupBy("code").agg(
+        F.count_if(as_primary & ~as_secondary).alias("primary_only"),
+        F.count_if(~as_primary & as_secondary).alias("secondary_only"),
+        F.count_if(as_primary & as_secondary).alias("both"))

@@ -520,3 +520,29 @@ REGISTER_YEAR_RUN_SQL = DEDUP_FIRST_FINAL_SQL
 RERUN_MONTH_IDEMPOTENT_SQL = DEDUP_FIRST_FINAL_SQL
 
 UPSERT_FINAL_BY_COMPANY_SQL = DEDUP_FIRST_FINAL_SQL
+
+MUNICIPALITY_COVERAGE_SQL = REGISTER_CTES + """
+, c AS (SELECT CODIGO_IBGE_7 AS cd_mun, count(*) AS n FROM final WHERE CODIGO_IBGE_7 IS NOT NULL GROUP BY 1),
+m AS (SELECT a.nm_uf_sigla AS uf, c.n FROM ibge_areas a LEFT JOIN c ON c.cd_mun = a.cd_mun)
+SELECT uf, count(*) AS municipalities, count(n) AS covered, count(n) / count(*) AS coverage,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS companies, coalesce(sum(n), 0) / nullif(count(n), 0) AS companies_per_covered
+FROM m GROUP BY uf"""
+
+COMPANY_STATE_MOVES_SQL = REGISTER_CTES + """
+, f AS (SELECT cnpj_basico, mes_competencia, uf FROM (
+    SELECT *, row_number() OVER (PARTITION BY cnpj_basico, mes_competencia ORDER BY uf NULLS LAST,
+      cod_mun_rfb NULLS LAST, cnae_principal NULLS LAST, cnae_secundario NULLS LAST) AS rn
+    FROM gold WHERE cnpj_basico IS NOT NULL) WHERE rn = 1),
+p AS (SELECT lag(uf) OVER w AS from_uf, uf AS to_uf, lag(mes_competencia) OVER w AS prev
+      FROM f WINDOW w AS (PARTITION BY cnpj_basico ORDER BY mes_competencia))
+SELECT from_uf, to_uf, count(*) AS moves FROM p WHERE prev IS NOT NULL AND from_uf IS DISTINCT FROM to_uf GROUP BY 1, 2"""
+
+SECONDARY_CODE_PROFILE_SQL = REGISTER_CTES + f"""
+, t AS (SELECT CNPJ_COMPLETO, CNAE_PRINCIPAL,
+          list_distinct(string_split(replace(coalesce(CNAE_SECUNDARIO, ''), ' ', ''), ',')) AS tokens FROM final),
+c AS (SELECT t.*, code FROM t, unnest({_CODES}) AS u(code)
+      WHERE t.CNAE_PRINCIPAL = code OR list_contains(t.tokens, code))
+SELECT code, count(*) FILTER (CNAE_PRINCIPAL = code AND NOT list_contains(tokens, code)) AS primary_only,
+  count(*) FILTER (CNAE_PRINCIPAL IS DISTINCT FROM code AND list_contains(tokens, code)) AS secondary_only,
+  count(*) FILTER (CNAE_PRINCIPAL = code AND list_contains(tokens, code)) AS both
+FROM c GROUP BY code"""

@@ -471,3 +471,20 @@ def late_archive_months(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     return late(L.table("landing_files"), L.lines)
 
+
+
+def municipality_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per state: share of official municipalities with final companies."""
+    L = _layers(spark, root)
+    return analytics.municipality_coverage(L.final, L.authority)
+
+
+def company_state_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Companies moving between states month over month, by (from, to)."""
+    return analytics.company_state_moves(_layers(spark, root).gold)
+
+
+def secondary_code_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per target activity code: final companies with it as primary, secondary or both."""
+    L = _layers(spark, root)
+    return analytics.secondary_code_profile(L.final, L.rules.codes)
