@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadlake.config import DEFAULT_RULES, EXCEPTION_SCHEMA, GOLD_COLUMNS, Rules
@@ -64,9 +64,16 @@ def load_exceptions(spark: SparkSession, source: DataFrame | None = None,
         F.col("uf_ibge").cast("string").alias("uf_ibge"),
         F.col("nome_municipio_ibge").cast("string").alias("nome_municipio_ibge"),
     )
-    if validate:
-        assert_unique_codes(exc)
-    return exc
+    return unique_codes_checked(exc) if validate else exc
+
+
+def unique_codes_checked(exceptions: DataFrame) -> DataFrame:
+    """The exception table with its uniqueness check inside the plan: a
+    padded code that occurs twice raises an error in whatever job reads the
+    table, so the check costs no job of its own."""
+    counted = exceptions.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("cod_mun_rfb")))
+    checked = F.assert_true(F.col("_copies") == 1, F.concat(F.lit("exception table repeats code "), F.col("cod_mun_rfb")))
+    return counted.where(checked.isNull()).drop("_copies")
 
 
 def assert_unique_codes(exceptions: DataFrame) -> None:

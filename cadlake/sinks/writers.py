@@ -38,14 +38,18 @@ def with_month_partitions(df: DataFrame, column: str = "mes_competencia") -> Dat
     })
 
 
-def write_partitioned(df: DataFrame, root: str, column: str = "mes_competencia", codec: str = "zstd") -> str:
+def write_partitioned(df: DataFrame, root: str, column: str = "mes_competencia", codec: str = "zstd",
+                      files_per_month: int = 8, key: str = "cnpj_basico") -> str:
     """Publish under ``ano=YYYY/mes=MM``; only the months present in ``df`` are
     replaced (dynamic partition overwrite), every other month stays.
 
-    Rows are clustered by partition first so each task writes few files.
+    Rows are clustered by month and a hash bucket of ``key`` so each month is
+    written by ``files_per_month`` tasks: few files per month, and no single
+    task holds a whole month.
     """
     out = with_month_partitions(df, column)
-    (out.repartition("ano", "mes").write
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_month)) if key in df.columns else F.lit(0)
+    (out.repartition("ano", "mes", bucket).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", codec)
      .partitionBy("ano", "mes").parquet(root))
     return root

@@ -85,7 +85,18 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-PAIR_SCHEMA = "mes_competencia STRING, cnpj_basico STRING, batch_id INT"
+PAIR_SCHEMA = "cnpj_basico STRING, batch_id INT, mes_competencia STRING"
+
+
+def _read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs stored as ``batch_id=<n>/mes_competencia=<m>``: filters on both
+    prune folders, so a batch reads only its own months' history."""
+    try:
+        return spark.read.schema(PAIR_SCHEMA).option("basePath", path).parquet(f"{path}/batch_id=*/mes_competencia=*")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], PAIR_SCHEMA)
+        raise
 COUNT_SCHEMA = "mes_competencia STRING, silver_rows BIGINT, new_companies BIGINT, batch_id INT"
 
 
@@ -96,11 +107,11 @@ def update_month_counts(spark: SparkSession, layout: StreamLayout, batch_id: int
     silver = spark.read.parquet(_batch_path(layout, "silver", batch_id))
     pairs = silver.select("mes_competencia", "cnpj_basico").distinct()
     months = [r.mes_competencia for r in pairs.select("mes_competencia").distinct().collect()]
-    seen = (_read_batches(spark, layout.path("month_pairs"), PAIR_SCHEMA)
+    seen = (_read_pairs(spark, layout.path("month_pairs"))
             .where(F.col("mes_competencia").isin(months) & (F.col("batch_id") < batch_id))
             .select("mes_competencia", "cnpj_basico"))
     new = pairs.join(seen, ["mes_competencia", "cnpj_basico"], "left_anti")
-    new.write.mode("overwrite").parquet(_batch_path(layout, "month_pairs", batch_id))
+    new.write.mode("overwrite").partitionBy("mes_competencia").parquet(_batch_path(layout, "month_pairs", batch_id))
     rows = silver.groupBy("mes_competencia").agg(F.count(F.lit(1)).alias("silver_rows"))
     added = (spark.read.parquet(_batch_path(layout, "month_pairs", batch_id))
              .groupBy("mes_competencia").agg(F.count(F.lit(1)).alias("new_companies")))
