@@ -113,7 +113,9 @@ def update_month_counts(spark: SparkSession, layout: StreamLayout, batch_id: int
     new = pairs.join(seen, ["mes_competencia", "cnpj_basico"], "left_anti")
     new.write.mode("overwrite").partitionBy("mes_competencia").parquet(_batch_path(layout, "month_pairs", batch_id))
     rows = silver.groupBy("mes_competencia").agg(F.count(F.lit(1)).alias("silver_rows"))
-    added = (spark.read.parquet(_batch_path(layout, "month_pairs", batch_id))
+    pairs_path = _batch_path(layout, "month_pairs", batch_id)
+    added = (spark.read.schema("cnpj_basico STRING, mes_competencia STRING").option("basePath", pairs_path)
+             .parquet(pairs_path)
              .groupBy("mes_competencia").agg(F.count(F.lit(1)).alias("new_companies")))
     (rows.join(added, "mes_competencia", "full_outer")
      .select("mes_competencia", F.coalesce("silver_rows", F.lit(0)).cast("long").alias("silver_rows"),
