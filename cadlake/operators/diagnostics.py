@@ -129,6 +129,14 @@ def missing_rows_by_group(contract_rows: DataFrame, group: str = "UF") -> DataFr
     return filter_missing(contract_rows).groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def top_k(df: DataFrame, order: list, k: int | None) -> DataFrame:
+    """Sort by ``order`` (columns or names, the last ones breaking ties) and
+    keep the first ``k`` rows; planned as a per-task top-k and one merge, never
+    a full sort. ``k=None`` keeps every row, sorted."""
+    out = df.orderBy(*order)
+    return out.limit(k) if k is not None else out
+
+
 def orphan_codes(contract_rows: DataFrame, lookup: DataFrame, k: int | None = 50) -> DataFrame:
     """Codes used by Gold rows but absent from the lookup (NULL included), by
     code and state (NULL state shown as ''), largest first."""
@@ -136,8 +144,7 @@ def orphan_codes(contract_rows: DataFrame, lookup: DataFrame, k: int | None = 50
     out = (contract_rows.join(F.broadcast(codes), "COD_MUN_RFB", "left_anti")
            .groupBy("COD_MUN_RFB", F.coalesce("UF", F.lit("")).alias("UF"))
            .agg(F.count(F.lit(1)).alias("rows")))
-    out = out.orderBy(F.col("rows").desc(), F.col("COD_MUN_RFB").asc_nulls_last(), F.col("UF").asc_nulls_last())
-    return out.limit(k) if k is not None else out
+    return top_k(out, [F.col("rows").desc(), F.col("COD_MUN_RFB").asc_nulls_last(), F.col("UF").asc_nulls_last()], k)
 
 
 def known_but_unmapped(contract_rows: DataFrame, lookup: DataFrame, master: DataFrame, k: int | None = 100) -> DataFrame:
@@ -149,9 +156,8 @@ def known_but_unmapped(contract_rows: DataFrame, lookup: DataFrame, master: Data
            .join(F.broadcast(names), "COD_MUN_RFB", "inner")
            .join(F.broadcast(mapped), "COD_MUN_RFB", "left_anti")
            .groupBy("COD_MUN_RFB", "NOME_MUN_RFB", "UF").agg(F.count(F.lit(1)).alias("rows")))
-    out = out.orderBy(F.col("rows").desc(), F.col("COD_MUN_RFB").asc_nulls_last(), F.col("UF").asc_nulls_last(),
-                      F.col("NOME_MUN_RFB").asc_nulls_last())
-    return out.limit(k) if k is not None else out
+    return top_k(out, [F.col("rows").desc(), F.col("COD_MUN_RFB").asc_nulls_last(), F.col("UF").asc_nulls_last(),
+                       F.col("NOME_MUN_RFB").asc_nulls_last()], k)
 
 
 def key_profile(df: DataFrame, column: str = "cod_mun_rfb", width: int = DEFAULT_RULES.code_width) -> DataFrame:
@@ -195,10 +201,9 @@ def top_failed_codes(contract_rows: DataFrame, lookup: DataFrame, master: DataFr
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Causes per (code, state), largest first."""
     labelled = label_causes(filter_missing(contract_rows), lookup, master, rules)
-    out = (labelled.groupBy("COD_MUN_RFB", "UF", "cause").agg(F.count(F.lit(1)).alias("rows"))
-           .orderBy(F.col("rows").desc(), F.col("COD_MUN_RFB").asc_nulls_last(), F.col("UF").asc_nulls_last(),
-                    F.col("cause").asc()))
-    return out.limit(k) if k is not None else out
+    out = labelled.groupBy("COD_MUN_RFB", "UF", "cause").agg(F.count(F.lit(1)).alias("rows"))
+    return top_k(out, [F.col("rows").desc(), F.col("COD_MUN_RFB").asc_nulls_last(), F.col("UF").asc_nulls_last(),
+                       F.col("cause").asc()], k)
 
 
 def column_completeness(df: DataFrame) -> DataFrame:

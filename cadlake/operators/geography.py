@@ -131,6 +131,17 @@ def build_geo_master(lookup: DataFrame, authority: DataFrame, exceptions: DataFr
             .select("cod_mun_rfb", "nome_mun_rfb", "uf_ibge", "codigo_ibge_7", "area_km2"))
 
 
+def override_sentinel(master: DataFrame, code: str = DEFAULT_RULES.abroad_code,
+                      state: str = DEFAULT_RULES.abroad_state) -> DataFrame:
+    """Force one row for a sentinel code (abroad): the given state and no
+    official code or area; every other row is unchanged."""
+    hit = F.col("cod_mun_rfb") == code
+    fixed = master.where(hit).select(
+        "cod_mun_rfb", "nome_mun_rfb", F.lit(state).alias("uf_ibge"), F.lit(None).cast("int").alias("codigo_ibge_7"),
+        F.lit(None).cast("double").alias("area_km2")).dropDuplicates(["cod_mun_rfb"])
+    return master.where(~hit | F.col("cod_mun_rfb").isNull()).unionByName(fixed)
+
+
 def master_by_code_and_state(master: DataFrame) -> DataFrame:
     """One master entry per (code, official state), the join side of enrichment.
 

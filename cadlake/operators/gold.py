@@ -22,9 +22,10 @@ log = logging.getLogger(__name__)
 FIRST_ROW_ORDER = ("mes_competencia", "uf", "cod_mun_rfb", "cnae_principal", "cnae_secundario")
 
 
-def project_gold(gold: DataFrame, diagnostic: bool = False) -> DataFrame:
+def project_gold(gold: DataFrame, diagnostic: bool = False, form: str = "contract") -> DataFrame:
     """Rename and cast enriched Gold to the contract; the diagnostic variant
-    keeps the register's municipality code after UF."""
+    keeps the register's municipality code after UF. ``form="text_code"``
+    publishes the official code as text named ``CODIGO_IBGE`` instead."""
     cols = [
         F.col("cnpj_basico").cast("string").alias("CNPJ_COMPLETO"),
         F.col("cnae_principal").cast("string").alias("CNAE_PRINCIPAL"),
@@ -33,9 +34,11 @@ def project_gold(gold: DataFrame, diagnostic: bool = False) -> DataFrame:
     ]
     if diagnostic:
         cols.append(F.col("cod_mun_rfb").cast("string").alias("COD_MUN_RFB"))
+    code = (F.col("codigo_ibge_7").cast("string").alias("CODIGO_IBGE") if form == "text_code"
+            else F.col("codigo_ibge_7").cast("int").alias("CODIGO_IBGE_7"))
     cols += [
         F.col("nome_municipio_rfb").cast("string").alias("NOME_MUNICIPIO"),
-        F.col("codigo_ibge_7").cast("int").alias("CODIGO_IBGE_7"),
+        code,
         _month_label("mes_competencia").alias("MES_COMPETENCIA"),
     ]
     return gold.select(*cols)
@@ -113,3 +116,15 @@ def merge_first(current: DataFrame | None, incoming: DataFrame, key: str = "cnpj
     if current is not None:
         rows = current.select(*GOLD_COLUMNS).unionByName(rows)
     return dedup_first(rows.where(F.col(key).isNotNull()), key)
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate record sets whose inferred types differ: every column is
+    cast to text (leading zeros kept by the source), columns are matched by
+    name and duplicates stay. One multi-path scan is preferable when the
+    inputs share a reader."""
+    out = None
+    for df in frames:
+        text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+        out = text if out is None else out.unionByName(text, allowMissingColumns=True)
+    return out

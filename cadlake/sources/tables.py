@@ -22,3 +22,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a published Parquet table."""
     return spark.read.parquet(path)
+
+
+def query_published(spark: SparkSession, path: str, sql: str, view: str = "gold") -> DataFrame:
+    """Ad hoc SQL over a published table, registered as the temporary view
+    ``view`` (for example ``SELECT * FROM gold WHERE UF = 'SP'``)."""
+    spark.read.parquet(path).createOrReplaceTempView(view)
+    return spark.sql(sql)

@@ -49,3 +49,35 @@ def test_rewriting_one_month_replaces_only_that_month(spark):
     got = writers.read_partitioned(spark, root, schema).select(*GOLD_COLUMNS, "ano", "mes").collect()
     want = [r + ("2025", r[-1][5:]) for r in jan + feb_again]
     assert bag(got) == bag(want)
+
+
+def test_query_published_and_text_code_form(spark):
+    from cadlake.operators import gold
+    from cadlake.sources.tables import query_published
+
+    path = tempfile.mkdtemp(prefix="cadlake-published-") + "/final"
+    g = _gold(spark, [("00000001", "5211701", None, "SP", "2001", "SAO PAULO", 3550308, "2025-01"),
+                      ("00000002", "5211701", None, "MG", "2002", "BELO HORIZONTE", 3106200, "2025-01")])
+    gold.project_gold(g).write.parquet(path)
+    rows = query_published(spark, path, "SELECT CNPJ_COMPLETO FROM gold WHERE UF = 'SP'").collect()
+    assert [r.CNPJ_COMPLETO for r in rows] == ["00000001"]
+    text = gold.project_gold(g, form="text_code")
+    assert dict(text.dtypes)["CODIGO_IBGE"] == "string"
+
+
+def test_union_batches_keeps_text_and_duplicates(spark):
+    from cadlake.operators.gold import union_batches
+
+    a = spark.createDataFrame([("0529", 1)], "code STRING, n INT")
+    b = spark.createDataFrame([(529, 1), (529, 1)], "code INT, n INT")
+    out = union_batches([a, b])
+    assert dict(out.dtypes) == {"code": "string", "n": "string"}
+    assert sorted(r.code for r in out.collect()) == ["0529", "529", "529"]
+
+
+def test_override_sentinel_gives_one_abroad_row(spark):
+    master = spark.createDataFrame(
+        [("9707", "EXTERIOR", "SP", 1, 1.0), ("9707", "EXTERIOR", "RJ", 2, 2.0), ("2001", "SAO PAULO", "SP", 3550308, 9.0)],
+        "cod_mun_rfb STRING, nome_mun_rfb STRING, uf_ibge STRING, codigo_ibge_7 INT, area_km2 DOUBLE")
+    out = sorted(tuple(r) for r in geography.override_sentinel(master).collect())
+    assert out == [("2001", "SAO PAULO", "SP", 3550308, 9.0), ("9707", "EXTERIOR", "EX", None, None)]
