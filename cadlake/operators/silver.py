@@ -15,7 +15,7 @@ from cadlake.functions.columns import (
     matches_code_pattern,
     zfill,
 )
-from cadlake.sources.lines import LINE_KEY, fields_frame, parse_records, select_period
+from cadlake.sources.lines import LINE_KEY, fields_frame, parse_records, prune_months, select_period
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def build_silver(lines: DataFrame, year: int | str = 2025, month: int | str | No
     The period filter is on the month derived from the archive path, so it
     runs right after the scan, before the fields are split.
     """
-    records = parse_records(lines, rules.layout, keep_line_key=False)
+    records = parse_records(prune_months(lines, year, month), rules.layout, keep_line_key=False)
     records = select_period(records, year, month)
     kept = filter_status(drop_null_keys(records), rules.active_status)
     kept = match_codes_tokens(kept, rules.codes) if token_match else match_codes_regex(kept, rules.codes)

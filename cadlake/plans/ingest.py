@@ -38,7 +38,7 @@ def ingest_archives(spark: SparkSession, landing_root: str, rules: Rules = DEFAU
     """
     inp = archives.read_archives(spark, landing_root)
     path = archives.write_lines_table(inp.lines, lines_path or scratch_path(spark, "lines"))
-    lines = spark.read.parquet(path)
+    lines = archives.read_lines_table(spark, path)
     records = line_src.parse_records(lines, rules.layout).select(*INGEST_COLUMNS)
     short = line_src.short_members(lines, rules.layout.min_fields, with_line_counts=True)
     line_src.warn_short_members(short)

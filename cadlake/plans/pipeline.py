@@ -242,7 +242,9 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas
     exc = geography.load_exceptions(spark, exceptions, rules.code_width)
     master = geography.build_geo_master(lkp, auth, exc, rules)
 
-    records = line_src.select_period(line_src.parse_records(lines, rules.layout), config.year, config.month)
+    records = line_src.select_period(
+        line_src.parse_records(line_src.prune_months(lines, config.year, config.month), rules.layout),
+        config.year, config.month)
     silver_df = silver.build_silver(lines, config.year, config.month, rules)
     if silver.warn_if_empty(silver_df, "Silver"):
         manifest["warnings"].append("Silver is empty")

@@ -178,9 +178,35 @@ def read_archives(spark: SparkSession, root: str, listing: DataFrame | None = No
     return ArchiveInput(listing, lines, unreadable)
 
 
-def write_lines_table(lines: DataFrame, path: str) -> str:
-    """Unpack once: store archive lines as Parquet for repeated reads."""
-    lines.write.mode("overwrite").parquet(path)
+def read_lines_table(spark: SparkSession, path: str, by_month: bool = True) -> DataFrame:
+    """Read a stored line table; ``ano`` and ``mes`` stay text ('01', not 1)."""
+    schema = LINES_SCHEMA
+    if by_month:
+        from pyspark.sql import types as T
+
+        schema = T.StructType(LINES_SCHEMA.fields + [T.StructField("ano", T.StringType()),
+                                                     T.StructField("mes", T.StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_lines_table(lines: DataFrame, path: str, by_month: bool = True) -> str:
+    """Unpack once: store archive lines as Parquet for repeated reads.
+
+    With ``by_month`` the table is partitioned by ``ano``/``mes`` taken from
+    the archive path, so period filters prune whole folders; rows keep the
+    archive's member and line order inside each task, which keeps every
+    member's first line at the start of its run (cheap to find for the gate).
+    """
+    out = lines
+    if by_month:
+        from cadlake.functions.columns import month_from_path
+
+        month = month_from_path("file_path")
+        out = lines.withColumns({"ano": F.coalesce(F.substring(month, 1, 4), F.lit("none")),
+                                 "mes": F.coalesce(F.substring(month, 6, 2), F.lit("none"))})
+        out.write.mode("overwrite").partitionBy("ano", "mes").parquet(path)
+    else:
+        out.write.mode("overwrite").parquet(path)
     return path
 
 

@@ -133,6 +133,15 @@ def parse_records(lines: DataFrame, layout: RegisterLayout = RegisterLayout(),
     return parsed.select(*keys, month_from_path("file_path").alias("mes_competencia"), *fields)
 
 
+def prune_months(lines: DataFrame, year: int | str, month: int | str | None = None) -> DataFrame:
+    """On a line table partitioned by ``ano``/``mes``, keep only the period's
+    folders (partition pruning); other tables are returned as they are."""
+    if "ano" not in lines.columns or "mes" not in lines.columns:
+        return lines
+    out = lines.where(F.col("ano") == f"{int(year):04d}")
+    return out if month is None else out.where(F.col("mes") == f"{int(month):02d}")
+
+
 def select_period(df: DataFrame, year: int | str, month: int | str | None = None,
                   column: str = "mes_competencia") -> DataFrame:
     """Rows of one year, or one month of it, by the ``YYYY-MM`` month column."""
