@@ -20,7 +20,7 @@ def company_density_by_area(final: DataFrame, authority: DataFrame) -> DataFrame
               .groupBy(F.col("CODIGO_IBGE_7").alias("codigo_ibge_7")).agg(F.count(F.lit(1)).alias("companies")))
     areas = authority.where(F.col("ar_mun_2025") > 0).select(
         F.col("cd_mun").alias("codigo_ibge_7"), F.col("ar_mun_2025").alias("area_km2"))
-    return (counts.join(F.broadcast(areas), "codigo_ibge_7", "inner")
+    return (counts.join(areas, "codigo_ibge_7", "inner")
             .withColumn("density", (F.col("companies") / F.col("area_km2")).cast("double")))
 
 
@@ -55,6 +55,7 @@ def monthly_entries_exits(silver: DataFrame, year: int = 2025, first: int = 2, l
         F.count_if(F.col("now") & ~F.col("before")).alias("entered"),
         F.count_if(~F.col("now") & F.col("before")).alias("left"))
     spine = silver.sparkSession.range(1).select(month_spine(year, first, last))
+    # One row per month on both sides: bounded by the calendar.
     return (spine.join(F.broadcast(flows), "mes_competencia", "left")
             .select("mes_competencia", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("present", "entered", "left")]))
 

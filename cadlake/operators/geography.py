@@ -2,9 +2,10 @@
 table, hand-kept exceptions, the master that ties them and the enrichment of
 Silver rows with official municipality codes.
 
-The dimensions are bounded by the country's municipalities (a few thousand
-rows, fixed as the facts grow), so they are broadcast and no fact row is
-shuffled to enrich it.
+The dimensions hold the country's municipalities (a few thousand rows, fixed
+as the facts grow). Joins among them are left to the planner, which sees
+their file sizes; the master is broadcast to the facts after its size is
+checked, so no fact row is shuffled to enrich it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cadlake.config import DEFAULT_RULES, EXCEPTION_SCHEMA, GOLD_COLUMNS, Rules
 from cadlake.functions.columns import name_key, strip_ws, zfill
+from cadlake.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -86,9 +88,10 @@ def assert_unique_codes(exceptions: DataFrame) -> None:
 def join_code_lookup(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach the register's municipality name by code, keeping unmatched rows.
 
-    The lookup is unique on its code, so the row count is unchanged.
+    The lookup is unique on its code, so the row count is unchanged. It is a
+    plain table scan, so the planner sees its file size and broadcasts it.
     """
-    return silver.join(F.broadcast(lookup.select("cod_mun_rfb", "nome_mun_rfb")), "cod_mun_rfb", "left")
+    return silver.join(lookup.select("cod_mun_rfb", "nome_mun_rfb"), "cod_mun_rfb", "left")
 
 
 def join_normalized_name(lookup: DataFrame, authority: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def join_normalized_name(lookup: DataFrame, authority: DataFrame) -> DataFrame:
     key (any state); a lookup row without a pair keeps NULLs."""
     a = authority.select("cd_mun", "nm_uf_sigla", "ar_mun_2025", F.col("name_key").alias("a_key"))
     return (lookup.withColumn("l_key", name_key("nome_mun_rfb"))
-            .join(F.broadcast(a), F.col("l_key") == F.col("a_key"), "left")
+            .join(a, F.col("l_key") == F.col("a_key"), "left")
             .select("cod_mun_rfb", "nome_mun_rfb", "cd_mun", "nm_uf_sigla", "ar_mun_2025"))
 
 
@@ -112,7 +115,7 @@ def build_geo_master(lookup: DataFrame, authority: DataFrame, exceptions: DataFr
     exc = exceptions.select(
         F.col("cod_mun_rfb").alias("e_code"), F.col("uf_ibge").alias("e_uf"),
         F.col("codigo_ibge_7").alias("e_ibge"))
-    base = (lookup.join(F.broadcast(exc), F.col("cod_mun_rfb") == F.col("e_code"), "left")
+    base = (lookup.join(exc, F.col("cod_mun_rfb") == F.col("e_code"), "left")
             .withColumn("is_abroad", F.col("cod_mun_rfb") == rules.abroad_code)
             .withColumn("has_exception", F.col("e_code").isNotNull()))
     direct = base.where(F.col("is_abroad") | F.col("has_exception")).select(
@@ -127,7 +130,7 @@ def build_geo_master(lookup: DataFrame, authority: DataFrame, exceptions: DataFr
              F.col("cd_mun").alias("codigo_ibge_7"))
     areas = authority.select(F.col("cd_mun").alias("a_cd"), F.col("ar_mun_2025").alias("area_km2"))
     return (direct.unionByName(by_name)
-            .join(F.broadcast(areas), F.col("codigo_ibge_7") == F.col("a_cd"), "left")
+            .join(areas, F.col("codigo_ibge_7") == F.col("a_cd"), "left")
             .select("cod_mun_rfb", "nome_mun_rfb", "uf_ibge", "codigo_ibge_7", "area_km2"))
 
 
@@ -155,7 +158,7 @@ def master_by_code_and_state(master: DataFrame) -> DataFrame:
             .agg(F.min("nome_mun_rfb").alias("nome_mun_rfb"), F.min("codigo_ibge_7").alias("codigo_ibge_7")))
 
 
-def enrich_geography(silver: DataFrame, master: DataFrame) -> DataFrame:
+def enrich_geography(silver: DataFrame, master: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach municipality name and official code by code **and** state.
 
     An unknown code, a name without an official match or a state other than
@@ -166,7 +169,8 @@ def enrich_geography(silver: DataFrame, master: DataFrame) -> DataFrame:
         F.col("cod_mun_rfb").alias("m_code"), F.col("uf_ibge").alias("m_uf"),
         F.col("nome_mun_rfb").alias("nome_municipio_rfb"), F.col("codigo_ibge_7").cast("int").alias("codigo_ibge_7"))
     cond = (F.col("cod_mun_rfb") == F.col("m_code")) & (F.col("uf") == F.col("m_uf"))
-    return silver.join(F.broadcast(m), cond, "left").select(*GOLD_COLUMNS)
+    side = bounded_broadcast(m, "geography master", max_broadcast_rows)
+    return silver.join(side, cond, "left").select(*GOLD_COLUMNS)
 
 
 def master_code_summary(master: DataFrame) -> DataFrame:

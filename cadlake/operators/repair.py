@@ -28,7 +28,7 @@ def suggest_exact(problems: DataFrame, authority: DataFrame) -> DataFrame:
     state whose space-free upper-case name equals the problem's."""
     a = authority.select(F.col("nm_uf_sigla").alias("_uf"), _exact_key("nm_mun").alias("_key"), "cd_mun")
     p = problems.select("COD_MUN_RFB", "NOME_MUN_RFB", "UF", _exact_key("NOME_MUN_RFB").alias("_pkey"))
-    hits = (p.join(F.broadcast(a), (F.col("_pkey") == F.col("_key")) & (F.col("UF") == F.col("_uf")), "left")
+    hits = (p.join(a, (F.col("_pkey") == F.col("_key")) & (F.col("UF") == F.col("_uf")), "left")
             .groupBy("COD_MUN_RFB", "NOME_MUN_RFB", "UF").agg(F.min("cd_mun").alias("cd_mun")))
     return hits.withColumn("status", F.when(F.col("cd_mun").isNotNull(), "found").otherwise("no match"))
 
@@ -53,7 +53,7 @@ def suggest_fuzzy(exact: DataFrame, authority: DataFrame, prefix: int = FUZZY_PR
         "COD_MUN_RFB", "NOME_MUN_RFB", "UF", F.substring("NOME_MUN_RFB", 1, prefix).alias("_prefix"))
     missed = missed.withColumn("_plen", F.length("_prefix"))
     grams = _grams(authority, prefix)
-    cand = (missed.join(F.broadcast(grams), (F.col("_plen") == F.col("_len")) & (F.col("_prefix") == F.col("_gram")), "left")
+    cand = (missed.join(grams, (F.col("_plen") == F.col("_len")) & (F.col("_prefix") == F.col("_gram")), "left")
             .select("COD_MUN_RFB", "NOME_MUN_RFB", "UF", "cd_mun", "nm_uf_sigla",
                     F.when(F.col("cd_mun").isNotNull(), "fuzzy").otherwise("no match").alias("status")))
     found = exact.where(F.col("status") == "found").select(
@@ -71,7 +71,7 @@ def exceptions_from_suggestions(suggestions: DataFrame, authority: DataFrame) ->
                     F.count_distinct("cd_mun", "nm_uf_sigla").alias("_n"),
                     F.min(F.struct("cd_mun", "nm_uf_sigla", "UF")).alias("_c"))
                 .where(F.col("_n") == 1))
-    return (per_code.join(F.broadcast(names), F.col("_c.cd_mun") == F.col("_cd"), "left")
+    return (per_code.join(names, F.col("_c.cd_mun") == F.col("_cd"), "left")
             .select(F.col("COD_MUN_RFB").alias("cod_mun_rfb"), F.col("_c.UF").alias("uf_rfb"),
                     F.col("_c.cd_mun").cast("int").alias("codigo_ibge_7"), F.col("_c.nm_uf_sigla").alias("uf_ibge"),
                     "nome_municipio_ibge"))

@@ -110,11 +110,14 @@ def drop_short_members(lines: DataFrame, min_fields: int = RegisterLayout().min_
                        encoding: str = LATIN1) -> DataFrame:
     """Remove every line of a member whose first line has too few fields.
 
-    The gate holds one row per short member (bounded by the number of files,
-    not by rows), so it is broadcast and the line table is never shuffled.
+    The gate holds one row per short member, a number set by the files
+    delivered, not by rows; after its size is checked it is broadcast and the
+    line table is never shuffled.
     """
+    from cadlake.operators.joins import bounded_broadcast
+
     gate = short_members(lines, min_fields, encoding).select(*MEMBER_KEY)
-    return lines.join(F.broadcast(gate), list(MEMBER_KEY), "left_anti")
+    return lines.join(bounded_broadcast(gate, "short-member gate"), list(MEMBER_KEY), "left_anti")
 
 
 def parse_records(lines: DataFrame, layout: RegisterLayout = RegisterLayout(),

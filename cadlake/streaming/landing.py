@@ -26,6 +26,7 @@ def late_archive_months(landing: DataFrame, lines: DataFrame) -> DataFrame:
     per_month = archives.groupBy("mes_competencia").agg(F.min("landed_at").alias("_first"))
     later = Window.orderBy("mes_competencia").rowsBetween(1, Window.unboundedFollowing)
     bound = per_month.select("mes_competencia", F.min("_first").over(later).alias("_later_first"))
+    # ``bound`` has one row per month named in the listing: bounded by the calendar.
     late = (archives.join(F.broadcast(bound), "mes_competencia")
             .where(F.col("_later_first").isNotNull() & (F.col("landed_at") > F.col("_later_first"))))
     line_counts = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines"))
