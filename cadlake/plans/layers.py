@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cadlake.config import DEFAULT_RULES, Rules
@@ -66,7 +67,10 @@ class RegisterLayers:
 
     @cached_property
     def master(self) -> DataFrame:
-        return geography.build_geo_master(self.lookup, self.authority, self.exceptions, self.rules)
+        """Built once and kept (a few thousand rows): enrichment, the cause
+        reports and the size checks of the broadcast sides all read it."""
+        return geography.build_geo_master(self.lookup, self.authority, self.exceptions, self.rules).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def gold(self) -> DataFrame:
