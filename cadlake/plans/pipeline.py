@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -243,16 +243,18 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas
     exc = geography.load_exceptions(spark, exceptions, rules.code_width)
     master = geography.build_geo_master(lkp, auth, exc, rules)
 
-    records = line_src.select_period(
-        line_src.parse_records(line_src.prune_months(lines, config.year, config.month), rules.layout),
-        config.year, config.month)
-    silver_df = silver.build_silver(lines, config.year, config.month, rules)
-    if silver.warn_if_empty(silver_df, "Silver"):
-        manifest["warnings"].append("Silver is empty")
+    raw = Observation("raw")
+    silver_df = silver.build_silver(lines, config.year, config.month, rules, observation=raw)
     gold_df = geography.enrich_geography(silver_df, master)
     gold_root = writers.write_partitioned(gold_df, f"{out}/gold")
+    raw_rows = raw.get.get("raw_rows", 0)
     stored_gold = writers.read_partitioned(spark, gold_root, gold_schema(gold_df)).select(*GOLD_COLUMNS)
-    stored_gold = stored_gold.where(F.col("mes_competencia").startswith(f"{config.year:04d}-"))
+    prefix = f"{config.year:04d}-" if config.month is None else f"{config.year:04d}-{config.month:02d}"
+    stored_gold = stored_gold.where(F.col("mes_competencia").startswith(prefix))
+    gold_rows = stored_gold.count()
+    if gold_rows == 0:
+        log.warning("Silver is empty for %s; continuing with its full schema", prefix)
+        manifest["warnings"].append("Silver is empty")
     missing = geography.warn_missing_codes(stored_gold, rules)
     if missing:
         manifest["warnings"].append(f"{missing} rows outside exempt states lack an official code")
@@ -261,10 +263,14 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas
     assets = writers.export_assets(final, f"{out}/final", config.codec, config.sample_rows)
     manifest["assets"] = {r.asset: r.row_count for r in assets.collect()}
     published = spark.read.parquet(f"{out}/final/base")
-    funnel = diagnostics.stage_counts([("raw", records), ("silver", silver_df), ("gold", stored_gold),
-                                       ("final", published)])
+    # Silver and Gold hold the same rows (enrichment never adds or drops one).
+    counts = [("raw", raw_rows), ("silver", gold_rows), ("gold", gold_rows), ("final", manifest["assets"]["base"])]
+    funnel = spark.createDataFrame(counts, "stage STRING, rows BIGINT").withColumn(
+        "retention", F.when(F.col("stage") == "raw", F.lit(1.0)).otherwise(
+            F.col("rows") / F.nullif(F.lag("rows").over(Window.orderBy(F.expr(
+                "array_position(array('raw','silver','gold','final'), stage)"))), F.lit(0))).cast("double"))
     writers.write_parquet(funnel, f"{out}/stage_counts", config.codec)
-    manifest["stage_counts"] = {r.stage: r.rows for r in spark.read.parquet(f"{out}/stage_counts").collect()}
+    manifest["stage_counts"] = dict(counts)
     checks = quality.check_rows(published)
     writers.write_parquet(checks, f"{out}/quality/check_rows", config.codec)
     manifest["final_path"] = f"{out}/final/base"
