@@ -133,3 +133,15 @@ def test_empty_input_keeps_schema(spark):
     assert recs.columns == ["file_path", "member_name", "line_no", "mes_competencia", "cnpj_basico",
                             "situacao_cadastral", "cnae_principal", "cnae_secundario", "uf", "cod_mun_rfb"]
     assert recs.select(F.col("cnpj_basico")).schema.fields[0].dataType.simpleString() == "string"
+
+
+def test_split_matches_brute_force_on_random_lines(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ['a', 'b', ';', '"', ' ', '\\', 'é', '0']
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(400)]
+    rows = [("p", "m", i + 1, s.encode("latin-1")) for i, s in enumerate(texts)]
+    got = {r.line_no: list(r.fields) for r in line_src.split_lines(_lines(spark, rows)).collect()}
+    wrong = [t for i, t in enumerate(texts) if got[i + 1] != python_split(t)]
+    assert not wrong, wrong[:5]
