@@ -36,7 +36,10 @@ def _long(df: DataFrame, section: str, key_cols: list[str], metrics: list[str])
 
 
 def geography_report(layers: RegisterLayers) -> DataFrame:
-    """Root-cause report on Gold rows without geography, as one long table.
+    """Root-cause report on Gold rows without geography, as one long table of
+    (section, key, metric, value): null overlap, counts by state, key
+    profiles, causes, failing codes, known-but-unmapped and orphan codes, and
+    a repeatable sample of failing rows (their columns joined in ``key``).
 
     Gold is checkpointed once; every section aggregates that copy.
     """
@@ -57,6 +60,8 @@ def geography_report(layers: RegisterLayers) -> DataFrame:
         _long(diagnostics.known_but_unmapped(contract, layers.lookup, layers.master, 100), "known_but_unmapped",
               ["COD_MUN_RFB", "NOME_MUN_RFB", "UF"], ["rows"]),
         _long(diagnostics.orphan_codes(contract, layers.lookup, 50), "orphan_codes", ["COD_MUN_RFB", "UF"], ["rows"]),
+        _long(diagnostics.sample_missing_sorted(contract, 100).withColumn("row", F.lit(1)), "sample_missing",
+              ["CNPJ_COMPLETO", "UF", "COD_MUN_RFB", "NOME_MUNICIPIO", "CODIGO_IBGE_7", "MES_COMPETENCIA"], ["row"]),
     ]
     out = parts[0]
     for p in parts[1:]:
