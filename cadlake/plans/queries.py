@@ -7,11 +7,14 @@ files write them first and return what was written, read back).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.config import GOLD_COLUMNS
 from cadlake.operators import analytics, diagnostics, geography, gold, quality, repair, silver
+from cadlake.operators.checks import report_when_observed
 from cadlake.plans.layers import RegisterLayers
 from cadlake.session import scratch_path
 from cadlake.sinks import writers
@@ -28,8 +31,10 @@ def _layers(spark: SparkSession, root: str, month: int | None = None) -> Registe
 
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver for the year: six cleaned columns of active, keyed records with a
-    target activity code."""
-    return _layers(spark, root).silver
+    target activity code. Warns (never fails) when it comes out empty."""
+    return report_when_observed(
+        _layers(spark, root).silver, "silver_rows", {"rows": F.count(F.lit(1))},
+        lambda v: "Silver is empty; its full schema is kept" if v.get("rows", 0) == 0 else None)
 
 
 def build_geo_master(spark: SparkSession, root: str) -> DataFrame:
@@ -38,13 +43,23 @@ def build_geo_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Silver with municipality name and official code; same row count."""
-    return _layers(spark, root).gold
+    """Silver with municipality name and official code; same row count.
+    Warns with the number of rows outside EX left without an official code."""
+    outside = F.count_if(F.col("codigo_ibge_7").isNull() & ~F.coalesce(F.col("uf") == "EX", F.lit(False)))
+    return report_when_observed(
+        _layers(spark, root).gold, "gold_missing_codes", {"missing": outside},
+        lambda v: f"{v['missing']} enriched rows outside EX have no official code" if v.get("missing") else None)
 
 
 def dedup_first_final(spark: SparkSession, root: str) -> DataFrame:
-    """The final table: each company's first Gold row, in the contract."""
-    return _layers(spark, root).final
+    """The final table: each company's first Gold row, in the contract (the
+    schema gate fails on a mismatch). Logs the rows before and after."""
+    L = _layers(spark, root)
+    gold_rows = report_when_observed(L.gold, "rows_before_dedup", {"rows": F.count(F.lit(1))},
+                                   lambda v: f"deduplication input: {v.get('rows', 0)} enriched rows", logging.INFO)
+    final = gold.final_table(gold_rows, "first")
+    return report_when_observed(final, "rows_after_dedup", {"rows": F.count(F.lit(1))},
+                              lambda v: f"deduplication output: {v.get('rows', 0)} companies", logging.INFO)
 
 
 def dedup_latest_final(spark: SparkSession, root: str) -> DataFrame:
