@@ -1,4 +1,5 @@
-"""Laws of deduplication, merging and enrichment on generated rows."""
+"""Laws of deduplication and merging on generated rows (keys, codes and
+names are made up for the test)."""
 
 from __future__ import annotations
 
