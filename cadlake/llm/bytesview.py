@@ -16,6 +16,7 @@ import pyarrow as pa
 # Texts are processed in pieces of about this many bytes, so that the work
 # arrays (8 bytes a position) stay small beside the Arrow batch itself.
 CHUNK_BYTES = 1 << 21
+CHUNK_TEXTS = 1 << 12
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -127,13 +128,14 @@ def flat(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def chunks(array: pa.Array, lower: bool = True, size: int = CHUNK_BYTES) -> Iterator[Texts]:
     """The texts of a string array in order, in pieces of about ``size`` bytes.
 
-    A text is never divided, so a longer one is a piece of its own. ``lower``
-    turns A-Z into a-z.
+    A text is never divided, so a longer one is a piece of its own. A piece has
+    ``CHUNK_TEXTS`` texts at most. ``lower`` turns A-Z into a-z.
     """
     data, offsets = flat(array)
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(last, first + CHUNK_TEXTS)
         part = data[offsets[first]:offsets[last]]
         yield Texts(first, LOWER[part] if lower else part, offsets[first:last + 1] - offsets[first])
         first = last

@@ -29,6 +29,9 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 
+# Every value has one of these; texts without are done after a quick look.
+HINT = "[0-9@]"
+
 # Dates are a year and a day of 365 each, from here on; the last weeks of 2099 have no place and stay.
 FIRST_DAY, YEARS = "1900-01-01", 200
 
@@ -137,7 +140,7 @@ def pseudonymised(docs: DataFrame, key: str, text_column: str = "text") -> DataF
     """
     text = F.col(text_column)
     values = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: pseudonym(v, key))
-    return docs.withColumn(text_column, F.when(text.rlike(ANY), _filled(text, ANY, values)).otherwise(text))
+    return docs.withColumn(text_column, F.when(text.rlike(HINT), _filled(text, ANY, values)).otherwise(text))
 
 
 def corpus_pseudonyms(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:

@@ -43,8 +43,9 @@ def signals(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     text = F.coalesce(F.col(text_column), F.lit(""))
     words = F.array_remove(F.split("text", SPACE), "")
     rest = lambda array, n: F.slice(array, n, F.greatest(F.size(array) - (n - 1), F.lit(0)))
-    joined = lambda a, b: F.concat(a, F.lit(" "), b)
-    windows = F.zip_with(F.zip_with("words", rest("words", 2), joined), rest("words", 3), joined)
+    # Windows are compared by 64-bit hashes, within one text only.
+    hashed = lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))
+    windows = F.zip_with(F.zip_with("hashes", rest("hashes", 2), hashed), rest("hashes", 3), hashed)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     placed = F.array_sort(F.transform("windows", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
     twice = F.filter(F.zip_with("placed", rest("placed", 2), lambda a, b: F.when(a.w == b.w, F.array(a.i, b.i))),
@@ -55,13 +56,14 @@ def signals(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
             .select("id", "stratum", F.size("words").cast("long").alias("n_words"),
                     F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-                    F.explode(F.array(F.struct(lines.alias("lines"), F.filter(windows, lambda w: w.isNotNull()).alias("windows"))))
-                    .alias("parts"))
+                    lines.alias("lines"), F.explode(F.array(F.transform("words", lambda w: F.xxhash64(w)))).alias("hashes"))
+            .select("id", "stratum", "n_words", "word_chars", "n_symbols", F.explode(F.array(F.struct(
+                "lines", F.slice(windows, F.lit(1), F.greatest(F.size("hashes") - 2, F.lit(0))).alias("windows")))).alias("parts"))
             .select("id", "stratum", "n_words", "word_chars", "n_symbols",
                     (F.size("parts.lines") - F.size(F.array_distinct("parts.lines"))).cast("long").alias("n_dup_lines"),
                     # Most texts repeat no window, which is quicker to see than where they are.
                     F.when(F.size(F.array_distinct("parts.windows")) < F.size("parts.windows"), F.col("parts.windows"))
-                    .otherwise(F.array().cast("array<string>")).alias("windows"))
+                    .otherwise(F.array().cast("array<bigint>")).alias("windows"))
             .select("*", F.explode(F.array(placed)).alias("placed")).drop("windows")
             .select("*", F.explode(F.array(twice)).alias("twice")).drop("placed")
             .withColumn("n_repeat_words", F.size(covered).cast("long")).drop("twice"))
