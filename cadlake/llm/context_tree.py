@@ -15,6 +15,7 @@ The two nearest bytes always split the tree, so its subtrees are independent.
 from __future__ import annotations
 
 import math
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from cadlake.llm.bytesview import SPACED, Texts
 END = 0x0A
 DEPTH = 6
 SPLIT = 2
-RESOLUTION = 1 << 18
+RESOLUTION = 1 << 17
 
 # Classes of lower-cased text: a letter each, then space, signs, digits, the
 # end of a text, and two for the bytes of non-ASCII characters.
@@ -90,9 +91,16 @@ class Tree:
     parent: np.ndarray
     depth: np.ndarray
 
+    nodes: tuple[np.ndarray, np.ndarray]
+
+    def __reduce__(self):
+        """Only the frequent contexts travel; the tables, ten times as large, are built where they are used."""
+        return Tree.of, self.nodes
+
     @classmethod
     def of(cls, depth: np.ndarray, context: np.ndarray) -> Tree:
         """``context`` holds the classes of ``depth`` bytes, nearest first."""
+        nodes = depth, context
         order = np.lexsort((context, depth))
         depth, context = np.concatenate([[0], depth[order]]), np.concatenate([[0], context[order]])
         n = len(depth)
@@ -104,7 +112,7 @@ class Tree:
         inner = np.flatnonzero(depth < DEPTH)
         child[inner] = (n + inner)[:, None]
         child[parent[1:n], context[1:] & 31] = np.arange(1, n)
-        return cls(child, parent, np.concatenate([depth, depth + 1]))
+        return cls(child, parent, np.concatenate([depth, depth + 1]), nodes)
 
     def subtrees(self) -> np.ndarray:
         """For each node, its ancestor at depth ``SPLIT`` (or itself, if higher up)."""
@@ -202,15 +210,28 @@ def weigh(tree: Tree, leaf: np.ndarray, byte: np.ndarray, count: np.ndarray) ->
     return np.concatenate([x for x, _ in out.values()]), np.concatenate([x for _, x in out.values()])
 
 
-def score(tree: Tree, row: np.ndarray, logs: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """log10 probability and coded bytes of each text.
-
-    ``logs[row[node]]`` holds the log10 probability of each byte after ``node``.
-    """
-    data, at, before = symbols(texts)
-    classes = CLASS[data]
-    node = np.zeros(len(data), np.int32)
-    for k in range(1, DEPTH + 1):
-        node[k:] = tree.child[node[k:], classes[:-k]]
-    sums = np.concatenate([[0], np.cumsum(logs[row[node[at]], data[at]], dtype=np.float64)])[before]
-    return np.diff(sums), np.diff(before)
+@dataclass
+class Model:
+    """A tree with its predictions: ``logs[row[node]]`` has the log10 probability of each byte after ``node``."""
+
+    tree: Tree
+    row: np.ndarray
+    logs: np.ndarray
+
+    def __reduce__(self):
+        return Model._unpacked, (self.tree, zlib.compress(self.row.tobytes(), 1), zlib.compress(self.logs.tobytes(), 1))
+
+    @staticmethod
+    def _unpacked(tree: Tree, row: bytes, logs: bytes) -> Model:
+        return Model(tree, np.frombuffer(zlib.decompress(row), np.int32),
+                     np.frombuffer(zlib.decompress(logs), np.float16).reshape(-1, 256))
+
+    def score(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability and number of coded bytes of each text."""
+        data, at, before = symbols(texts)
+        classes = CLASS[data]
+        node = np.zeros(len(data), np.int32)
+        for k in range(1, DEPTH + 1):
+            node[k:] = self.tree.child[node[k:], classes[:-k]]
+        sums = np.concatenate([[0], np.cumsum(self.logs[self.row[node[at]], data[at]], dtype=np.float64)])[before]
+        return np.diff(sums), np.diff(before)

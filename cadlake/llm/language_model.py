@@ -71,7 +71,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from passed_on(kind)
 
 
-def _tree(counts: DataFrame) -> tuple[context_tree.Tree, np.ndarray, np.ndarray]:
+def _model(counts: DataFrame) -> context_tree.Model:
     """The context tree of the counted bytes, with its table of predictions."""
     spark = counts.sparkSession
     depth = context_tree.DEPTH
@@ -104,7 +104,7 @@ def _tree(counts: DataFrame) -> tuple[context_tree.Tree, np.ndarray, np.ndarray]
     row[rows["leaf"].to_numpy()] = np.arange(1, len(rows) + 1)
     unseen = np.full((1, 256), 8 * np.log10(0.5), np.float16)
     seen = [np.frombuffer(x.as_buffer(), np.float16).reshape(1, 256) for x in rows["logs"]]
-    return tree, row, np.concatenate([unseen, *seen])
+    return context_tree.Model(tree, row, np.concatenate([unseen, *seen]))
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -128,19 +128,18 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ends = learnt.count()
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = n_words + ends, distinct + (ends > 0)
-    tree, row, logs = _tree(counts)
     is_frequent = F.col("n") * WORD_RESOLUTION >= total
     frequent = words.filter(is_frequent).select("key", "n").toArrow()
     order = np.argsort(frequent["key"].to_numpy())
-    model = spark.sparkContext.broadcast((tree, row, logs, frequent["key"].to_numpy()[order],
+    model = spark.sparkContext.broadcast((_model(counts), frequent["key"].to_numpy()[order],
                                           np.log10(frequent["n"].to_numpy()[order] + 0.1).astype(np.float32)))
     end_log = float(np.log10(ends + 0.1))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, row, logs, keys, weights = model.value
+        bytes_model, keys, weights = model.value
         for batch in batches:
             for texts in bytesview.chunks(batch.column(3)):
-                score, coded = context_tree.score(tree, row, logs, texts)
+                score, coded = bytes_model.score(texts)
                 found = texts.words(bytesview.SPACED)
                 hashes = found.hashes().view(np.int64)
                 at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
