@@ -72,8 +72,9 @@ ACCENTED, UNACCENTED = _accent_table()
 
 
 def name_key(c: ColumnOrName) -> Column:
-    """Upper case with diacritics removed; spaces, hyphens, apostrophes kept."""
-    return F.translate(F.upper(_col(c)), ACCENTED, UNACCENTED)
+    """Upper case with diacritics removed, also those stored as marks of their
+    own; spaces, hyphens, apostrophes kept."""
+    return F.regexp_replace(F.translate(F.upper(_col(c)), ACCENTED, UNACCENTED), r"\p{M}+", "")
 
 
 def _codes_array(codes: Iterable[str]) -> Column:

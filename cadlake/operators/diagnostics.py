@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cadlake.config import DEFAULT_RULES, Rules
 from cadlake.functions.columns import has_code, has_code_token, is_blank, strip_ws
 from cadlake.operators.geography import master_code_summary
-from cadlake.operators.joins import bounded_broadcast
+from cadlake.operators.joins import stored_side
 
 CAUSES = ("exterior", "unknown_code", "name_mismatch", "state_mismatch", "other")
 
@@ -155,7 +155,7 @@ def known_but_unmapped(contract_rows: DataFrame, lookup: DataFrame, master: Data
     names = lookup.select(F.col("cod_mun_rfb").alias("COD_MUN_RFB"), F.col("nome_mun_rfb").alias("NOME_MUN_RFB"))
     out = (filter_missing(contract_rows)
            .join(names, "COD_MUN_RFB", "inner")
-           .join(bounded_broadcast(mapped, "mapped codes"), "COD_MUN_RFB", "left_anti")
+           .join(stored_side(mapped, "mapped-codes"), "COD_MUN_RFB", "left_anti")
            .groupBy("COD_MUN_RFB", "NOME_MUN_RFB", "UF").agg(F.count(F.lit(1)).alias("rows")))
     return top_k(out, [F.col("rows").desc(), F.col("COD_MUN_RFB").asc_nulls_last(), F.col("UF").asc_nulls_last(),
                        F.col("NOME_MUN_RFB").asc_nulls_last()], k)
@@ -182,7 +182,7 @@ def label_causes(missing_rows: DataFrame, lookup: DataFrame, master: DataFrame,
     known = lookup.select(F.col("cod_mun_rfb").alias("_code"), F.lit(True).alias("_known")).distinct()
     summary = master_code_summary(master).select(F.col("cod_mun_rfb").alias("_mcode"), "has_match", "ufs")
     joined = (missing_rows.join(known, F.col("COD_MUN_RFB") == F.col("_code"), "left")
-              .join(bounded_broadcast(summary, "master code summary"), F.col("COD_MUN_RFB") == F.col("_mcode"), "left"))
+              .join(stored_side(summary, "master-codes"), F.col("COD_MUN_RFB") == F.col("_mcode"), "left"))
     cause = (F.when(F.col("UF") == rules.abroad_state, "exterior")
              .when(F.col("_known").isNull(), "unknown_code")
              .when(~F.coalesce(F.col("has_match"), F.lit(False)), "name_mismatch")

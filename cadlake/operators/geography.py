@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cadlake.config import DEFAULT_RULES, EXCEPTION_SCHEMA, GOLD_COLUMNS, Rules
 from cadlake.functions.columns import name_key, strip_ws, zfill
-from cadlake.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from cadlake.operators.joins import stored_side
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +158,7 @@ def master_by_code_and_state(master: DataFrame) -> DataFrame:
             .agg(F.min("nome_mun_rfb").alias("nome_mun_rfb"), F.min("codigo_ibge_7").alias("codigo_ibge_7")))
 
 
-def enrich_geography(silver: DataFrame, master: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def enrich_geography(silver: DataFrame, master: DataFrame) -> DataFrame:
     """Attach municipality name and official code by code **and** state.
 
     An unknown code, a name without an official match or a state other than
@@ -169,7 +169,7 @@ def enrich_geography(silver: DataFrame, master: DataFrame, max_broadcast_rows: i
         F.col("cod_mun_rfb").alias("m_code"), F.col("uf_ibge").alias("m_uf"),
         F.col("nome_mun_rfb").alias("nome_municipio_rfb"), F.col("codigo_ibge_7").cast("int").alias("codigo_ibge_7"))
     cond = (F.col("cod_mun_rfb") == F.col("m_code")) & (F.col("uf") == F.col("m_uf"))
-    side = bounded_broadcast(m, "geography master", max_broadcast_rows)
+    side = stored_side(m, "geography-master")
     return silver.join(side, cond, "left").select(*GOLD_COLUMNS)
 
 

@@ -1,33 +1,21 @@
-"""Broadcasting a join side only after its size is known.
+"""Sides of joins that many rows meet, stored before they are used.
 
 A side derived from small tables (the geography master, the list of short
-members) is usually tiny, but its size is not proven by the plan: a name
-match can multiply rows. ``bounded_broadcast`` persists the side, counts it
-(one small job), and hints a broadcast only under the row limit; above it
-the side is returned as is and Spark plans a shuffle join. The persisted
-copy serves both the count and the join, so the side is computed once.
+members) is usually tiny, but the plan doesn't show it. Written and read
+back, it has a known size: Spark broadcasts it if it is small, and shuffles
+both sides if it isn't. Every call writes anew, so changed source files are
+seen at the next call.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-log = logging.getLogger(__name__)
 
-# Rows a broadcast side may hold; at a few hundred bytes per row this keeps a
-# broadcast well under Spark's default 8 GB limit and executor memory.
-MAX_BROADCAST_ROWS = 2_000_000
+from cadlake.session import scratch_path
 
 
-def bounded_broadcast(df: DataFrame, what: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows."""
-    side = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = side.count()
-    if rows <= max_rows:
-        return F.broadcast(side)
-    log.warning("%s has %d rows (> %d); joining it with a shuffle instead of a broadcast", what, rows, max_rows)
-    return side
+def stored_side(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the checkpoint folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cadlake.config import DEFAULT_RULES, Rules
+from cadlake.functions.columns import month_from_path
 from cadlake.plans.pipeline import RunConfig, run_pipeline
 from cadlake.session import scratch_path
 from cadlake.sources import archives
@@ -29,16 +30,24 @@ class Ingested:
 
 
 def ingest_archives(spark: SparkSession, landing_root: str, rules: Rules = DEFAULT_RULES,
-                    lines_path: str | None = None) -> Ingested:
-    """Read every archive under ``landing_root`` into parsed records.
+                    lines_path: str | None = None, year: int | None = None, month: int | None = None) -> Ingested:
+    """Read the archives under ``landing_root`` into parsed records: all, or
+    those of a year or month, by their paths. No other archive is opened.
 
     The archives are decompressed once into a Parquet line table (under the
     checkpoint folder unless ``lines_path`` is given); the member gate and
     the parse both read that table, so no archive is inflated twice.
     """
-    inp = archives.read_archives(spark, landing_root)
-    path = archives.write_lines_table(inp.lines, lines_path or scratch_path(spark, "lines"))
-    lines = archives.read_lines_table(spark, path)
+    listing = archives.list_archives(spark, landing_root)
+    if year is not None:
+        listing = line_src.select_period(listing.withColumn("month", month_from_path("file_path")), year, month, "month").drop("month")
+    inp = archives.read_archives(spark, landing_root, listing)
+    path = archives.write_lines_table(inp.unpacked, lines_path or scratch_path(spark, "lines"))
+    stored = archives.read_lines_table(spark, path)
+    if year is not None:
+        stored = line_src.prune_months(stored, year, month)
+    inp = archives.ArchiveInput(inp.listing, stored)
+    lines = inp.lines
     records = line_src.parse_records(lines, rules.layout).select(*INGEST_COLUMNS)
     short = line_src.short_members(lines, rules.layout.min_fields, with_line_counts=True)
     line_src.warn_short_members(short)
@@ -55,7 +64,7 @@ def register_year_run(spark: SparkSession, landing_root: str, lookup: DataFrame,
                       exceptions: DataFrame | None, output_root: str, year: int = 2025,
                       month: int | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The production run over the landing area; returns the published final table."""
-    ing = ingest_archives(spark, landing_root, rules, f"{output_root}/bronze/lines")
+    ing = ingest_archives(spark, landing_root, rules, f"{output_root}/bronze/lines", year, month)
     config = RunConfig(output_root=output_root, year=year, month=month, rules=rules)
     manifest = run_pipeline(spark, ing.lines, lookup, areas, exceptions, config, rejects=ing.unreadable)
     return spark.read.parquet(manifest["final_path"])

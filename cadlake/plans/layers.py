@@ -11,11 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cadlake.config import DEFAULT_RULES, Rules
 from cadlake.operators import geography, gold, silver
+from cadlake.operators.joins import stored_side
 from cadlake.sources import lines as line_src
 from cadlake.sources.tables import read_table
 
@@ -67,10 +67,8 @@ class RegisterLayers:
 
     @cached_property
     def master(self) -> DataFrame:
-        """Built once and kept (a few thousand rows): enrichment, the cause
-        reports and the size checks of the broadcast sides all read it."""
-        return geography.build_geo_master(self.lookup, self.authority, self.exceptions, self.rules).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        """Built and stored once for these layers: enrichment and the cause reports read it."""
+        return stored_side(geography.build_geo_master(self.lookup, self.authority, self.exceptions, self.rules), "master")
 
     @cached_property
     def gold(self) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from cadlake.config import DEFAULT_RULES, GOLD_COLUMNS, Rules
 from cadlake.functions.columns import has_code, has_code_token, is_blank
 from cadlake.operators import diagnostics, geography, gold, quality, repair, silver
-from cadlake.operators.joins import bounded_broadcast
+from cadlake.operators.joins import stored_side
 from cadlake.plans.layers import RegisterLayers
 from cadlake.session import checkpoint_root
 from cadlake.sinks import writers
@@ -84,8 +84,8 @@ def funnel_counts(layers: RegisterLayers) -> DataFrame:
                  & (has_code("cnae_principal", rules.codes) | has_code_token("cnae_secundario", rules.codes)))
     flagged = silver.normalize_keys(recs.withColumn("_silver", in_silver), width=rules.code_width)
     joined = flagged.join(
-        bounded_broadcast(geography.master_by_code_and_state(layers.master).select(
-            F.col("cod_mun_rfb").alias("_m_code"), F.col("uf_ibge").alias("_m_uf")), "geography master"),
+        stored_side(geography.master_by_code_and_state(layers.master).select(
+            F.col("cod_mun_rfb").alias("_m_code"), F.col("uf_ibge").alias("_m_uf")), "geography-master"),
         (F.col("cod_mun_rfb") == F.col("_m_code")) & (F.col("uf") == F.col("_m_uf")), "left")
     counts = joined.agg(
         F.count(F.lit(1)).alias("raw"),
@@ -112,7 +112,7 @@ def _resolve(counts: DataFrame, master: DataFrame, tag: str) -> DataFrame:
         F.col("cod_mun_rfb").alias(f"_c{tag}"), F.col("uf_ibge").alias(f"_u{tag}"),
         F.col("nome_mun_rfb").alias(f"name{tag}"), F.col("codigo_ibge_7").alias(f"code{tag}"))
     cond = (F.col("cod_mun_rfb") == F.col(f"_c{tag}")) & (F.col("uf") == F.col(f"_u{tag}"))
-    return counts.join(bounded_broadcast(m, "geography master"), cond, "left").drop(f"_c{tag}", f"_u{tag}")
+    return counts.join(stored_side(m, "geography-master"), cond, "left").drop(f"_c{tag}", f"_u{tag}")
 
 
 def _null_both_rows(tag: str):
@@ -251,7 +251,8 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas
     raw = Observation("raw")
     silver_df = silver.build_silver(lines, config.year, config.month, rules, observation=raw)
     gold_df = geography.enrich_geography(silver_df, master)
-    gold_root = writers.write_partitioned(gold_df, f"{out}/gold")
+    gold_root = writers.write_partitioned(gold_df, f"{out}/gold", months=[
+        f"{config.year:04d}-{m:02d}" for m in ([config.month] if config.month else range(1, 13))])
     raw_rows = raw.get.get("raw_rows", 0)
     stored_gold = writers.read_partitioned(spark, gold_root, gold_schema(gold_df)).select(*GOLD_COLUMNS)
     prefix = f"{config.year:04d}-" if config.month is None else f"{config.year:04d}-{config.month:02d}"

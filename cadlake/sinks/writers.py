@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,22 +40,37 @@ def with_month_partitions(df: DataFrame, column: str = "mes_competencia") -> Dat
 
 
 def write_partitioned(df: DataFrame, root: str, column: str = "mes_competencia", codec: str = "zstd",
-                      files_per_month: int = 8, key: str = "cnpj_basico") -> str:
-    """Publish under ``ano=YYYY/mes=MM``; only the months present in ``df`` are
-    replaced (dynamic partition overwrite), every other month stays.
+                      months: list[str] | None = None) -> str:
+    """Publish under ``ano=YYYY/mes=MM``; only the months present in ``df``, and
+    those named in ``months`` (``YYYY-MM``), are replaced; every other month stays.
 
-    Rows are clustered by month and a hash bucket of ``key`` so each month is
-    written by ``files_per_month`` tasks: few files per month, and no single
-    task holds a whole month.
+    A named month without rows becomes empty. Rows are gathered by month, and
+    Spark splits large months over several tasks.
     """
     out = with_month_partitions(df, column)
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_month)) if key in df.columns else F.lit(0)
-    (out.repartition("ano", "mes", bucket).write
+    before = _stored_files(df, root) if months else set()
+    (out.hint("rebalance", "ano", "mes").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", codec)
      .partitionBy("ano", "mes").parquet(root))
+    # A file of an earlier run that is still there: this run has no rows for its month.
+    left = before & _stored_files(df, root) if before else set()
+    for month in months or []:
+        folder = f"ano={month[:4]}/mes={month[5:]}"
+        if any(f"/{folder}/" in file for file in left):
+            df.limit(0).write.mode("overwrite").option("compression", codec).parquet(f"{root}/{folder}")
     return root
 
 
+def _stored_files(df: DataFrame, root: str) -> set[str]:
+    """The files of a month-partitioned table (none before its first write)."""
+    try:
+        return set(read_partitioned(df.sparkSession, root, df.schema).inputFiles())
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return set()
+        raise
+
+
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read a month-partitioned table with ``ano`` and ``mes`` as strings."""
     full = T.StructType(schema.fields + [T.StructField("ano", T.StringType()), T.StructField("mes", T.StringType())])

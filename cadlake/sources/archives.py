@@ -16,6 +16,7 @@ import logging
 import os
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
@@ -31,7 +32,6 @@ log = logging.getLogger(__name__)
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 LISTING_COLUMNS = ("path", "file_path", "modificationTime", "length")
-REJECT_SCHEMA = "file_path STRING, reason STRING, detail STRING"
 
 # Rows per Arrow batch handed back to the JVM; bounds executor memory.
 BATCH_ROWS = 65536
@@ -98,57 +98,51 @@ def _batch(file_path: str, member: str, start: int, lines: list[bytes]) -> pa.Re
         schema=_LINES_ARROW)
 
 
+# What reading a damaged archive raises. Other errors come from the storage:
+# they fail the task, and Spark tries again.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError)
+
+
+def _damage(handle) -> str | None:
+    """What is wrong with an archive, after reading all of it (None: nothing)."""
+    try:
+        with zipfile.ZipFile(handle) as archive:
+            bad = archive.testzip()
+        return None if bad is None else f"BadZipFile: bad CRC in member {bad}"
+    except DAMAGED as exc:
+        return f"{type(exc).__name__}: {exc}"
+
+
 def archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: stream every line of every member of each archive.
+    """``mapInArrow`` body: every line of every member of each archive.
 
-    Unreadable archives yield nothing here (they are reported by
-    ``archive_status``); a member that fails mid-read fails the task, so a
-    partial archive is never published silently.
+    A damaged archive gives one row instead, without member and line number,
+    that says in ``raw_line`` what is wrong; none of its lines are used.
     """
     for batch in batches:
         cols = batch.to_pydict()
         for path, rel in zip(cols["path"], cols["file_path"]):
-            try:
-                handle = _open(path)
-                archive = zipfile.ZipFile(handle)
-            except (zipfile.BadZipFile, OSError) as exc:
-                log.warning("skipping unreadable archive %s: %s", rel, exc)
-                continue
-            with handle, archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    buf, start = [], 1
-                    with archive.open(info) as member:
-                        for line in _iter_member_lines(member):
-                            buf.append(line)
-                            if len(buf) >= BATCH_ROWS:
-                                yield _batch(rel, info.filename, start, buf)
-                                start += len(buf)
-                                buf = []
-                    if buf:
-                        yield _batch(rel, info.filename, start, buf)
-
-
-def archive_status(batches: Iterator[pa.RecordBatch], verify: bool = False) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: one reject row per archive that cannot be opened
-    (``verify`` also checks every member's CRC, at the cost of a full read)."""
-    out = {"file_path": [], "reason": [], "detail": []}
-    for batch in batches:
-        cols = batch.to_pydict()
-        for path, rel in zip(cols["path"], cols["file_path"]):
-            try:
-                with _open(path) as handle, zipfile.ZipFile(handle) as archive:
-                    archive.namelist()
-                    bad = archive.testzip() if verify else None
-                if bad is not None:
-                    raise zipfile.BadZipFile(f"bad CRC in member {bad}")
-            except (zipfile.BadZipFile, OSError, EOFError) as exc:
-                out["file_path"].append(rel)
-                out["reason"].append("unreadable")
-                out["detail"].append(f"{type(exc).__name__}: {exc}")
-    yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-        [("file_path", pa.string()), ("reason", pa.string()), ("detail", pa.string())]))
+            with _open(path) as handle:
+                damage = _damage(handle)
+                if damage is not None:
+                    log.warning("skipping damaged archive %s: %s", rel, damage)
+                    yield pa.RecordBatch.from_pylist([{"file_path": rel, "raw_line": damage.encode()}], schema=_LINES_ARROW)
+                    continue
+                handle.seek(0)
+                with zipfile.ZipFile(handle) as archive:
+                    for info in archive.infolist():
+                        if info.is_dir():
+                            continue
+                        buf, start = [], 1
+                        with archive.open(info) as member:
+                            for line in _iter_member_lines(member):
+                                buf.append(line)
+                                if len(buf) >= BATCH_ROWS:
+                                    yield _batch(rel, info.filename, start, buf)
+                                    start += len(buf)
+                                    buf = []
+                        if buf:
+                            yield _batch(rel, info.filename, start, buf)
 
 
 def _one_task_per_archive(listing: DataFrame) -> DataFrame:
@@ -160,22 +154,26 @@ def _one_task_per_archive(listing: DataFrame) -> DataFrame:
 
 @dataclass
 class ArchiveInput:
-    """Lines of the readable archives and the rejects of the unreadable ones."""
+    """Unpacked archives: their lines, and the damaged ones."""
 
     listing: DataFrame
-    lines: DataFrame
-    unreadable: DataFrame
+    unpacked: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        return self.unpacked.where(F.col("line_no").isNotNull())
+
+    @property
+    def unreadable(self) -> DataFrame:
+        return self.unpacked.where(F.col("line_no").isNull()).select(
+            "file_path", F.lit("unreadable").alias("reason"), F.col("raw_line").cast("string").alias("detail"))
 
 
-def read_archives(spark: SparkSession, root: str, listing: DataFrame | None = None,
-                  verify: bool = False) -> ArchiveInput:
-    """Lines of every archive under ``root`` (or of a given ``listing``)."""
+def read_archives(spark: SparkSession, root: str, listing: DataFrame | None = None) -> ArchiveInput:
+    """Every archive under ``root`` (or of a given ``listing``), unpacked."""
     ship_package(spark)
     listing = listing if listing is not None else list_archives(spark, root)
-    spread = _one_task_per_archive(listing)
-    lines = spread.mapInArrow(archive_lines, LINES_SCHEMA)
-    unreadable = spread.mapInArrow(lambda it: archive_status(it, verify), REJECT_SCHEMA)
-    return ArchiveInput(listing, lines, unreadable)
+    return ArchiveInput(listing, _one_task_per_archive(listing).mapInArrow(archive_lines, LINES_SCHEMA))
 
 
 def read_lines_table(spark: SparkSession, path: str, by_month: bool = True) -> DataFrame:
@@ -193,7 +191,8 @@ def write_lines_table(lines: DataFrame, path: str, by_month: bool = True) -> str
     """Unpack once: store archive lines as Parquet for repeated reads.
 
     With ``by_month`` the table is partitioned by ``ano``/``mes`` taken from
-    the archive path, so period filters prune whole folders; rows keep the
+    the archive path, so period filters prune whole folders and months that
+    aren't among the lines stay as they are; rows keep the
     archive's member and line order inside each task, which keeps every
     member's first line at the start of its run (cheap to find for the gate).
     """
@@ -204,7 +203,7 @@ def write_lines_table(lines: DataFrame, path: str, by_month: bool = True) -> str
         month = month_from_path("file_path")
         out = lines.withColumns({"ano": F.coalesce(F.substring(month, 1, 4), F.lit("none")),
                                  "mes": F.coalesce(F.substring(month, 6, 2), F.lit("none"))})
-        out.write.mode("overwrite").partitionBy("ano", "mes").parquet(path)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano", "mes").parquet(path)
     else:
         out.write.mode("overwrite").parquet(path)
     return path

@@ -111,13 +111,13 @@ def drop_short_members(lines: DataFrame, min_fields: int = RegisterLayout().min_
     """Remove every line of a member whose first line has too few fields.
 
     The gate holds one row per short member, a number set by the files
-    delivered, not by rows; after its size is checked it is broadcast and the
-    line table is never shuffled.
+    delivered, not by rows, so it is broadcast and the line table isn't
+    shuffled.
     """
-    from cadlake.operators.joins import bounded_broadcast
+    from cadlake.operators.joins import stored_side
 
     gate = short_members(lines, min_fields, encoding).select(*MEMBER_KEY)
-    return lines.join(bounded_broadcast(gate, "short-member gate"), list(MEMBER_KEY), "left_anti")
+    return lines.join(stored_side(gate, "short-members"), list(MEMBER_KEY), "left_anti")
 
 
 def parse_records(lines: DataFrame, layout: RegisterLayout = RegisterLayout(),

@@ -47,7 +47,7 @@ def _batch_path(layout: StreamLayout, table: str, batch_id: int) -> str:
     return f"{layout.path(table)}/batch_id={batch_id}"
 
 
-def archive_stream(spark: SparkSession, landing_root: str, max_files: int = 1) -> DataFrame:
+def archive_stream(spark: SparkSession, landing_root: str, max_files: int = 1000) -> DataFrame:
     """New archives under the landing root, oldest modification time first."""
     files = (spark.readStream.format("binaryFile").schema(archives.BINARY_FILE_SCHEMA)
              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zip")
@@ -62,7 +62,8 @@ def process_batch(spark: SparkSession, listing: DataFrame, batch_id: int, layout
                   year: int, rules: Rules) -> None:
     """Run the batch pipeline on one micro-batch of archives; idempotent per batch."""
     inp = archives.read_archives(spark, "", listing=listing)
-    lines = inp.lines.persist(StorageLevel.MEMORY_AND_DISK)
+    inp.unpacked = inp.unpacked.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = inp.lines
     try:
         silver = build_silver(lines, year, rules=rules)
         silver.write.mode("overwrite").parquet(_batch_path(layout, "silver", batch_id))
@@ -73,7 +74,7 @@ def process_batch(spark: SparkSession, listing: DataFrame, batch_id: int, layout
             "overwrite").parquet(_batch_path(layout, "processed", batch_id))
         update_month_counts(spark, layout, batch_id)
     finally:
-        lines.unpersist()
+        inp.unpacked.unpersist()
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -124,7 +125,7 @@ def update_month_counts(spark: SparkSession, layout: StreamLayout, batch_id: int
 
 
 def start_ingest(spark: SparkSession, landing_root: str, layout: StreamLayout, year: int = 2025,
-                 rules: Rules = DEFAULT_RULES, max_files: int = 1, available_now: bool = True,
+                 rules: Rules = DEFAULT_RULES, max_files: int = 1000, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start the incremental ingest. ``available_now`` processes what has
     landed and stops; otherwise it polls every ``processing_time``."""
