@@ -119,7 +119,9 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     rows = texts.count()
     order = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
-    toxic = (texts.join(known.filter("toxic = 1").filter(order < TOXIC_SAMPLE / max(positives, 1)), "id", "left_semi")
+    # About TOXIC_SAMPLE ids at most go to every task; the texts stay where they are.
+    chosen_ids = F.broadcast(known.filter("toxic = 1").filter(order < TOXIC_SAMPLE / max(positives, 1)).select("id"))
+    toxic = (texts.join(chosen_ids, "id", "left_semi")
              .select(F.lit(True).alias("toxic"), "text"))
     rest = texts.filter(order < UNLABELLED_SAMPLE / max(rows, 1)).select(F.lit(False).alias("toxic"), "text")
     sample = jobs.stored(toxic.unionByName(rest).select(F.monotonically_increasing_id().alias("row"), "toxic",
