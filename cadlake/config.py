@@ -48,6 +48,7 @@ class RegisterLayout:
     cnpj_ordem: int = 1
     cnpj_dv: int = 2
     situacao_cadastral: int = 5
+    motivo_situacao: int = 7
     cnae_principal: int = 11
     cnae_secundario: int = 12
     uf: int = 19

@@ -86,13 +86,22 @@ def has_code(c: ColumnOrName, codes: Iterable[str]) -> Column:
     return F.coalesce(_col(c).isin(list(codes)), F.lit(False))
 
 
+def code_tokens(c: ColumnOrName) -> Column:
+    """The values of a comma-separated list without any spaces (NULL: one empty value)."""
+    return F.split(F.replace(F.coalesce(_col(c), F.lit("")), F.lit(" "), F.lit("")), ",")
+
+
 def has_code_token(c: ColumnOrName, codes: Iterable[str]) -> Column:
     """Some comma-separated token, after removing all spaces, equals a code.
 
     NULL is an empty list; a longer token that contains a code is no match.
     """
-    tokens = F.split(F.replace(F.coalesce(_col(c), F.lit("")), F.lit(" "), F.lit("")), ",")
-    return F.coalesce(F.arrays_overlap(tokens, _codes_array(codes)), F.lit(False))
+    return F.coalesce(F.arrays_overlap(code_tokens(c), _codes_array(codes)), F.lit(False))
+
+
+def held_codes(primary: ColumnOrName, secondary: ColumnOrName) -> Column:
+    """Distinct codes of a record: its primary one and its secondary tokens."""
+    return F.array_compact(F.array_union(F.array(_col(primary)), code_tokens(secondary)))
 
 
 def code_pattern(codes: Iterable[str]) -> str:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadlake.config import ACTIVE_STATUS
+from cadlake.functions.columns import code_tokens, held_codes
+from cadlake.operators.joins import stored_side
 
 
 def company_density_by_area(final: DataFrame, authority: DataFrame) -> DataFrame:
@@ -60,6 +62,98 @@ def monthly_entries_exits(silver: DataFrame, year: int = 2025, first: int = 2, l
             .select("mes_competencia", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("present", "entered", "left")]))
 
 
+def activity_entries_by_code(silver: DataFrame, codes: tuple[str, ...], year: int = 2025, first: int = 2,
+                             last: int = 12) -> DataFrame:
+    """Per month and target code: companies with the code, those that had not
+    held it the month before, and those that held it then but no longer.
+
+    A company holds a code in a month when any of its rows has it as primary
+    or secondary activity. Months and codes without companies give zeros.
+    """
+    targets = F.array(*[F.lit(c) for c in codes])
+    held = silver.select("cnpj_basico", "mes_competencia", F.explode(F.array_intersect(
+        held_codes("cnae_principal", "cnae_secundario"), targets)).alias("cnae"))
+    rows = held.select("cnpj_basico", "cnae", F.inline(F.array(
+        F.struct(F.col("mes_competencia"), F.lit(True).alias("now"), F.lit(False).alias("before")),
+        F.struct(_next_month("mes_competencia").alias("mes_competencia"), F.lit(False).alias("now"), F.lit(True).alias("before")))))
+    presence = rows.groupBy("cnpj_basico", "cnae", "mes_competencia").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    flows = presence.groupBy("mes_competencia", "cnae").agg(
+        F.count_if(F.col("now")).alias("present"),
+        F.count_if(F.col("now") & ~F.col("before")).alias("entered"),
+        F.count_if(~F.col("now") & F.col("before")).alias("left"))
+    spine = silver.sparkSession.range(1).select(month_spine(year, first, last)).select("mes_competencia", F.explode(targets).alias("cnae"))
+    # At most one row per month and target code on both sides.
+    return (spine.join(F.broadcast(flows), ["mes_competencia", "cnae"], "left")
+            .select("mes_competencia", "cnae", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("present", "entered", "left")]))
+
+
+def status_reason_profile(records: DataFrame, active: str = ACTIVE_STATUS) -> DataFrame:
+    """Why records are not active: per month, status and reason, the records
+    and the distinct establishments (a missing part of their number is a value)."""
+    dropped = records.where(~F.coalesce(F.col("situacao_cadastral") == active, F.lit(False)))
+    return dropped.groupBy("mes_competencia", "situacao_cadastral", "motivo_situacao").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct(F.struct("cnpj_basico", "cnpj_ordem", "cnpj_dv")).alias("establishments"))
+
+
+def activity_pairs(silver: DataFrame, codes: tuple[str, ...]) -> DataFrame:
+    """Which activities companies combine with each target code.
+
+    ``share`` of the code's companies also have ``other_code``; ``lift`` is
+    that share over the other code's share among all companies, so above 1 the
+    two go together more often than by chance. Only seven-digit codes count.
+
+    Each company becomes one set of codes (no larger than the catalogue of
+    activities), which gives its totals and its pairs at once. The counts, one
+    row per pair of codes, are stored and then compared with each other.
+    """
+    valid = F.filter(held_codes("cnae_principal", "cnae_secundario"), lambda c: c.rlike(r"^[0-9]{7}\z"))
+    companies = (silver.select("cnpj_basico", F.explode_outer(valid).alias("code"))
+                 .groupBy("cnpj_basico").agg(F.collect_set("code").alias("held")))
+    # Without a code: totals of the other one; without both: all companies.
+    nobody = F.array(F.lit(None).cast("string"))
+    firsts = F.concat(nobody, F.array_intersect("held", F.array(*[F.lit(c) for c in codes])))
+    counts = stored_side(
+        companies.select("held", F.explode(firsts).alias("code"))
+        .select("code", F.explode(F.when(F.col("code").isNull(), F.concat(nobody, "held")).otherwise(F.col("held"))).alias("other_code"))
+        .groupBy("code", "other_code").agg(F.count(F.lit(1)).alias("companies")), "activity-pairs")
+    totals = counts.where(F.col("code").isNull())
+    every = totals.where(F.col("other_code").isNull()).select(F.col("companies").cast("double")).first()
+    one = totals.select(F.col("other_code").alias("code"), F.col("companies").alias("_with_code"))
+    other = totals.select("other_code", F.col("companies").alias("_with_other"))
+    return (counts.where(F.col("code") != F.col("other_code")).join(one, "code").join(other, "other_code")
+            .select("code", "other_code", "companies", (F.col("companies") / F.col("_with_code")).alias("share"),
+                    (F.col("companies") * F.lit(every[0] if every else None) / (F.col("_with_code") * F.col("_with_other"))).alias("lift")))
+
+
+VERSION_FIELDS = ("situacao_cadastral", "cnae_principal", "cnae_secundario", "uf", "cod_mun_rfb")
+
+
+def establishment_history(records: DataFrame) -> DataFrame:
+    """Monthly full dumps as one history: each establishment's versions, with
+    the first and last month in which they held.
+
+    ``records`` are normalised (state, code). A month in which an establishment
+    shows two different versions says nothing certain and is left out; months
+    without it don't end a version. Repeated records are merged in each task
+    before the shuffle; after it an establishment has one row per month.
+    """
+    est = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")
+    fields = [F.replace(F.col(c), F.lit(" "), F.lit("")).alias(c) if c == "cnae_secundario" else F.col(c) for c in VERSION_FIELDS]
+    monthly = (records.dropna(subset=list(est)).select(*est, "mes_competencia", F.struct(*fields).alias("version"))
+               .groupBy(*est, "mes_competencia").agg(F.min("version").alias("version"), F.max("version").alias("_other"))
+               .where(F.col("version").eqNullSafe(F.col("_other"))))
+    by_month = Window.partitionBy(*est).orderBy("mes_competencia")
+    changed = (~F.col("version").eqNullSafe(F.lag("version").over(by_month))).cast("int")
+    runs = (monthly.withColumn("_changed", changed).withColumn("_run", F.sum("_changed").over(by_month))
+            .withColumn("_last", F.sum("_changed").over(Window.partitionBy(*est))))
+    return (runs.groupBy(*est, "_run", "_last")
+            .agg(F.min("mes_competencia").alias("valid_from"), F.max("mes_competencia").alias("valid_to"),
+                 F.count(F.lit(1)).alias("months"), F.first("version").alias("version"))
+            .select(*est, "valid_from", "valid_to", "months", *[F.col("version")[c].alias(c) for c in VERSION_FIELDS],
+                    (F.col("_run") == F.col("_last")).alias("is_current")))
+
+
 def status_transitions(records: DataFrame, status: str = "situacao_cadastral") -> DataFrame:
     """Counts of (from, to) status between consecutive months an establishment
     appears in; months where it shows more than one status are dropped."""
@@ -161,7 +255,7 @@ def company_state_moves(gold: DataFrame) -> DataFrame:
 def secondary_code_profile(final: DataFrame, codes: tuple[str, ...]) -> DataFrame:
     """Per target code: final companies holding it as primary only, as a
     secondary token only, and as both."""
-    tokens = F.array_distinct(F.split(F.replace(F.coalesce(F.col("CNAE_SECUNDARIO"), F.lit("")), F.lit(" "), F.lit("")), ","))
+    tokens = F.array_distinct(code_tokens("CNAE_SECUNDARIO"))
     targets = F.array(*[F.lit(c) for c in codes])
     held = F.array_union(
         F.array_intersect(tokens, targets),

@@ -163,14 +163,37 @@ def enrich_geography(silver: DataFrame, master: DataFrame) -> DataFrame:
 
     An unknown code, a name without an official match or a state other than
     the official one leave both NULL; abroad rows get the abroad name and no
-    code. One output row per Silver row.
+    code. One output row per Silver row; further columns of Silver stay.
     """
     m = master_by_code_and_state(master).select(
         F.col("cod_mun_rfb").alias("m_code"), F.col("uf_ibge").alias("m_uf"),
         F.col("nome_mun_rfb").alias("nome_municipio_rfb"), F.col("codigo_ibge_7").cast("int").alias("codigo_ibge_7"))
     cond = (F.col("cod_mun_rfb") == F.col("m_code")) & (F.col("uf") == F.col("m_uf"))
     side = stored_side(m, "geography-master")
-    return silver.join(side, cond, "left").select(*GOLD_COLUMNS)
+    extra = [c for c in silver.columns if c not in GOLD_COLUMNS]
+    return silver.join(side, cond, "left").select(*GOLD_COLUMNS, *extra)
+
+
+def state_conflicts(silver: DataFrame, master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Corrections for records whose state contradicts their municipality code.
+
+    A (code, state) pair is in conflict when the master knows official states
+    for the code and the recorded one is none of them (abroad aside). With one
+    official candidate, its state and code are the correction; with several,
+    both stay NULL and the pair awaits a manual choice. ``rows`` and
+    ``companies`` say how much each pair weighs. Records are counted by pair
+    first, so the master only meets one row per pair.
+    """
+    pairs = silver.groupBy("cod_mun_rfb", F.col("uf").alias("uf_rfb")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("cnpj_basico").alias("companies"))
+    official = master.where(F.col("uf_ibge").isNotNull()).groupBy("cod_mun_rfb").agg(
+        F.count(F.lit(1)).alias("candidates"), F.collect_set("uf_ibge").alias("_states"),
+        F.min("uf_ibge").alias("_uf"), F.min("codigo_ibge_7").alias("_code"))
+    known = F.coalesce((F.col("uf_rfb") == rules.abroad_state) | F.array_contains("_states", F.col("uf_rfb")), F.lit(False))
+    single = F.col("candidates") == 1
+    return pairs.join(official, "cod_mun_rfb").where(~known).select(
+        "cod_mun_rfb", "uf_rfb", "rows", "companies", "candidates",
+        F.when(single, F.col("_uf")).alias("uf_ibge"), F.when(single, F.col("_code")).cast("int").alias("codigo_ibge_7"))
 
 
 def master_code_summary(master: DataFrame) -> DataFrame:

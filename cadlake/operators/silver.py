@@ -80,7 +80,7 @@ def match_codes_regex(df: DataFrame, codes: tuple[str, ...] = DEFAULT_RULES.code
 
 def build_silver(lines: DataFrame, year: int | str = 2025, month: int | str | None = None,
                  rules: Rules = DEFAULT_RULES, token_match: bool = True,
-                 observation: Observation | None = None) -> DataFrame:
+                 observation: Observation | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw lines to Silver: the six cleaned columns of active, keyed records
     with a target activity code, for one year (or one month of it).
 
@@ -88,15 +88,16 @@ def build_silver(lines: DataFrame, year: int | str = 2025, month: int | str | No
     The period filter is on the month derived from the archive path, so it
     runs right after the scan, before the fields are split. An
     ``observation`` receives ``raw_rows``, the period's parsed records, from
-    the same pass that builds Silver.
+    the same pass that builds Silver. ``extra`` names further record fields to
+    keep, cleaned like the others.
     """
-    records = parse_records(prune_months(lines, year, month), rules.layout, keep_line_key=False)
+    records = parse_records(prune_months(lines, year, month), rules.layout, RECORD_FIELDS + extra, keep_line_key=False)
     records = select_period(records, year, month)
     if observation is not None:
         records = records.observe(observation, F.count(F.lit(1)).alias("raw_rows"))
     kept = filter_status(drop_null_keys(records), rules.active_status)
     kept = match_codes_tokens(kept, rules.codes) if token_match else match_codes_regex(kept, rules.codes)
-    return normalize_keys(kept, width=rules.code_width).select(*SILVER_COLUMNS)
+    return normalize_keys(kept, width=rules.code_width).select(*SILVER_COLUMNS, *extra)
 
 
 def warn_if_empty(df: DataFrame, what: str) -> bool:

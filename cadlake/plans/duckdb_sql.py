@@ -52,7 +52,7 @@ WITH decoded AS (
 ), records AS (
   SELECT s.file_path, s.member_name, s.line_no, {_MONTH} AS mes_competencia,
     {_clean('f[1]')} AS cnpj_basico, {_clean('f[2]')} AS cnpj_ordem, {_clean('f[3]')} AS cnpj_dv,
-    {_clean('f[6]')} AS situacao_cadastral, {_clean('f[12]')} AS cnae_principal,
+    {_clean('f[6]')} AS situacao_cadastral, {_clean('f[8]')} AS motivo_situacao, {_clean('f[12]')} AS cnae_principal,
     {_clean('f[13]')} AS cnae_secundario, {_clean('f[20]')} AS uf, {_clean('f[21]')} AS cod_mun_rfb
   FROM split s ANTI JOIN short_members m ON s.file_path = m.file_path AND s.member_name = m.member_name
 ), silver AS (
@@ -546,3 +546,68 @@ SELECT code, count(*) FILTER (CNAE_PRINCIPAL = code AND NOT list_contains(tokens
   count(*) FILTER (CNAE_PRINCIPAL IS DISTINCT FROM code AND list_contains(tokens, code)) AS secondary_only,
   count(*) FILTER (CNAE_PRINCIPAL = code AND list_contains(tokens, code)) AS both
 FROM c GROUP BY code"""
+
+_HELD = "list_distinct(list_append(string_split(replace(coalesce(cnae_secundario, ''), ' ', ''), ','), cnae_principal))"
+
+ACTIVITY_ENTRIES_BY_CODE_SQL = REGISTER_CTES + f"""
+, h AS (SELECT DISTINCT cnpj_basico, CAST(right(mes_competencia, 2) AS INTEGER) AS m, code
+        FROM (SELECT *, unnest({_HELD}) AS code FROM silver)),
+k AS (SELECT m, code FROM range(2, 13) AS r(m), unnest({_CODES}) AS u(code))
+SELECT '2025-' || lpad(CAST(k.m AS VARCHAR), 2, '0') AS mes_competencia, k.code AS cnae,
+  (SELECT count(*) FROM h WHERE h.m = k.m AND h.code = k.code) AS present,
+  (SELECT count(*) FROM h ANTI JOIN h b ON b.cnpj_basico = h.cnpj_basico AND b.code = h.code AND b.m = h.m - 1
+   WHERE h.m = k.m AND h.code = k.code) AS entered,
+  (SELECT count(*) FROM h ANTI JOIN h b ON b.cnpj_basico = h.cnpj_basico AND b.code = h.code AND b.m = h.m + 1
+   WHERE h.m = k.m - 1 AND h.code = k.code) AS "left"
+FROM k"""
+
+STATUS_REASON_PROFILE_SQL = REGISTER_CTES + """
+SELECT mes_competencia, situacao_cadastral, motivo_situacao, count(*) AS records,
+  count(DISTINCT concat_ws('|', coalesce(cnpj_basico, '-'), coalesce(cnpj_ordem, '-'), coalesce(cnpj_dv, '-'))) AS establishments
+FROM records WHERE mes_competencia LIKE '2025-%' AND situacao_cadastral IS DISTINCT FROM '02' GROUP BY 1, 2, 3"""
+
+ACTIVITY_PAIRS_SQL = REGISTER_CTES + f"""
+, h AS (SELECT DISTINCT cnpj_basico, code FROM (SELECT cnpj_basico, unnest({_HELD}) AS code FROM silver)
+        WHERE regexp_full_match(code, '[0-9]{{7}}')),
+n AS (SELECT code, count(*) AS n FROM h GROUP BY code),
+p AS (SELECT a.code, b.code AS other_code, count(*) AS companies FROM h a JOIN h b ON a.cnpj_basico = b.cnpj_basico
+      WHERE a.code <> b.code AND list_contains({_CODES}, a.code) GROUP BY 1, 2)
+SELECT p.code, other_code, companies, companies / a.n AS share,
+  companies / a.n / (b.n / (SELECT count(DISTINCT cnpj_basico) FROM silver)) AS lift
+FROM p JOIN n a ON a.code = p.code JOIN n b ON b.code = p.other_code"""
+
+ESTABLISHMENT_HISTORY_SQL = REGISTER_CTES + f"""
+, v AS (SELECT DISTINCT cnpj_basico, cnpj_ordem, cnpj_dv, mes_competencia, situacao_cadastral, cnae_principal,
+          replace(cnae_secundario, ' ', '') AS cnae_secundario, upper(uf) AS uf, {_zfill('cod_mun_rfb')} AS cod_mun_rfb
+        FROM records WHERE mes_competencia LIKE '2025-%' AND cnpj_basico IS NOT NULL AND cnpj_ordem IS NOT NULL
+          AND cnpj_dv IS NOT NULL),
+m AS (SELECT *, row_number() OVER e AS i,
+        row_number() OVER (PARTITION BY cnpj_basico, cnpj_ordem, cnpj_dv, situacao_cadastral, cnae_principal,
+          cnae_secundario, uf, cod_mun_rfb ORDER BY mes_competencia) AS j,
+        max(mes_competencia) OVER (PARTITION BY cnpj_basico, cnpj_ordem, cnpj_dv) AS latest
+      FROM (SELECT * FROM v QUALIFY count(*) OVER (PARTITION BY cnpj_basico, cnpj_ordem, cnpj_dv, mes_competencia) = 1)
+      WINDOW e AS (PARTITION BY cnpj_basico, cnpj_ordem, cnpj_dv ORDER BY mes_competencia))
+SELECT cnpj_basico, cnpj_ordem, cnpj_dv, min(mes_competencia) AS valid_from, max(mes_competencia) AS valid_to,
+  count(*) AS months, situacao_cadastral, cnae_principal, cnae_secundario, uf, cod_mun_rfb,
+  max(mes_competencia) = any_value(latest) AS is_current
+FROM m GROUP BY cnpj_basico, cnpj_ordem, cnpj_dv, situacao_cadastral, cnae_principal, cnae_secundario, uf, cod_mun_rfb, i - j"""
+
+STATE_CONFLICT_CORRECTIONS_SQL = REGISTER_CTES + """
+, c AS (SELECT cod_mun_rfb, count(*) AS candidates, list(uf_ibge) AS states, min(uf_ibge) AS uf_ibge,
+          min(codigo_ibge_7) AS codigo_ibge_7 FROM master WHERE uf_ibge IS NOT NULL GROUP BY 1)
+SELECT g.cod_mun_rfb, g.uf AS uf_rfb, count(*) AS rows, count(DISTINCT cnpj_basico) AS companies,
+  any_value(candidates) AS candidates, CASE WHEN any_value(candidates) = 1 THEN min(c.uf_ibge) END AS uf_ibge,
+  CASE WHEN any_value(candidates) = 1 THEN min(c.codigo_ibge_7) END AS codigo_ibge_7
+FROM gold g JOIN c ON c.cod_mun_rfb = g.cod_mun_rfb
+WHERE g.uf IS DISTINCT FROM 'EX' AND (g.uf IS NULL OR NOT list_contains(c.states, g.uf)) GROUP BY 1, 2"""
+
+FINAL_BY_ESTABLISHMENT_SQL = REGISTER_CTES + f"""
+, e AS (SELECT cnpj_basico || cnpj_ordem || cnpj_dv AS number, cnae_principal, cnae_secundario, upper(uf) AS uf,
+          {_zfill('cod_mun_rfb')} AS cod_mun_rfb, mes_competencia
+        FROM records WHERE mes_competencia LIKE '2025-%' AND situacao_cadastral = '02' AND ({_PRIMARY} OR {_SECONDARY})
+          AND regexp_full_match(cnpj_basico, '[0-9]{{8}}') AND regexp_full_match(cnpj_ordem, '[0-9]{{4}}')
+          AND regexp_full_match(cnpj_dv, '[0-9]{{2}}'))
+SELECT number, cnae_principal, cnae_secundario, e.uf, m.nome_mun_rfb, m.codigo_ibge_7, mes_competencia
+FROM e LEFT JOIN master_one m ON m.cod_mun_rfb = e.cod_mun_rfb AND m.uf_ibge = e.uf
+QUALIFY row_number() OVER (PARTITION BY number ORDER BY mes_competencia NULLS LAST, e.uf NULLS LAST,
+  e.cod_mun_rfb NULLS LAST, cnae_principal NULLS LAST, cnae_secundario NULLS LAST) = 1"""

@@ -211,6 +211,25 @@ def upsert_months(layers: RegisterLayers, state_root: str, order: list[int] | No
     return gold.project_gold(current.select(*GOLD_COLUMNS))
 
 
+def publish_establishments(layers: RegisterLayers, out: str) -> DataFrame:
+    """Publish each establishment's first Gold row under its full number.
+
+    Company key, branch number and check digits make the 14 digits; a record
+    where one is missing or malformed is set aside in ``malformed``, whole. The
+    schema is checked before ``final`` is written. Gold is stored once, since
+    both tables read it.
+    """
+    parts = {"cnpj_basico": 8, "cnpj_ordem": 4, "cnpj_dv": 2}
+    rows = silver.build_silver(layers.lines, layers.year, layers.month, layers.rules, extra=("cnpj_ordem", "cnpj_dv"))
+    enriched = stored_side(geography.enrich_geography(rows, layers.master), "establishment-gold")
+    whole = F.lit(True)
+    for name, digits in parts.items():
+        whole = whole & F.coalesce(F.col(name).rlike(rf"^[0-9]{{{digits}}}\z"), F.lit(False))
+    writers.write_parquet(enriched.where(~whole), f"{out}/malformed")
+    numbered = enriched.where(whole).withColumn("cnpj_basico", F.concat(*parts)).select(*GOLD_COLUMNS)
+    return layers.spark.read.parquet(writers.write_parquet(gold.final_table(numbered), f"{out}/final"))
+
+
 @dataclass
 class RunConfig:
     """A production run: where the tables are, what period, where to publish."""

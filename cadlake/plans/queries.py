@@ -184,6 +184,14 @@ def geo_master_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     return geography.master_duplicates(_layers(spark, root).master)
 
 
+def state_conflict_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Official state and code for records whose state contradicts their
+    municipality code, stored as a table by code and recorded state."""
+    L = _layers(spark, root)
+    path = writers.write_parquet(geography.state_conflicts(L.silver, L.master), scratch_path(spark, "state-corrections"))
+    return spark.read.parquet(path)
+
+
 # Summaries --------------------------------------------------------------------
 
 def companies_per_city(spark: SparkSession, root: str) -> DataFrame:
@@ -406,6 +414,36 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return analytics.status_transitions(recs)
 
 
+def _year_records(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    L = _layers(spark, root)
+    return line_src.select_period(line_src.parse_records(L.lines, L.rules.layout, fields, keep_line_key=False), YEAR)
+
+
+def activity_entries_by_code(spark: SparkSession, root: str) -> DataFrame:
+    """Companies entering and leaving each target activity month over month:
+    which logistics segments grow."""
+    L = _layers(spark, root)
+    return analytics.activity_entries_by_code(L.silver, L.rules.codes, YEAR)
+
+
+def activity_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how strongly each target activity goes with other ones."""
+    L = _layers(spark, root)
+    return analytics.activity_pairs(L.silver, L.rules.codes)
+
+
+def status_reason_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Status and reason of the records that the active filter drops, by month."""
+    return analytics.status_reason_profile(_year_records(
+        spark, root, "cnpj_basico", "cnpj_ordem", "cnpj_dv", "situacao_cadastral", "motivo_situacao"))
+
+
+def establishment_history(spark: SparkSession, root: str) -> DataFrame:
+    """The year's monthly dumps as versions of each establishment."""
+    return analytics.establishment_history(silver.normalize_keys(_year_records(
+        spark, root, "cnpj_basico", "cnpj_ordem", "cnpj_dv", *analytics.VERSION_FIELDS)))
+
+
 def _establishment_records(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     return line_src.select_period(line_src.parse_records(
@@ -457,6 +495,12 @@ def export_assets(spark: SparkSession, root: str) -> DataFrame:
     return writers.export_assets(_layers(spark, root).final, scratch_path(spark, "export"))
 
 
+def final_by_establishment(spark: SparkSession, root: str) -> DataFrame:
+    """The final table with a row per establishment, under its 14-digit number."""
+    from cadlake.plans.pipeline import publish_establishments
+    return publish_establishments(_layers(spark, root), scratch_path(spark, "establishments"))
+
+
 def publish_partitioned_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold written by ano/mes partitions and read back whole."""
     from pyspark.sql import types as T
