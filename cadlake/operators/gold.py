@@ -22,10 +22,11 @@ log = logging.getLogger(__name__)
 FIRST_ROW_ORDER = ("mes_competencia", "uf", "cod_mun_rfb", "cnae_principal", "cnae_secundario")
 
 
-def project_gold(gold: DataFrame, diagnostic: bool = False, form: str = "contract") -> DataFrame:
+def project_gold(gold: DataFrame, diagnostic: bool = False, form: str = "contract", year: int | None = None) -> DataFrame:
     """Rename and cast enriched Gold to the contract; the diagnostic variant
     keeps the register's municipality code after UF. ``form="text_code"``
-    publishes the official code as text named ``CODIGO_IBGE`` instead."""
+    publishes the official code as text named ``CODIGO_IBGE`` instead. With a
+    ``year``, a bare month number becomes ``YYYY-MM``."""
     cols = [
         F.col("cnpj_basico").cast("string").alias("CNPJ_COMPLETO"),
         F.col("cnae_principal").cast("string").alias("CNAE_PRINCIPAL"),
@@ -39,14 +40,16 @@ def project_gold(gold: DataFrame, diagnostic: bool = False, form: str = "contrac
     cols += [
         F.col("nome_municipio_rfb").cast("string").alias("NOME_MUNICIPIO"),
         code,
-        _month_label("mes_competencia").alias("MES_COMPETENCIA"),
+        _month_label("mes_competencia", year).alias("MES_COMPETENCIA"),
     ]
     return gold.select(*cols)
 
 
-def _month_label(c: str) -> Column:
-    """``YYYY-MM``; a bare month number is kept as given (no year to add)."""
-    return F.col(c).cast("string")
+def _month_label(c: str, year: int | None) -> Column:
+    label = F.col(c).cast("string")
+    if year is None:
+        return label
+    return F.when(label.rlike(r"^[0-9]{1,2}\z"), F.concat(F.lit(f"{year:04d}-"), F.lpad(label, 2, "0"))).otherwise(label)
 
 
 def dedup_first(gold: DataFrame, key: str = "cnpj_basico", order: tuple[str, ...] = FIRST_ROW_ORDER) -> DataFrame:
@@ -78,11 +81,11 @@ def dedup_latest(gold: DataFrame, key: str = "cnpj_basico") -> DataFrame:
     return gold.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def final_table(gold: DataFrame, strategy: str = "first", check: bool = True) -> DataFrame:
+def final_table(gold: DataFrame, strategy: str = "first", check: bool = True, year: int | None = None) -> DataFrame:
     """Deduplicate enriched Gold and project it to the seven-column contract."""
     keyed = gold.where(F.col("cnpj_basico").isNotNull())
     deduped = dedup_first(keyed) if strategy == "first" else dedup_latest(keyed)
-    out = project_gold(deduped)
+    out = project_gold(deduped, year=year)
     if check:
         assert_contract(out)
     return out

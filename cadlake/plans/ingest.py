@@ -4,25 +4,35 @@ over them."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cadlake.config import DEFAULT_RULES, Rules
+from cadlake.config import DEFAULT_RULES, FINAL_CONTRACT, Rules
 from cadlake.functions.columns import month_from_path
+from cadlake.operators import diagnostics, geography, gold
+from cadlake.operators.joins import stored_side
+from cadlake.operators.silver import build_silver
 from cadlake.plans.pipeline import RunConfig, run_pipeline
 from cadlake.session import scratch_path
+from cadlake.sinks import writers
 from cadlake.sources import archives
 from cadlake.sources import lines as line_src
 
+log = logging.getLogger(__name__)
+
 INGEST_COLUMNS = ("file_path", "member_name", "line_no", "mes_competencia", "cnpj_basico", "situacao_cadastral",
                   "cnae_principal", "cnae_secundario", "uf", "cod_mun_rfb")
 
 
 @dataclass
 class Ingested:
-    """Unpacked lines, parsed records of kept members and both reject tables."""
+    """The archives, their lines, parsed records of kept members and both reject tables."""
 
+    archives: DataFrame
     lines: DataFrame
     records: DataFrame
     unreadable: DataFrame
@@ -46,12 +56,18 @@ def ingest_archives(spark: SparkSession, landing_root: str, rules: Rules = DEFAU
     stored = archives.read_lines_table(spark, path)
     if year is not None:
         stored = line_src.prune_months(stored, year, month)
-    inp = archives.ArchiveInput(inp.listing, stored)
+    chosen = stored_side(listing.select("file_path"), "archives")
+    if lines_path is not None:
+        # A kept table can still hold lines of archives that are gone.
+        stored = stored.join(chosen, "file_path", "left_semi")
+    inp = archives.ArchiveInput(listing, stored)
     lines = inp.lines
     records = line_src.parse_records(lines, rules.layout).select(*INGEST_COLUMNS)
     short = line_src.short_members(lines, rules.layout.min_fields, with_line_counts=True)
     line_src.warn_short_members(short)
-    return Ingested(lines, records, inp.unreadable, short)
+    for r in inp.unreadable.toLocalIterator():
+        log.warning("skipping %s archive %s: %s", r.outcome, r.file_path, r.detail)
+    return Ingested(chosen, lines, records, inp.unreadable, short)
 
 
 def unreadable_with_landing(unreadable: DataFrame, landing: DataFrame) -> DataFrame:
@@ -70,3 +86,54 @@ def register_year_run(spark: SparkSession, landing_root: str, lookup: DataFrame,
     return spark.read.parquet(manifest["final_path"])
 
 
+
+
+def reconcile_landing(spark: SparkSession, landing_root: str, landing: DataFrame, output_root: str,
+                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Ingest the landing area and account for every archive.
+
+    Stores the parsed ``records`` and both reject tables (``rejected_archives``,
+    ``rejected_members``) and returns a row per archive: whether it was read,
+    damaged or unreadable, its month, when it landed, and its lines: all, those
+    of skipped members, and the rest, which became records. An archive that is
+    damaged anywhere gives no lines at all. A storage error fails the run.
+    """
+    ing = ingest_archives(spark, landing_root, rules)
+    writers.write_parquet(ing.records, f"{output_root}/records")
+    rejected = spark.read.parquet(writers.write_parquet(ing.unreadable, f"{output_root}/rejected_archives"))
+    short = spark.read.parquet(writers.write_parquet(ing.short_members, f"{output_root}/rejected_members"))
+    landed = landing.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    total = ing.lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines"))
+    skipped = short.groupBy("file_path").agg(F.sum("lines").alias("_skipped"))
+    account = ing.archives
+    for side in (rejected.select("file_path", "outcome"), landed, total, skipped):
+        account = account.join(side, "file_path", "left")
+    lines, left_out = (F.coalesce(c, F.lit(0)).cast("long") for c in ("_lines", "_skipped"))
+    return account.select(
+        "file_path", month_from_path("file_path").alias("mes_competencia"), "landed_at",
+        F.coalesce("outcome", F.lit("read")).alias("outcome"), lines.alias("lines"), left_out.alias("skipped_lines"),
+        (lines - left_out).alias("records"))
+
+
+def publish_months(spark: SparkSession, landing_root: str, lookup: DataFrame, areas: DataFrame,
+                   exceptions: DataFrame | None, output_root: str, year: int = 2025,
+                   months: Iterable[int] = range(1, 13), rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Run each of ``months`` on its own and return all months published so far.
+
+    A run opens only its month's archives. It replaces that month's company
+    table, city summary and sample (100 rows), and no other month's; a month
+    without companies gets an empty table. Together the company tables are a
+    panel with a row per company and month.
+    """
+    master = stored_side(geography.build_geo_master(
+        geography.read_code_lookup(lookup, rules.code_width), geography.conform_authority(areas),
+        geography.load_exceptions(spark, exceptions, rules.code_width), rules), "master")
+    for month in months:
+        lines = ingest_archives(spark, landing_root, rules, year=year, month=month).lines
+        rows = geography.enrich_geography(build_silver(lines, year, month, rules), master)
+        companies = gold.final_table(rows.withColumn("mes_competencia", F.lit(str(month))), year=year)
+        folder = f"ano={year:04d}/mes={month:02d}"
+        published = spark.read.parquet(writers.write_parquet(companies, f"{output_root}/companies/{folder}"))
+        writers.write_parquet(diagnostics.summary_by_city(published), f"{output_root}/summary_by_city/{folder}")
+        writers.write_sample(published, f"{output_root}/sample/{folder}", form="parquet")
+    return spark.read.schema(FINAL_CONTRACT).parquet(f"{output_root}/companies").select(*FINAL_CONTRACT.names)

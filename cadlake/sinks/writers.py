@@ -78,10 +78,12 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
 
 
 def write_sample(df: DataFrame, path: str, n: int = 100, key: str = "CNPJ_COMPLETO", sep: str = ",",
-                 bom: bool = False) -> str:
-    """The first ``n`` rows by key as one UTF-8 CSV file with a header.
+                 bom: bool = False, form: str = "csv") -> str:
+    """The first ``n`` rows by key as one file: UTF-8 CSV with a header, or Parquet.
     ``bom`` prefixes the header with U+FEFF for spreadsheet tools."""
     sample = df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+    if form == "parquet":
+        return write_parquet(sample.coalesce(1), path)
     if bom:
         first = sample.columns[0]
         sample = sample.withColumnRenamed(first, "﻿" + first)

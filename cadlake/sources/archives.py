@@ -12,7 +12,6 @@ the finest grain; the next shuffle (deduplication) rebalances the rows.
 
 from __future__ import annotations
 
-import logging
 import os
 import re
 import zipfile
@@ -28,8 +27,6 @@ from pyspark.sql import functions as F
 from cadlake.config import LINES_SCHEMA
 from cadlake.session import ship_package
 
-log = logging.getLogger(__name__)
-
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 LISTING_COLUMNS = ("path", "file_path", "modificationTime", "length")
 
@@ -103,21 +100,25 @@ def _batch(file_path: str, member: str, start: int, lines: list[bytes]) -> pa.Re
 DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError)
 
 
-def _damage(handle) -> str | None:
-    """What is wrong with an archive, after reading all of it (None: nothing)."""
+def _damage(handle) -> tuple[str, str] | None:
+    """What is wrong with an archive, after reading all of it (None: nothing):
+    ``unreadable`` when it isn't one, else ``damaged``; and the details."""
+    outcome = "unreadable"
     try:
         with zipfile.ZipFile(handle) as archive:
+            outcome = "damaged"
             bad = archive.testzip()
-        return None if bad is None else f"BadZipFile: bad CRC in member {bad}"
+        return None if bad is None else (outcome, f"BadZipFile: bad CRC in member {bad}")
     except DAMAGED as exc:
-        return f"{type(exc).__name__}: {exc}"
+        return outcome, f"{type(exc).__name__}: {exc}"
 
 
 def archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: every line of every member of each archive.
 
-    A damaged archive gives one row instead, without member and line number,
-    that says in ``raw_line`` what is wrong; none of its lines are used.
+    A damaged archive gives one row instead, without line number, that says
+    in ``member_name`` whether it could be opened and in ``raw_line`` what is
+    wrong; none of its lines are used.
     """
     for batch in batches:
         cols = batch.to_pydict()
@@ -125,8 +126,9 @@ def archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             with _open(path) as handle:
                 damage = _damage(handle)
                 if damage is not None:
-                    log.warning("skipping damaged archive %s: %s", rel, damage)
-                    yield pa.RecordBatch.from_pylist([{"file_path": rel, "raw_line": damage.encode()}], schema=_LINES_ARROW)
+                    outcome, detail = damage
+                    yield pa.RecordBatch.from_pylist(
+                        [{"file_path": rel, "member_name": outcome, "raw_line": detail.encode()}], schema=_LINES_ARROW)
                     continue
                 handle.seek(0)
                 with zipfile.ZipFile(handle) as archive:
@@ -166,7 +168,8 @@ class ArchiveInput:
     @property
     def unreadable(self) -> DataFrame:
         return self.unpacked.where(F.col("line_no").isNull()).select(
-            "file_path", F.lit("unreadable").alias("reason"), F.col("raw_line").cast("string").alias("detail"))
+            "file_path", F.lit("unreadable").alias("reason"), F.col("raw_line").cast("string").alias("detail"),
+            F.col("member_name").alias("outcome"))
 
 
 def read_archives(spark: SparkSession, root: str, listing: DataFrame | None = None) -> ArchiveInput:

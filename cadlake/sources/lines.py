@@ -162,10 +162,10 @@ def scan_period(lines: DataFrame, year: int | str, month: int | str | None = Non
 def warn_short_members(short: DataFrame) -> int:
     """Log one warning per skipped member; returns how many were skipped.
 
-    The table holds one row per member file, so collecting it is bounded by
-    the number of files delivered, never by the number of records.
+    The rows, one per member file, pass one partition at a time.
     """
-    rows = short.select(*MEMBER_KEY, "n_fields").collect()
-    for r in rows:
+    skipped = 0
+    for r in short.select(*MEMBER_KEY, "n_fields").toLocalIterator():
         log.warning("skipping member %s of %s: %s fields per record", r.member_name, r.file_path, r.n_fields)
-    return len(rows)
+        skipped += 1
+    return skipped

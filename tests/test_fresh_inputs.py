@@ -94,3 +94,35 @@ def test_month_without_rows_becomes_empty(spark):
 def test_name_key_ignores_accents_in_either_form(spark):
     rows = spark.createDataFrame([("São Paulo",), ("São Paulo",)], "n string")
     assert [r[0] for r in rows.select(name_key("n")).collect()] == ["SAO PAULO"] * 2
+
+
+def test_every_archive_is_accounted_for(spark):
+    root, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _archive(root, "ano=2025/mes=01/good.zip", "00000001", "00000001")
+    bad = _archive(root, "2025-02/bad.zip", "00000002")
+    data = open(bad, "rb").read().replace(b"00000002", b"00000009", 1)  # the checksum no longer fits
+    with open(bad, "wb") as o:
+        o.write(data)
+    with open(os.path.join(root, "note.zip"), "wb") as o:
+        o.write(b"not an archive")
+    landing = spark.createDataFrame([], "file_path string, landed_at timestamp")
+    account = ingest.reconcile_landing(spark, root, landing, out)
+    assert sorted(account.drop("landed_at").collect()) == sorted([
+        ("2025-02/bad.zip", "2025-02", "damaged", 0, 0, 0), ("ano=2025/mes=01/good.zip", "2025-01", "read", 2, 0, 2),
+        ("note.zip", None, "unreadable", 0, 0, 0)], key=lambda r: r[0])
+    assert spark.read.parquet(f"{out}/records").count() == 2
+    assert spark.read.parquet(f"{out}/rejected_archives").count() == 2
+
+
+def test_months_are_published_on_their_own(spark):
+    root, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    january = _archive(root, "ano=2025/mes=01/a.zip", "00000001", "00000001", "00000002")
+    _archive(root, "ano=2025/mes=02/a.zip", "00000001")
+    tables = [spark.read.parquet(os.path.join(tables_root("sf0.001"), f"{t}.parquet"))
+              for t in ("mun_lookup", "ibge_areas", "geo_exceptions")]
+    run = lambda months: sorted((r.CNPJ_COMPLETO, r.MES_COMPETENCIA)
+                                for r in ingest.publish_months(spark, root, *tables, out, 2025, months).collect())
+    assert run([1, 2]) == [("00000001", "2025-01"), ("00000001", "2025-02"), ("00000002", "2025-01")]
+    assert spark.read.parquet(f"{out}/sample/ano=2025/mes=01").count() == 2
+    os.remove(january)  # January has become empty; February isn't opened again
+    assert run([1]) == [("00000001", "2025-02")]
