@@ -159,10 +159,10 @@ def status_transitions(records: DataFrame, status: str = "situacao_cadastral") -
     appears in; months where it shows more than one status are dropped."""
     est = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")
     keyed = records.where(F.col("cnpj_basico").isNotNull() & F.col("cnpj_ordem").isNotNull() & F.col("cnpj_dv").isNotNull())
-    monthly = (keyed.groupBy(*est, "mes_competencia")
-               .agg(F.count_distinct(F.coalesce(F.col(status), F.lit("\u0000"))).alias("_statuses"),
-                    F.max(status).alias("status"))
-               .where(F.col("_statuses") == 1))
+    value = F.coalesce(F.col(status), F.lit("\u0000"))
+    monthly = (keyed.groupBy(*est, "mes_competencia").agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+               .where(F.col("_low") == F.col("_high"))
+               .withColumn("status", F.nullif("_low", F.lit("\u0000"))))
     w = Window.partitionBy(*est).orderBy("mes_competencia")
     pairs = monthly.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
                            F.lag("mes_competencia").over(w).alias("_prev"))
@@ -191,10 +191,8 @@ def branches_per_company(records: DataFrame, k: int | None = 100, active: str =
     """Companies with the most establishments; ``active_establishments`` counts
     those whose latest month present has a record with the active status."""
     keyed = records.where(F.col("cnpj_basico").isNotNull() & F.col("cnpj_ordem").isNotNull())
-    monthly = keyed.groupBy("cnpj_basico", "cnpj_ordem", "mes_competencia").agg(
-        F.max(F.coalesce(F.col("situacao_cadastral") == active, F.lit(False))).alias("is_active"))
-    latest = monthly.groupBy("cnpj_basico", "cnpj_ordem").agg(
-        F.max(F.struct(F.col("mes_competencia").isNotNull().alias("_has"), "mes_competencia", "is_active")).alias("_l"))
+    is_active = F.coalesce(F.col("situacao_cadastral") == active, F.lit(False)).alias("is_active")
+    latest = keyed.groupBy("cnpj_basico", "cnpj_ordem").agg(F.max(F.struct("mes_competencia", is_active)).alias("_l"))
     out = latest.groupBy("cnpj_basico").agg(
         F.count(F.lit(1)).alias("establishments"),
         F.count_if(F.col("_l.is_active")).alias("active_establishments"))

@@ -17,7 +17,6 @@ from cadlake.functions.columns import has_code, has_code_token, is_blank, strip_
 from cadlake.operators.geography import master_code_summary
 from cadlake.operators.joins import stored_side
 
-CAUSES = ("exterior", "unknown_code", "name_mismatch", "state_mismatch", "other")
 
 
 def _count_if(cond: Column) -> Column:
@@ -28,21 +27,6 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def stage_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Rows per stage and retention against the previous stage (the first is
-    1.0; NULL when the previous stage is empty)."""
-    parts = None
-    for i, (name, df) in enumerate(stages):
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(i).alias("_i"), F.lit(name).alias("stage"), F.col("rows").cast("long"))
-        parts = one if parts is None else parts.unionByName(one)
-    prev = F.lag("rows").over(Window.orderBy("_i"))
-    return parts.select(
-        "stage", "rows",
-        F.when(F.col("_i") == 0, F.lit(1.0)).otherwise(
-            F.when(prev != 0, F.col("rows") / prev)).cast("double").alias("retention"),
-    )
-
 
 def summary_by_city(final: DataFrame) -> DataFrame:
     """Companies per (state, municipality name, official code); NULLs group."""

@@ -78,12 +78,6 @@ def unique_codes_checked(exceptions: DataFrame) -> DataFrame:
     return counted.where(checked.isNull()).drop("_copies")
 
 
-def assert_unique_codes(exceptions: DataFrame) -> None:
-    """Raise when a padded code occurs twice (a hand-kept table, so small)."""
-    dup = exceptions.groupBy("cod_mun_rfb").count().where("count > 1").limit(10).collect()
-    if dup:
-        raise ValueError("exception table repeats codes: " + ", ".join(r.cod_mun_rfb for r in dup))
-
 
 def join_code_lookup(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach the register's municipality name by code, keeping unmatched rows.

@@ -8,15 +8,11 @@ small partial result per task instead of one huge sorted partition.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadlake.config import FINAL_CONTRACT, GOLD_COLUMNS
 
-log = logging.getLogger(__name__)
-
 # Order that picks a company's first row: month, then state, code, primary and
 # secondary activity, all ascending with NULLs last.
 FIRST_ROW_ORDER = ("mes_competencia", "uf", "cod_mun_rfb", "cnae_principal", "cnae_secundario")
@@ -100,13 +96,6 @@ def assert_contract(df: DataFrame, contract=FINAL_CONTRACT) -> None:
         raise ValueError(f"schema mismatch with the contract: got {got}, expected {want}")
 
 
-def log_dedup_counts(gold: DataFrame, final: DataFrame) -> tuple[int, int]:
-    """Log rows before and after deduplication."""
-    before, after = gold.count(), final.count()
-    log.info("deduplication: %d rows before, %d after", before, after)
-    return before, after
-
-
 def merge_first(current: DataFrame | None, incoming: DataFrame, key: str = "cnpj_basico") -> DataFrame:
     """Merge Gold rows into a keyed table of each key's first row so far.
 

@@ -7,16 +7,12 @@ municipalities), and every match is an equi-join.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadlake.config import FUZZY_PREFIX_LENGTH
 from cadlake.functions.columns import name_key
 
-log = logging.getLogger(__name__)
-
 
 def _exact_key(c):
     """Upper case with every space removed; accents are kept."""
@@ -64,13 +60,16 @@ def suggest_fuzzy(exact: DataFrame, authority: DataFrame, prefix: int = FUZZY_PR
 def exceptions_from_suggestions(suggestions: DataFrame, authority: DataFrame) -> DataFrame:
     """Codes whose suggestions name exactly one official municipality become
     exceptions: (code, state, official code, official state, official name
-    upper-cased without accents)."""
+    upper-cased without accents). A code with an exact match in one of its
+    states takes no fuzzy ones from the others."""
     names = authority.select(F.col("cd_mun").alias("_cd"), name_key("nm_mun").alias("nome_municipio_ibge"))
+    hit = F.struct("cd_mun", "nm_uf_sigla", "UF")
+    exact = F.col("status") == "found"
     per_code = (suggestions.where(F.col("cd_mun").isNotNull())
                 .groupBy("COD_MUN_RFB").agg(
-                    F.count_distinct("cd_mun", "nm_uf_sigla").alias("_n"),
-                    F.min(F.struct("cd_mun", "nm_uf_sigla", "UF")).alias("_c"))
-                .where(F.col("_n") == 1))
+                    F.coalesce(F.min(F.when(exact, hit)), F.min(hit)).alias("_c"),
+                    F.coalesce(F.max(F.when(exact, F.col("cd_mun"))), F.max("cd_mun")).alias("_largest"))
+                .where(F.col("_c.cd_mun") == F.col("_largest")))
     return (per_code.join(names, F.col("_c.cd_mun") == F.col("_cd"), "left")
             .select(F.col("COD_MUN_RFB").alias("cod_mun_rfb"), F.col("_c.UF").alias("uf_rfb"),
                     F.col("_c.cd_mun").cast("int").alias("codigo_ibge_7"), F.col("_c.nm_uf_sigla").alias("uf_ibge"),

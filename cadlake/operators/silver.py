@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from cadlake.functions.columns import (
 )
 from cadlake.sources.lines import LINE_KEY, fields_frame, parse_records, prune_months, select_period
 
-log = logging.getLogger(__name__)
-
 
 def clean_strings(lines: DataFrame, layout: RegisterLayout = RegisterLayout(),
                   fields: tuple[str, ...] = RECORD_FIELDS, min_fields: int | None = None) -> DataFrame:
@@ -98,11 +94,3 @@ def build_silver(lines: DataFrame, year: int | str = 2025, month: int | str | No
     kept = filter_status(drop_null_keys(records), rules.active_status)
     kept = match_codes_tokens(kept, rules.codes) if token_match else match_codes_regex(kept, rules.codes)
     return normalize_keys(kept, width=rules.code_width).select(*SILVER_COLUMNS, *extra)
-
-
-def warn_if_empty(df: DataFrame, what: str) -> bool:
-    """Log a warning, never fail, when ``df`` has no rows. Costs one short job."""
-    empty = df.isEmpty()
-    if empty:
-        log.warning("%s is empty; continuing with its full schema", what)
-    return empty

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadlake.config import DEFAULT_RULES, GOLD_COLUMNS, Rules
-from cadlake.functions.columns import has_code, has_code_token, is_blank
+from cadlake.config import DEFAULT_RULES, GOLD_COLUMNS, SILVER_COLUMNS, Rules
 from cadlake.operators import diagnostics, geography, gold, quality, repair, silver
 from cadlake.operators.joins import stored_side
 from cadlake.plans.layers import RegisterLayers
@@ -41,10 +40,9 @@ def geography_report(layers: RegisterLayers) -> DataFrame:
     profiles, causes, failing codes, known-but-unmapped and orphan codes, and
     a repeatable sample of failing rows (their columns joined in ``key``).
 
-    Gold is checkpointed once; every section aggregates that copy.
+    Gold is stored once; every section reads its columns from there.
     """
-    checkpoint_root(layers.spark)
-    g = layers.gold.checkpoint()
+    g = stored_side(layers.gold, "gold")
     contract = gold.project_gold(g, diagnostic=True)
     overlap = diagnostics.null_overlap(g)
     parts = [
@@ -55,11 +53,11 @@ def geography_report(layers: RegisterLayers) -> DataFrame:
               ["total", "blank", "short", "min_len", "max_len"]),
         _long(diagnostics.key_profile(g), "key_profile_gold", [], ["total", "blank", "short", "min_len", "max_len"]),
         _long(diagnostics.classify_join_failures(contract, layers.lookup, layers.master), "causes", ["cause"], ["rows"]),
-        _long(diagnostics.top_failed_codes(contract, layers.lookup, layers.master, 100), "failing_codes",
+        _long(diagnostics.top_failed_codes(contract, layers.lookup, layers.master, None), "failing_codes",
               ["COD_MUN_RFB", "UF", "cause"], ["rows"]),
-        _long(diagnostics.known_but_unmapped(contract, layers.lookup, layers.master, 100), "known_but_unmapped",
+        _long(diagnostics.known_but_unmapped(contract, layers.lookup, layers.master, None), "known_but_unmapped",
               ["COD_MUN_RFB", "NOME_MUN_RFB", "UF"], ["rows"]),
-        _long(diagnostics.orphan_codes(contract, layers.lookup, 50), "orphan_codes", ["COD_MUN_RFB", "UF"], ["rows"]),
+        _long(diagnostics.orphan_codes(contract, layers.lookup, None), "orphan_codes", ["COD_MUN_RFB", "UF"], ["rows"]),
         _long(diagnostics.sample_missing_sorted(contract, 100).withColumn("row", F.lit(1)), "sample_missing",
               ["CNPJ_COMPLETO", "UF", "COD_MUN_RFB", "NOME_MUNICIPIO", "CODIGO_IBGE_7", "MES_COMPETENCIA"], ["row"]),
     ]
@@ -70,34 +68,24 @@ def geography_report(layers: RegisterLayers) -> DataFrame:
 
 
 def funnel_counts(layers: RegisterLayers) -> DataFrame:
-    """Rows at raw, Silver, Gold and final with retention, in one pass.
+    """Rows at raw, Silver, Gold and final, with retention.
 
-    The year's records are parsed once; each is flagged by the Silver rules
-    and enriched through the broadcast master (one match at most, so Gold
-    keeps Silver's count). Raw and Silver are conditional counts, Gold counts
-    the enriched Silver rows and final their distinct company keys.
+    Raw records are counted without splitting their lines. Silver, a small part
+    of them, is stored once, counted, enriched and counted again.
     """
-    rules = layers.rules
-    recs = layers.period_records
-    in_silver = (F.coalesce(~is_blank("cnpj_basico"), F.lit(False))
-                 & F.coalesce(F.col("situacao_cadastral") == rules.active_status, F.lit(False))
-                 & (has_code("cnae_principal", rules.codes) | has_code_token("cnae_secundario", rules.codes)))
-    flagged = silver.normalize_keys(recs.withColumn("_silver", in_silver), width=rules.code_width)
-    joined = flagged.join(
-        stored_side(geography.master_by_code_and_state(layers.master).select(
-            F.col("cod_mun_rfb").alias("_m_code"), F.col("uf_ibge").alias("_m_uf")), "geography-master"),
-        (F.col("cod_mun_rfb") == F.col("_m_code")) & (F.col("uf") == F.col("_m_uf")), "left")
-    counts = joined.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(F.col("_silver")).alias("silver"),
-        F.count_if(F.col("_silver")).alias("gold"),
-        F.count_distinct(F.when(F.col("_silver"), F.col("cnpj_basico"))).alias("final"))
-    stages = counts.select(F.posexplode(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("long").alias("rows"))
-                                                  for n in ("raw", "silver", "gold", "final")])).alias("_i", "s"))
-    prev = F.lag("s.rows").over(Window.orderBy("_i"))
-    return stages.select(
-        F.col("s.stage").alias("stage"), F.col("s.rows").alias("rows"),
-        F.when(F.col("_i") == 0, F.lit(1.0)).otherwise(F.when(prev != 0, F.col("s.rows") / prev)).cast("double").alias("retention"))
+    def rows(df: DataFrame, **stages) -> DataFrame:
+        counted = df.agg(*[c.alias(name) for name, c in stages.items()])
+        return counted.select(F.inline(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).alias("rows")) for n in stages])))
+
+    lines = line_src.drop_short_members(line_src.prune_months(layers.lines, layers.year, layers.month), layers.rules.layout.min_fields)
+    every = F.count(F.lit(1))
+    kept = stored_side(layers.silver, "silver")
+    stages = (rows(line_src.scan_period(lines, layers.year, layers.month), raw=every).unionByName(rows(kept, silver=every))
+              .unionByName(rows(geography.enrich_geography(kept, layers.master), gold=every, final=F.count_distinct("cnpj_basico"))))
+    order = F.array_position(F.array(*[F.lit(n) for n in ("raw", "silver", "gold", "final")]), F.col("stage"))
+    before = F.lag("rows").over(Window.orderBy(order))
+    return stages.select("stage", "rows", F.when(F.col("stage") == "raw", F.lit(1.0)).when(
+        before != 0, F.col("rows") / before).alias("retention"))
 
 
 def _code_state_counts(silver_df: DataFrame) -> DataFrame:
@@ -141,27 +129,31 @@ def repair_rounds(layers: RegisterLayers) -> DataFrame:
 
     A round takes every lookup code whose Gold rows still lack an official
     code, suggests matches (exact by state and name, then by name prefix in
-    any state) and adds each code with exactly one candidate as an exception.
+    any state) and adds each code with exactly one candidate as an exception,
+    in place of an older one for that code. Codes and states are all that
+    matching needs, so rounds work on their counts, not on the records.
     Each round's exception table is checkpointed, so lineage does not grow
     with the rounds. Rows: (round, exceptions_added, missing_after).
     """
     spark = layers.spark
     checkpoint_root(spark)
     counts = _code_state_counts(layers.silver).checkpoint()
+    pairs = counts.select("cod_mun_rfb", "uf", *[F.lit(None).cast("string").alias(c) for c in SILVER_COLUMNS
+                                                 if c not in ("cod_mun_rfb", "uf")])
     exc = layers.exceptions.checkpoint()
     results = []
     n = 0
     while True:
         n += 1
         current = layers.with_exceptions(exc)
-        contract = gold.project_gold(geography.enrich_geography(current.silver, current.master), diagnostic=True)
+        contract = gold.project_gold(geography.enrich_geography(pairs, current.master), diagnostic=True)
         problems = diagnostics.known_but_unmapped(contract, current.lookup, current.master, None)
         exact = repair.suggest_exact(problems, current.authority)
         found = repair.suggest_fuzzy(exact, current.authority)
         new = (repair.exceptions_from_suggestions(found, current.authority)
-               .join(exc.select("cod_mun_rfb"), "cod_mun_rfb", "left_anti")).checkpoint()
+               .where(F.col("cod_mun_rfb") != layers.rules.abroad_code)).checkpoint()
         added = new.count()
-        exc = exc.unionByName(new).checkpoint()
+        exc = exc.join(new, "cod_mun_rfb", "left_anti").unionByName(new).checkpoint()
         resolved = _resolve(counts, layers.with_exceptions(exc).master, "1")
         missing = resolved.agg(_null_both_rows("1").alias("m")).first()["m"]
         results.append((n, added, int(missing)))
@@ -194,7 +186,8 @@ def upsert_months(layers: RegisterLayers, state_root: str, order: list[int] | No
     (latest first by default, to show the result does not depend on it).
 
     Gold is stored by month first, so each merge reads one month partition.
-    Each merge writes a new version of the keyed table.
+    Each merge writes a new version of the keyed table, from which the
+    published table, always at ``final``, is replaced.
     """
     spark = layers.spark
     gold_root = f"{state_root}/gold"
@@ -208,7 +201,8 @@ def upsert_months(layers: RegisterLayers, state_root: str, order: list[int] | No
         path = f"{state_root}/state/version={i + 1:04d}"
         merged.write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
-    return gold.project_gold(current.select(*GOLD_COLUMNS))
+        published = writers.write_parquet(gold.project_gold(current.select(*GOLD_COLUMNS)), f"{state_root}/final")
+    return spark.read.parquet(published)
 
 
 def publish_establishments(layers: RegisterLayers, out: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cadlake.config import GOLD_COLUMNS
 from cadlake.operators import analytics, diagnostics, geography, gold, quality, repair, silver
 from cadlake.operators.checks import report_when_observed
+from cadlake.operators.joins import stored_side
 from cadlake.plans.layers import RegisterLayers
 from cadlake.session import scratch_path
 from cadlake.sinks import writers
@@ -85,8 +86,10 @@ def parse_positional(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gate_min_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Members with fewer than 30 fields per record (skipped whole)."""
-    return line_src.short_members(_layers(spark, root).lines, with_line_counts=True)
+    """Members with fewer than 30 fields per record (skipped whole, with a warning each)."""
+    short = stored_side(line_src.short_members(_layers(spark, root).lines, with_line_counts=True), "short-members")
+    line_src.warn_short_members(short)
+    return short
 
 
 def scan_period(spark: SparkSession, root: str) -> DataFrame:
@@ -160,8 +163,12 @@ def match_codes_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """(record, broken rule) for records of kept members breaking a format rule."""
-    return quality.quarantine_bad_records(_layers(spark, root).records)
+    """(record, broken rule) for records of kept members breaking a format
+    rule, as stored in a quarantine table next to Silver."""
+    L = _layers(spark, root)
+    out = scratch_path(spark, "checked")
+    writers.write_parquet(L.silver, f"{out}/silver")
+    return spark.read.parquet(writers.write_parquet(quality.quarantine_bad_records(L.records), f"{out}/quarantine"))
 
 
 # Geography --------------------------------------------------------------------
@@ -215,8 +222,7 @@ def distribution_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and retention at raw, Silver, Gold and final, in one pass over
-    the year's records."""
+    """Rows and retention at raw, Silver, Gold and final; records are parsed once."""
     from cadlake.plans.pipeline import funnel_counts
     return funnel_counts(_layers(spark, root))
 

@@ -113,6 +113,11 @@ def _damage(handle) -> tuple[str, str] | None:
         return outcome, f"{type(exc).__name__}: {exc}"
 
 
+def _rejected(file_path: str, outcome: str, detail: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"file_path": file_path, "member_name": outcome, "raw_line": detail.encode()}],
+                                      schema=_LINES_ARROW)
+
+
 def archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: every line of every member of each archive.
 
@@ -126,9 +131,7 @@ def archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             with _open(path) as handle:
                 damage = _damage(handle)
                 if damage is not None:
-                    outcome, detail = damage
-                    yield pa.RecordBatch.from_pylist(
-                        [{"file_path": rel, "member_name": outcome, "raw_line": detail.encode()}], schema=_LINES_ARROW)
+                    yield _rejected(rel, *damage)
                     continue
                 handle.seek(0)
                 with zipfile.ZipFile(handle) as archive:
@@ -147,6 +150,16 @@ def archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                             yield _batch(rel, info.filename, start, buf)
 
 
+def archive_damage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: the archives that can't be used, and no lines."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            with _open(row["path"]) as handle:
+                damage = _damage(handle)
+            if damage is not None:
+                yield _rejected(row["file_path"], *damage)
+
+
 def _one_task_per_archive(listing: DataFrame) -> DataFrame:
     """Spread archives round-robin so each lands in its own task. The count
     runs on the listing (file metadata), never on file contents."""
@@ -179,6 +192,13 @@ def read_archives(spark: SparkSession, root: str, listing: DataFrame | None = No
     return ArchiveInput(listing, _one_task_per_archive(listing).mapInArrow(archive_lines, LINES_SCHEMA))
 
 
+def unusable_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Damaged and unreadable archives under ``root``; lines stay unread."""
+    ship_package(spark)
+    listing = list_archives(spark, root)
+    return ArchiveInput(listing, _one_task_per_archive(listing).mapInArrow(archive_damage, LINES_SCHEMA)).unreadable
+
+
 def read_lines_table(spark: SparkSession, path: str, by_month: bool = True) -> DataFrame:
     """Read a stored line table; ``ano`` and ``mes`` stay text ('01', not 1)."""
     schema = LINES_SCHEMA

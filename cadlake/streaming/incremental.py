@@ -11,7 +11,6 @@ restart resumes after the last committed archive.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -24,8 +23,6 @@ from cadlake.operators.silver import build_silver
 from cadlake.sources import archives
 from cadlake.sources import lines as line_src
 
-log = logging.getLogger(__name__)
-
 
 @dataclass
 class StreamLayout:

@@ -126,3 +126,16 @@ def test_months_are_published_on_their_own(spark):
     assert spark.read.parquet(f"{out}/sample/ano=2025/mes=01").count() == 2
     os.remove(january)  # January has become empty; February isn't opened again
     assert run([1]) == [("00000001", "2025-02")]
+
+
+def test_repair_replaces_an_exception_without_code_and_then_stops(spark):
+    root = tempfile.mkdtemp()
+    save = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+    save("estab_lines", [("ano=2025/mes=01/a.zip", "M", 1, _record("00000001").encode())],
+         "file_path string, member_name string, line_no bigint, raw_line binary")
+    save("mun_lookup", [("2001", "VILA NOVA DO SUL")], "cod_mun_rfb string, nome_mun_rfb string")
+    save("ibge_areas", [(3500001, "Vila Nova do Sul Velho", "SP", 35, "São Paulo", 1.0)],
+         "cd_mun int, nm_mun string, nm_uf_sigla string, cd_uf int, nm_uf string, ar_mun_2025 double")
+    save("geo_exceptions", [("2001", "SP", None, None, None)],
+         "cod_mun_rfb string, uf_rfb string, codigo_ibge_7 int, uf_ibge string, nome_municipio_ibge string")
+    assert [tuple(r) for r in q.exception_repair_round(spark, root).collect()] == [(1, 1, 0), (2, 0, 0)]

@@ -44,3 +44,24 @@ def test_latest_table_has_the_same_keys_and_never_an_earlier_month(spark):
     assert joined.where(F.col("first").isNull() | F.col("latest").isNull()).count() == 0
     assert joined.where(F.col("latest") < F.col("first")).count() == 0
     assert latest.count() == latest.select("CNPJ_COMPLETO").distinct().count()
+
+
+def test_repair_takes_single_candidates_and_prefers_exact_ones(spark):
+    from cadlake.operators import repair
+
+    areas = spark.createDataFrame([(1, "São João"), (2, "Outra"), (3, "Terceira")], "cd_mun int, nm_mun string")
+    found = spark.createDataFrame([
+        ("0001", "SAO JOAO", "SP", 1, "SP", "found"), ("0001", "SAO JOAO", "RJ", 2, "MG", "fuzzy"),
+        ("0002", "OUTRA", "SP", 2, "MG", "fuzzy"), ("0002", "OUTRA", "SP", 3, "RS", "fuzzy"),
+        ("0003", "TERCEIRA", "RS", 3, "RS", "fuzzy"), ("0004", "NADA", "RS", None, None, "no match"),
+    ], "COD_MUN_RFB string, NOME_MUN_RFB string, UF string, cd_mun int, nm_uf_sigla string, status string")
+    got = {tuple(r) for r in repair.exceptions_from_suggestions(found, areas).collect()}
+    assert got == {("0001", "SP", 1, "SP", "SAO JOAO"), ("0003", "RS", 3, "RS", "TERCEIRA")}
+
+
+def test_audit_finds_official_codes_without_seven_digits(spark):
+    from cadlake.operators import quality
+
+    rows = spark.createDataFrame([(3550308,), (355030,), (None,)], "CODIGO_IBGE_7 int")
+    checks = {r.check: (r.observed, r.passed) for r in quality.audit_table(rows, required=("CODIGO_IBGE_7",)).collect()}
+    assert checks["numeric_CODIGO_IBGE_7"] == ("1", False)
