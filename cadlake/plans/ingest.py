@@ -63,11 +63,13 @@ def ingest_archives(spark: SparkSession, landing_root: str, rules: Rules = DEFAU
     inp = archives.ArchiveInput(listing, stored)
     lines = inp.lines
     records = line_src.parse_records(lines, rules.layout).select(*INGEST_COLUMNS)
-    short = line_src.short_members(lines, rules.layout.min_fields, with_line_counts=True)
+    # Both hold few rows; stored, they are read again without the lines.
+    short = stored_side(line_src.short_members(lines, rules.layout.min_fields, with_line_counts=True), "short-members")
     line_src.warn_short_members(short)
-    for r in inp.unreadable.toLocalIterator():
+    unreadable = stored_side(inp.unreadable, "rejected-archives")
+    for r in unreadable.toLocalIterator():
         log.warning("skipping %s archive %s: %s", r.outcome, r.file_path, r.detail)
-    return Ingested(chosen, lines, records, inp.unreadable, short)
+    return Ingested(chosen, lines, records, unreadable, short)
 
 
 def unreadable_with_landing(unreadable: DataFrame, landing: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def register_year_run(spark: SparkSession, landing_root: str, lookup: DataFrame,
     """The production run over the landing area; returns the published final table."""
     ing = ingest_archives(spark, landing_root, rules, f"{output_root}/bronze/lines", year, month)
     config = RunConfig(output_root=output_root, year=year, month=month, rules=rules)
-    manifest = run_pipeline(spark, ing.lines, lookup, areas, exceptions, config, rejects=ing.unreadable)
+    manifest = run_pipeline(spark, ing.lines, lookup, areas, exceptions, config, ing.unreadable, ing.short_members)
     return spark.read.parquet(manifest["final_path"])
 
 
@@ -100,13 +102,13 @@ def reconcile_landing(spark: SparkSession, landing_root: str, landing: DataFrame
     """
     ing = ingest_archives(spark, landing_root, rules)
     writers.write_parquet(ing.records, f"{output_root}/records")
-    rejected = spark.read.parquet(writers.write_parquet(ing.unreadable, f"{output_root}/rejected_archives"))
-    short = spark.read.parquet(writers.write_parquet(ing.short_members, f"{output_root}/rejected_members"))
+    writers.write_parquet(ing.unreadable, f"{output_root}/rejected_archives")
+    writers.write_parquet(ing.short_members, f"{output_root}/rejected_members")
     landed = landing.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
     total = ing.lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines"))
-    skipped = short.groupBy("file_path").agg(F.sum("lines").alias("_skipped"))
+    skipped = ing.short_members.groupBy("file_path").agg(F.sum("lines").alias("_skipped"))
     account = ing.archives
-    for side in (rejected.select("file_path", "outcome"), landed, total, skipped):
+    for side in (ing.unreadable.select("file_path", "outcome"), landed, total, skipped):
         account = account.join(side, "file_path", "left")
     lines, left_out = (F.coalesce(c, F.lit(0)).cast("long") for c in ("_lines", "_skipped"))
     return account.select(

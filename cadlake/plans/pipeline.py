@@ -237,22 +237,24 @@ class RunConfig:
 
 
 def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas: DataFrame,
-                 exceptions: DataFrame | None, config: RunConfig, rejects: DataFrame | None = None) -> dict:
+                 exceptions: DataFrame | None, config: RunConfig, rejects: DataFrame | None = None,
+                 short_members: DataFrame | None = None) -> dict:
     """Archives (as lines) in; Gold stored by month, the final table, its
     summaries, a sample, rejects, stage counts and warnings out.
 
     Returns a manifest of what was written. Only the chosen period's Gold
-    partitions are replaced; the final table is rebuilt whole from stored Gold,
+    partitions are replaced. ``rejects`` and ``short_members`` are what the
+    ingest skipped and warned of. The final table is rebuilt whole from stored Gold,
     since a company's first row can move between months.
     """
     out = config.output_root
     rules = config.rules
     manifest: dict = {"warnings": []}
-    short = line_src.short_members(lines, rules.layout.min_fields)
-    skipped = line_src.warn_short_members(short)
+    found = short_members if short_members is not None else line_src.short_members(lines, rules.layout.min_fields)
+    short = spark.read.parquet(writers.write_parquet(found, f"{out}/rejects/short_members", config.codec))
+    skipped = short.count() if short_members is not None else line_src.warn_short_members(short)
     if skipped:
         manifest["warnings"].append(f"{skipped} members skipped for too few fields")
-    writers.write_parquet(short, f"{out}/rejects/short_members", config.codec)
     if rejects is not None:
         writers.write_parquet(rejects, f"{out}/rejects/unreadable_archives", config.codec)
 

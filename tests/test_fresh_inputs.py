@@ -139,3 +139,24 @@ def test_repair_replaces_an_exception_without_code_and_then_stops(spark):
     save("geo_exceptions", [("2001", "SP", None, None, None)],
          "cod_mun_rfb string, uf_rfb string, codigo_ibge_7 int, uf_ibge string, nome_municipio_ibge string")
     assert [tuple(r) for r in q.exception_repair_round(spark, root).collect()] == [(1, 1, 0), (2, 0, 0)]
+
+
+def test_production_run_of_one_month(spark):
+    root, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _archive(root, "ano=2025/mes=01/a.zip", "00000009")
+    _archive(root, "ano=2025/mes=02/a.zip", "00000001", "00000001", "00000002")
+    with zipfile.ZipFile(os.path.join(root, "ano=2025/mes=02/short.zip"), "w") as z:
+        z.writestr("S.ESTABELE", ";".join(['"x"'] * 29))
+    with open(os.path.join(root, "ano=2025/mes=02/note.zip"), "wb") as o:
+        o.write(b"not an archive")
+    tables = [spark.read.parquet(os.path.join(tables_root("sf0.001"), f"{t}.parquet"))
+              for t in ("mun_lookup", "ibge_areas", "geo_exceptions")]
+    final = ingest.register_year_run(spark, root, *tables, out, 2025, 2)
+    assert sorted((r.CNPJ_COMPLETO, r.UF, r.MES_COMPETENCIA) for r in final.collect()) == [
+        ("00000001", "SP", "2025-02"), ("00000002", "SP", "2025-02")]
+    read = lambda name: spark.read.parquet(f"{out}/{name}")
+    assert {r.stage: r.rows for r in read("stage_counts").collect()} == {"raw": 3, "silver": 3, "gold": 3, "final": 2}
+    assert [r.file_path for r in read("rejects/unreadable_archives").collect()] == ["ano=2025/mes=02/note.zip"]
+    assert [(r.member_name, r.n_fields) for r in read("rejects/short_members").collect()] == [("S.ESTABELE", 29)]
+    assert [r.companies for r in read("final/summary_by_city").collect()] == [2]
+    assert writers.read_sample(spark, f"{out}/final/sample", final.columns).count() == 2
