@@ -9,8 +9,10 @@ Two documents are linked when their sets of five-word shingles are at least
 2. Sets that share a band meet at the band's smallest set, their hub. Pairs
    are never written out: a task takes the sets of one hub and walks from set to
    linked set. Sketches rule out most partners; full sets confirm the links.
-   The sets of a very large hub are divided, and tasks take two parts each.
-3. The walks' links are joined to connected components.
+   The sets of a very large hub are divided, and each part meets the hub.
+3. The walks' links are joined to connected components. Sets of a divided hub
+   that are still apart from its largest component then meet all other parts;
+   near copies of one text are mostly joined by now, so few have to.
 
 A pair that is 85 % alike shares one of the bands with a probability of
 0.999998, and more alike pairs more surely.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.llm import bytesview, jobs
@@ -38,7 +40,7 @@ SKETCH_BITS = 256
 # standard deviations over the expected 42).
 MOST_DIFFERENT = 76
 
-# Sets of a hub that one task compares; tasks on larger hubs take two parts of this size.
+# Sets of a hub that one task compares at first; two parts of this size when parts meet.
 PART = 8192
 
 _rng = np.random.default_rng(11)
@@ -179,6 +181,38 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), parts).cast("int")
+
+
+def _parts(members: DataFrame) -> DataFrame:
+    """The sets of each hub in parts (``p``, ``q``) of about ``PART``; the hub itself is in all of them."""
+    parts = members.groupBy("hub").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    own = F.when(F.col("hub") == F.col("set_id"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(_part(F.col("parts"))))
+    return members.join(parts, "hub").select("hub", "set_id", F.explode(own).alias("p")).withColumn("q", F.col("p"))
+
+
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of parts (``p``, ``q``) in which the sets of divided hubs meet that aren't connected yet.
+
+    The sets outside a hub's largest component meet all its sets; those inside
+    needn't meet each other. So what is sent grows with the number outside.
+    """
+    divided = members.groupBy("hub").count().filter(F.col("count") > PART).select("hub")
+    rooted = members.join(divided, "hub").join(roots, F.col("set_id") == F.col("node"), "left").select(
+        "hub", "set_id", F.coalesce("root", "set_id").alias("root"))
+    largest = (rooted.groupBy("hub", "root").count().groupBy("hub")
+               .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("all"))
+               .filter("main.count < all")
+               .select("hub", F.col("main.root").alias("main"), F.ceil((F.col("all") - F.col("main.count")) / PART).cast("int").alias("outer"),
+                       F.ceil(F.col("main.count") / PART).cast("int").alias("inner")))
+    outside = F.col("root") != F.col("main")
+    part = F.when(outside, _part(F.col("outer"))).otherwise(F.col("outer") + _part(F.col("inner")))
+    other = F.explode(F.sequence(F.lit(0), F.col("outer") + F.when(outside, F.col("inner")).otherwise(0) - 1))
+    return (rooted.join(largest, "hub").select("hub", "set_id", part.alias("part"), other.alias("other")).filter("part <> other")
+            .select("hub", "set_id", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q")))
+
+
 def grouped(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row's id, ``text_key``, ``n_shingles``, and ``component_id``: the smallest id of its group.
 
@@ -199,14 +233,12 @@ def grouped(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     texts = (docs.select(text_key, F.col(text_column).alias("text")).join(wanted.select("set_id", "text_key"), "text_key")
              .groupBy("text_key", "set_id").agg(F.first("text").alias("text")).select("set_id", "text"))
     sets = texts.mapInArrow(_sets, "set_id long, shingles array<long>").join(wanted.select("set_id", "sketch"), "set_id")
-    # A hub's sets in parts; each pair of parts is a task of its own.
-    parts = members.groupBy("hub").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (members.join(parts, "hub").select("hub", "set_id", part.alias("part"), other.alias("other"))
-             .select("hub", "set_id", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q")))
-    links = dealt.join(sets, "set_id").groupBy("hub", "p", "q").applyInArrow(linked, "a long, b long")
+    walk = lambda dealt: jobs.stored(dealt.join(sets, "set_id").groupBy("hub", "p", "q").applyInArrow(linked, "a long, b long"), "links")
+    links = walk(_parts(members))
     roots = components(links)
+    apart = jobs.stored(_apart(members, roots), "apart")
+    if not apart.isEmpty():
+        roots = components(links.unionByName(walk(apart)))
     rooted = signed.select("id", "text_key", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "id", "text_key", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     names = rooted.filter("n_shingles > 0").groupBy("root").agg(F.min("id").alias("name"))

@@ -72,10 +72,18 @@ def test_near_duplicates(docs):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r, g in zip(rows, group) if r.doc_id == name(g)}
 
 
-def test_large_hubs_are_compared_in_parts(docs, monkeypatch):
-    whole = {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()}
-    monkeypatch.setattr(near_duplicates, "PART", 1)
-    assert {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()} == whole
+@pytest.mark.parametrize("part", [1, 3])
+def test_large_hubs_are_compared_in_parts(spark, docs, monkeypatch, part):
+    # A chain besides the other rows: each text is linked with the next few only.
+    chain, text = [], words(77, 300)
+    for i in range(30):
+        text = edited(text, 10 * i)
+        chain.append((100 + i, text))
+    rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(chain, "doc_id long, text string"))
+    whole = {tuple(r) for r in near_duplicates.near_duplicates(rows).collect()}
+    assert {r[2] for r in whole if r[0] and r[0] >= 100} == {100}
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    assert {tuple(r) for r in near_duplicates.near_duplicates(rows).collect()} == whole
 
 
 def test_repeated_passages(docs):
