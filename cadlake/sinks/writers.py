@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,17 @@ log = logging.getLogger(__name__)
 
 def write_parquet(df: DataFrame, path: str, codec: str = "zstd", fallback: str | None = None,
                   mode: str = "overwrite") -> str:
-    """Write compressed Parquet; on failure write to ``fallback`` instead.
-    Returns the location actually written."""
+    """Write compressed Parquet; where the location fails, write to ``fallback`` instead.
+    Returns the location actually written.
+
+    An error in the data, such as a failed check or cast, is raised at once: it
+    would fail at the fallback too. PySpark has exceptions of its own for
+    these; storage errors come as plain Java errors.
+    """
     try:
         df.write.mode(mode).option("compression", codec).parquet(path)
         return path
-    except Exception as exc:
+    except Py4JJavaError as exc:
         if fallback is None:
             raise
         log.warning("writing %s failed (%s); writing to %s", path, exc, fallback)

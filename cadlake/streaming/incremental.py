@@ -6,7 +6,8 @@ arrival order. Each micro-batch runs the batch pipeline on its archives and
 writes every output under ``batch_id=<n>`` with overwrite, so a batch that
 is replayed after a failure replaces its own output instead of adding to it.
 Spark's checkpoint records which archives each committed batch took, so a
-restart resumes after the last committed archive.
+restart resumes after the last committed archive. A batch's list of processed
+archives is written last, and readers take only batches that have one.
 """
 
 from __future__ import annotations
@@ -61,15 +62,17 @@ def process_batch(spark: SparkSession, listing: DataFrame, batch_id: int, layout
     inp = archives.read_archives(spark, "", listing=listing)
     inp.unpacked = inp.unpacked.persist(StorageLevel.MEMORY_AND_DISK)
     lines = inp.lines
+    processed = listing.select("file_path", "modificationTime", F.lit(batch_id).alias("committed_batch"))
     try:
+        # A batch that runs again isn't whole until its end.
+        processed.limit(0).write.mode("overwrite").parquet(_batch_path(layout, "processed", batch_id))
         silver = build_silver(lines, year, rules=rules)
         silver.write.mode("overwrite").parquet(_batch_path(layout, "silver", batch_id))
         short = line_src.short_members(lines, rules.layout.min_fields, with_line_counts=True)
         short.write.mode("overwrite").parquet(_batch_path(layout, "short_members", batch_id))
         inp.unreadable.write.mode("overwrite").parquet(_batch_path(layout, "unreadable", batch_id))
-        listing.select("file_path", "modificationTime", F.lit(batch_id).alias("committed_batch")).write.mode(
-            "overwrite").parquet(_batch_path(layout, "processed", batch_id))
         update_month_counts(spark, layout, batch_id)
+        processed.write.mode("overwrite").parquet(_batch_path(layout, "processed", batch_id))
     finally:
         inp.unpacked.unpersist()
 
@@ -95,6 +98,8 @@ def _read_pairs(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], PAIR_SCHEMA)
         raise
+
+
 COUNT_SCHEMA = "mes_competencia STRING, silver_rows BIGINT, new_companies BIGINT, batch_id INT"
 
 
@@ -139,9 +144,15 @@ def start_ingest(spark: SparkSession, landing_root: str, layout: StreamLayout, y
 SILVER_SCHEMA = ", ".join(f"{c} STRING" for c in SILVER_COLUMNS) + ", batch_id INT"
 
 
+def _whole_batches(spark: SparkSession, layout: StreamLayout, table: str, schema: str) -> DataFrame:
+    """The rows of a table from batches that were written to their end."""
+    whole = processed_archives(spark, layout).select("batch_id").distinct()
+    return _read_batches(spark, layout.path(table), schema).join(whole, "batch_id", "left_semi")
+
+
 def current_silver(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Silver as of the last committed batch."""
-    return _read_batches(spark, layout.path("silver"), SILVER_SCHEMA).select(*SILVER_COLUMNS)
+    """Silver as of the last whole batch."""
+    return _whole_batches(spark, layout, "silver", SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def processed_archives(spark: SparkSession, layout: StreamLayout) -> DataFrame:
@@ -152,7 +163,7 @@ def processed_archives(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 def month_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Running Silver rows and distinct companies per month."""
-    deltas = _read_batches(spark, layout.path("month_counts"), COUNT_SCHEMA)
+    deltas = _whole_batches(spark, layout, "month_counts", COUNT_SCHEMA)
     return deltas.groupBy("mes_competencia").agg(
         F.sum("silver_rows").cast("long").alias("silver_rows"),
         F.sum("new_companies").cast("long").alias("companies"))

@@ -5,9 +5,13 @@ Codes, names and rows are made up for the test.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cadlake.config import GOLD_COLUMNS
 from cadlake.operators import geography
@@ -81,3 +85,21 @@ def test_override_sentinel_gives_one_abroad_row(spark):
         "cod_mun_rfb STRING, nome_mun_rfb STRING, uf_ibge STRING, codigo_ibge_7 INT, area_km2 DOUBLE")
     out = sorted(tuple(r) for r in geography.override_sentinel(master).collect())
     assert out == [("2001", "SAO PAULO", "SP", 3550308, 9.0), ("9707", "EXTERIOR", "EX", None, None)]
+
+
+def test_fallback_is_used_when_the_location_fails(spark):
+    root = tempfile.mkdtemp(prefix="cadlake-fallback-")
+    with open(f"{root}/file", "w") as out:
+        out.write("no folder")
+    used = writers.write_parquet(spark.range(3), f"{root}/file/table", fallback=f"{root}/other")
+    assert used == f"{root}/other" and spark.read.parquet(used).count() == 3
+    with pytest.raises(Py4JJavaError):
+        writers.write_parquet(spark.range(3), f"{root}/file/table")
+
+
+def test_an_error_in_the_data_is_not_tried_again_at_the_fallback(spark):
+    root = tempfile.mkdtemp(prefix="cadlake-fallback-")
+    checked = spark.range(3).select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error(F.lit("bad row"))).alias("id"))
+    with pytest.raises(PySparkException, match="bad row"):
+        writers.write_parquet(checked, f"{root}/table", fallback=f"{root}/other")
+    assert not os.path.exists(f"{root}/other")
