@@ -241,7 +241,8 @@ def grouped(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         roots = components(links.unionByName(walk(apart)))
     rooted = signed.select("id", "text_key", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "id", "text_key", "n_shingles", F.coalesce("root", "set_id").alias("root"))
-    names = rooted.filter("n_shingles > 0").groupBy("root").agg(F.min("id").alias("name"))
+    # Stored, so that Spark can split a large group over several tasks when it joins the names.
+    names = jobs.stored(rooted.filter("n_shingles > 0").groupBy("root").agg(F.min("id").alias("name")), "group-names")
     return rooted.join(names, "root", "left").select(
         F.col("id").alias(id_column), "text_key", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("id")).alias("component_id"))
