@@ -50,21 +50,27 @@ def bucket_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
 
 
 def pack(docs: DataFrame, length: Column, id_column: str = "doc_id", context: int = CONTEXT,
-         buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+         buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, content: Column | None = None) -> DataFrame:
     """One row per piece: document, ``piece``, ``start`` and ``n_tokens`` in it,
     ``padded`` length (the bucket), ``batch`` in the bucket and ``slot`` in the batch.
 
     ``length`` is the number of tokens of a row; null and 0 make no piece.
     A batch holds ``batch_tokens / padded`` pieces, one at least; only the last
     of a bucket can be short. Repeated rows are packed each for itself.
+
+    ``content`` is a binary column with one byte for each token (the end mark
+    has none); with it, each piece carries its own part as ``content``.
     """
+    whole = [] if content is None else [content.alias("content")]
+    part = [] if content is None else [F.expr(f"substring(content, piece * {context} + 1, {context})").alias("content")]
+    carried = [] if content is None else ["content"]
     cut = F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / context).cast("int") - 1))
     pieces = jobs.stored(
-        docs.select(F.col(id_column).alias("id"), length.cast("long").alias("n")).filter("n > 0")
-        .select("id", "n", cut.alias("piece"))
+        docs.select(F.col(id_column).alias("id"), length.cast("long").alias("n"), *whole).filter("n > 0")
+        .select("id", "n", cut.alias("piece"), *carried)
         .select("id", "piece", (F.col("piece").cast("long") * context).alias("start"),
                 F.least(F.lit(context), F.col("n") - F.col("piece").cast("long") * context).cast("int").alias("n_tokens"),
-                F.xxhash64("id", "piece").alias("order")), "pieces")
+                F.xxhash64("id", "piece").alias("order"), *part), "pieces")
     # At most one row for each length up to the context.
     histogram = pieces.groupBy("n_tokens").count().orderBy("n_tokens").toArrow()
     lengths, counts = histogram["n_tokens"].to_numpy(), histogram["count"].to_numpy()
@@ -82,7 +88,7 @@ def pack(docs: DataFrame, length: Column, id_column: str = "doc_id", context: in
     return (sliced.withColumn("place", place).join(offsets, ["padded", "slice"])
             .withColumn("place", F.col("place") + F.col("before"))
             .select(F.col("id").alias(id_column), "piece", "start", "n_tokens", "padded",
-                    F.floor(F.col("place") / size).alias("batch"), F.pmod("place", size).cast("int").alias("slot")))
+                    F.floor(F.col("place") / size).alias("batch"), F.pmod("place", size).cast("int").alias("slot"), *carried))
 
 
 def byte_tokens(text_column: str = "text") -> Column:
@@ -90,6 +96,11 @@ def byte_tokens(text_column: str = "text") -> Column:
     return F.coalesce(F.octet_length(text_column), F.lit(0)) + 1
 
 
+def byte_content(text_column: str = "text") -> Column:
+    """What ``byte_tokens`` counts, without the end mark. A null text is an empty one."""
+    return F.coalesce(F.col(text_column), F.lit("")).cast("binary")
+
+
 def corpus_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batches of all documents below ``root`` for a byte-level model."""
     return pack(jobs.table(spark, root, "documents"), byte_tokens())

@@ -1,7 +1,7 @@
 """From raw documents to training batches, in five stages.
 
 Each stage works on all that the one before it kept. All but the last return
-the columns of ``documents``; the last returns the batches.
+the columns of ``documents``; the last returns the batches with their content.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents fill batches of similar length."""
-    return packing.pack(docs, packing.byte_tokens())
+    """Documents fill batches of similar length, which carry the cleaned text."""
+    return packing.pack(docs, packing.byte_tokens(), content=packing.byte_content())
 
 
 STAGES = [

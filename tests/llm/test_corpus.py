@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadlake.llm import (chat, context_tree, decontamination, language_model, near_duplicates, packing, pseudonyms,
                          quality, repeated_passages, token_counts, toxicity)
 
@@ -232,6 +233,19 @@ def test_batches(docs):
     assert all(sorted(s) == list(range(len(s))) and len(s) * p <= 2048 for (p, _), s in batches.items())
 
 
+def test_batches_of_the_pipeline_carry_the_cleaned_text(spark, tmp_path):
+    # The address is made up for the test.
+    texts = {1: "é" * 5000 + " mail jo.doe@example.com", 2: "short", 3: "", 4: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    clean = corpus_pipeline.replace_personal_values(spark, docs, str(tmp_path)).cache()
+    pieces = collections.defaultdict(dict)
+    for r in corpus_pipeline.pack_batches(spark, clean, str(tmp_path)).collect():
+        pieces[r.doc_id][r.piece] = bytes(r.content)
+    whole = {i: b"".join(p[k] for k in sorted(p)).decode() for i, p in pieces.items()}
+    assert whole == {r.doc_id: r.text or "" for r in clean.collect()}
+    assert len(pieces[1]) == 3 and "jo.doe" not in whole[1]
+
+
 def test_bucket_boundaries_are_the_best():
     from itertools import combinations
 
