@@ -3,9 +3,11 @@
 A value is a row of digits, letters or parts, each with its own range. A
 Feistel network permutes these rows: in turn, each half is shifted by a keyed
 hash of the other, part by part. So a phone number becomes a phone number, a
-date a date, a card number keeps (or keeps lacking) a right check digit, equal
-values get equal pseudonyms in every document, and without the key nothing
-leads back.
+date a date, a card number one with a right check digit, equal values get equal
+pseudonyms in every document, and without the key nothing leads back.
+
+Long numbers with a wrong check digit are no card numbers (but order numbers
+or times, say) and stay.
 """
 
 from __future__ import annotations
@@ -93,11 +95,12 @@ def _luhn(payload: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """A number whose check digit is wrong stays."""
     digits = _digits(value)
     payload = F.slice(digits, F.lit(1), F.size(digits) - 1)
     renewed = permute(payload, _same(10, payload), key)
-    check = F.pmod(F.element_at(digits, -1) - _luhn(payload) + _luhn(renewed), F.lit(10))
-    return _filled(value, "[0-9]", F.concat(renewed, F.array(check)).cast("array<string>"))
+    return F.when(F.element_at(digits, -1) == _luhn(payload), _filled(
+        value, "[0-9]", F.concat(renewed, F.array(_luhn(renewed))).cast("array<string>"))).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:

@@ -284,6 +284,14 @@ def test_pseudonyms(spark):
     assert re.fullmatch("key [0-9a-f]{40}", out[9]) and out[9] != rows[9]
 
 
+def test_numbers_with_a_wrong_check_digit_stay(spark):
+    # Made up for the test: a card number, the same with another last digit, and a time in milliseconds.
+    rows = ["card 4111111111111111.", "order 4111111111111112, 4111 1111 1111 1112", "at 1700000000000"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id int, text string")
+    out = [r.text for r in pseudonyms.pseudonymised(docs, "secret").orderBy("doc_id").collect()]
+    assert out[0] != rows[0] and re.fullmatch(r"card \d{16}\.", out[0]) and out[1:] == rows[1:]
+
+
 def test_permutation_is_one_to_one(spark):
     parts = F.array((F.col("id") / 12).cast("int"), (F.col("id") % 12).cast("int"))
     out = spark.range(84).select(pseudonyms.permute(parts, F.array(F.lit(7), F.lit(12)), "k").alias("p")).collect()
