@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, by MinHash bands and odd sketches.
 
 Two documents are linked when their sets of five-word shingles are at least
-85 % alike; linked documents form groups, and one of each group stays.
+``alike`` per cent alike; linked documents form groups, and one of each group
+stays.
 
 1. Each distinct shingle set gets MinHash values, hashed in bands, and an odd
    sketch: a bitmap of the parities of its MinHash values. Two sketches differ
@@ -14,12 +15,13 @@ Two documents are linked when their sets of five-word shingles are at least
    that are still apart from its largest component then meet all other parts;
    near copies of one text are mostly joined by now, so few have to.
 
-A pair that is 85 % alike shares one of the bands with a probability of
-0.999998, and more alike pairs more surely.
+The number of bands follows from ``alike``: a pair that is just as alike shares
+one of them with a probability of 0.999998, and more alike pairs more surely.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,25 +32,38 @@ from pyspark.sql import functions as F
 from cadlake.llm import bytesview, jobs
 
 SHINGLE = 5
-ALIKE = 85  # per cent
+ALIKE = 85  # per cent, if nothing else is asked for
 
-BANDS, ROWS = 28, 6
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 256
-
-# Bits in which the sketches of a pair that is 85 % alike can differ (six
-# standard deviations over the expected 42).
-MOST_DIFFERENT = 76
+# MinHash values of a band, and the share of just linked pairs that may miss all bands.
+ROWS, MISSED = 6, 2e-6
+SKETCH_BITS = 512
 
 # Sets of a hub that one task compares at first; two parts of this size when parts meet.
 PART = 8192
 
 _rng = np.random.default_rng(11)
-_FACTORS = _rng.integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
-_TERMS = _rng.integers(0, 2**32, SAMPLES, dtype=np.uint32)
 _STEPS = _rng.integers(0, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 
 
+def bands_for(alike: int) -> int:
+    """How many bands a pair that is ``alike`` per cent alike needs to share one."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (alike / 100) ** ROWS))
+
+
+def most_different(alike: int) -> int:
+    """Bits in which the sketches of a pair that is ``alike`` per cent alike can
+    differ: six standard deviations over the expected number.
+
+    Each MinHash value that differs flips two random bits.
+    """
+    samples, apart, bits = bands_for(alike) * ROWS, 1 - alike / 100, SKETCH_BITS
+    flips = 2 * samples * apart
+    one, two = (1 - 2 / bits) ** flips, (1 - 4 / bits) ** flips
+    of_places = bits / 4 * (1 - two) + bits**2 / 4 * (two - one**2)
+    of_flips = 4 * samples * apart * (1 - apart) * one**2
+    return math.ceil(bits / 2 * (1 - one) + 6 * math.sqrt(of_places + of_flips))
+
+
 def shingle_sets(texts: bytesview.Texts) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of the texts, as 52-bit hashes, ascending
     for each text, and where each text's begin."""
@@ -75,27 +90,30 @@ def shingle_sets(texts: bytesview.Texts) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64(2**52 - 1), np.searchsorted(owners, np.arange(len(texts) + 1, dtype=np.uint64))
 
 
-def signatures(sets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def signatures(sets: np.ndarray, starts: np.ndarray, n_bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each (not empty) set: its identity, band hashes and odd sketch."""
+    n_samples = n_bands * ROWS
+    factors, terms = np.random.default_rng(12).integers(0, 2**32, (n_samples, 2), dtype=np.uint32).T
+    factors = factors | np.uint32(1)
     identity = np.add.reduceat(bytesview.mix(sets.copy()), starts).view(np.int64)
     short = (sets >> np.uint64(20)).astype(np.uint32)
-    samples = np.empty((SAMPLES, len(starts)), np.uint32)
+    samples = np.empty((n_samples, len(starts)), np.uint32)
     work = np.empty_like(short)
-    for k in range(SAMPLES):
-        np.multiply(short, _FACTORS[k], out=work)
-        work ^= _TERMS[k]
+    for k in range(n_samples):
+        np.multiply(short, factors[k], out=work)
+        work ^= terms[k]
         samples[k] = np.minimum.reduceat(work, starts)
-    bands = np.zeros((BANDS, len(starts)), np.uint64)
+    bands = np.zeros((n_bands, len(starts)), np.uint64)
     for row in range(ROWS):
         bands = bytesview.mix((bands ^ samples[row::ROWS]) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(row))
-    bands ^= bytesview.mix(np.arange(1, BANDS + 1, dtype=np.uint64))[:, None]
-    places = bytesview.mix(samples.astype(np.uint64) << np.uint64(8) | np.arange(SAMPLES, dtype=np.uint64)[:, None])
+    bands ^= bytesview.mix(np.arange(1, n_bands + 1, dtype=np.uint64))[:, None]
+    places = bytesview.mix(samples.astype(np.uint64) << np.uint64(16) | np.arange(n_samples, dtype=np.uint64)[:, None])
     bits = np.bincount(((places % np.uint64(SKETCH_BITS)).astype(np.int64) + np.arange(len(starts)) * SKETCH_BITS).ravel(),
                        minlength=len(starts) * SKETCH_BITS) & 1
     return identity, bands.T.view(np.int64), np.packbits(bits.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in bytesview.chunks(batch.column(2)):
             sets, bounds = shingle_sets(texts)
@@ -104,11 +122,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(texts.first, len(texts))
             columns = [part.column(0), part.column(1), pa.array(sizes.astype(np.int64))]
             if len(filled):
-                identity, bands, sketches = signatures(sets, bounds[:-1][filled])
+                identity, bands, sketches = signatures(sets, bounds[:-1][filled], n_bands)
                 at = np.full(len(texts), -1)
                 at[filled] = np.arange(len(filled))
                 at = pa.array(at, mask=at < 0)
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(bands).ravel()), BANDS).cast(pa.list_(pa.int64()))
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(bands).ravel()), n_bands).cast(pa.list_(pa.int64()))
                 columns += [pa.array(identity).take(at), lists.take(at), pa.array([x.tobytes() for x in sketches], pa.binary()).take(at)]
             else:
                 columns += [pa.nulls(len(texts), t) for t in (pa.int64(), pa.list_(pa.int64()), pa.binary())]
@@ -124,7 +142,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(sets.view(np.int64)))], ["set_id", "shingles"])
 
 
-def linked(members: pa.Table) -> pa.Table:
+def linked(members: pa.Table, alike: int = ALIKE) -> pa.Table:
     """Links that connect all sets which are connected among ``members``."""
     members = members.combine_chunks()
     ids = members["set_id"].to_numpy()
@@ -133,13 +151,13 @@ def linked(members: pa.Table) -> pa.Table:
     sketches = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
     sizes = np.diff(bounds)
     marked = np.zeros(int(flat.max(initial=0)) + 1, np.int64)
-    left, found = np.arange(len(ids)), ([], [])
+    left, found, most = np.arange(len(ids)), ([], []), most_different(alike)
     while len(left):
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             one = queue.pop()
-            near = np.bitwise_count(sketches[left] ^ sketches[one]).sum(axis=1) <= MOST_DIFFERENT
-            near &= (100 * np.minimum(sizes[left], sizes[one]) >= ALIKE * np.maximum(sizes[left], sizes[one]))
+            near = np.bitwise_count(sketches[left] ^ sketches[one]).sum(axis=1) <= most
+            near &= (100 * np.minimum(sizes[left], sizes[one]) >= alike * np.maximum(sizes[left], sizes[one]))
             near = np.flatnonzero(near)
             if not len(near):
                 continue
@@ -150,7 +168,7 @@ def linked(members: pa.Table) -> pa.Table:
             places = np.repeat(bounds[partners] - starts, sizes[partners]) + np.arange(sizes[partners].sum())
             both = np.add.reduceat(marked[flat[places]], starts)
             marked[own] = 0
-            confirmed = 100 * both >= ALIKE * (sizes[partners] + sizes[one] - both)
+            confirmed = 100 * both >= alike * (sizes[partners] + sizes[one] - both)
             found[0].extend([ids[one]] * int(confirmed.sum()))
             found[1].extend(ids[partners[confirmed]])
             queue.extend(partners[confirmed])
@@ -213,17 +231,18 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
             .select("hub", "set_id", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q")))
 
 
-def grouped(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def grouped(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", alike: int = ALIKE) -> DataFrame:
     """Each row's id, ``text_key``, ``n_shingles``, and ``component_id``: the smallest id of its group.
 
     Null texts and texts without words have no shingles and are groups of their
     own. Rows without an id belong to groups but don't name them.
     """
     jobs.python_ready(docs)
+    n_bands = bands_for(alike)
     id_type = docs.schema[id_column].dataType.simpleString()
     text_key = F.xxhash64(text_column).alias("text_key")
     signed = jobs.stored(docs.select(F.col(id_column).alias("id"), text_key, F.col(text_column).alias("text")).mapInArrow(
-        _sign, f"id {id_type}, text_key long, n_shingles long, set_id long, bands array<long>, sketch binary"), "signatures")
+        lambda batches: _sign(batches, n_bands), f"id {id_type}, text_key long, n_shingles long, set_id long, bands array<long>, sketch binary"), "signatures")
     distinct = signed.filter("n_shingles > 0").select("set_id", "text_key", "bands", "sketch").dropDuplicates(["set_id"])
     banded = distinct.select("set_id", F.explode("bands").alias("band"))
     hubs = (banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
@@ -233,7 +252,8 @@ def grouped(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     texts = (docs.select(text_key, F.col(text_column).alias("text")).join(wanted.select("set_id", "text_key"), "text_key")
              .groupBy("text_key", "set_id").agg(F.first("text").alias("text")).select("set_id", "text"))
     sets = texts.mapInArrow(_sets, "set_id long, shingles array<long>").join(wanted.select("set_id", "sketch"), "set_id")
-    walk = lambda dealt: jobs.stored(dealt.join(sets, "set_id").groupBy("hub", "p", "q").applyInArrow(linked, "a long, b long"), "links")
+    walk = lambda dealt: jobs.stored(dealt.join(sets, "set_id").groupBy("hub", "p", "q").applyInArrow(
+        lambda members: linked(members, alike), "a long, b long"), "links")
     links = walk(_parts(members))
     roots = components(links)
     apart = jobs.stored(_apart(members, roots), "apart")
@@ -248,19 +268,19 @@ def grouped(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("id")).alias("component_id"))
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", alike: int = ALIKE) -> DataFrame:
     """One row per row of ``docs``: ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The document whose id names the group is kept; if no row of a group has an
     id, all are.
     """
-    return grouped(docs, id_column, text_column).drop("text_key").withColumn(
+    return grouped(docs, id_column, text_column, alike).drop("text_key").withColumn(
         "kept", F.col(id_column).eqNullSafe(F.col("component_id")))
 
 
-def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", alike: int = ALIKE) -> DataFrame:
     """The rows of ``docs`` that are kept, with all their columns; of repeated rows one stays."""
-    kept = grouped(docs, id_column, text_column).filter(F.col(id_column).eqNullSafe(F.col("component_id"))).select(
+    kept = grouped(docs, id_column, text_column, alike).filter(F.col(id_column).eqNullSafe(F.col("component_id"))).select(
         F.col(id_column).alias("__id"), F.col("text_key").alias("__key"))
     return (docs.join(kept, docs[id_column].eqNullSafe(kept["__id"]) & (F.xxhash64(docs[text_column]) == kept["__key"]), "left_semi")
             .dropDuplicates([id_column, text_column]))

@@ -73,6 +73,15 @@ def test_near_duplicates(docs):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r, g in zip(rows, group) if r.doc_id == name(g)}
 
 
+def test_the_pipeline_drops_copies_from_80_per_cent_on(spark, tmp_path):
+    # Each edit inside a text of 304 words changes 5 of its 300 shingles: 82 % and 79 % alike.
+    pairs = [(2 * k + j, edited(words(50 + k, 304), *range(10, 10 + 10 * n * j, 10)))
+             for k, n in enumerate([6] * 10 + [7] * 10) for j in (0, 1)]
+    docs = spark.createDataFrame(pairs, "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()}
+    assert kept == {*range(0, 20, 2), *range(20, 40)}
+
+
 @pytest.mark.parametrize("part", [1, 3])
 def test_large_hubs_are_compared_in_parts(spark, docs, monkeypatch, part):
     # A chain besides the other rows: each text is linked with the next few only.
