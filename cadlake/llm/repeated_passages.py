@@ -13,6 +13,9 @@ can be:
    with a loser tree that compares strings from their known common prefix on.
 3. Equal suffixes come out together and are repeated as a whole. Where those
    of one anchor differ, their strings are compared one by one.
+4. An anchor that very many texts share would be too much for one task. The
+   strings with such an anchor are counted by their hashes instead, all over
+   the cluster.
 
 Equal texts are treated once, with their number.
 """
@@ -39,6 +42,9 @@ SPAN = LENGTH - ANCHOR + 1
 RUN_BYTES = 64 << 20
 MERGED = 20_000
 
+# Places of one anchor up to which its suffixes meet in one task.
+CROWD = 4096
+
 
 def _sliding(values: np.ndarray, best: np.ufunc, edge: int) -> np.ndarray:
     """``best`` (minimum or maximum) of each ``SPAN`` consecutive values, by their first place."""
@@ -241,6 +247,33 @@ def _merge_group(group: pa.Table) -> pa.Table:
     return pa.table({"text_key": joined(out_key), "first": joined(out_first), "last": joined(out_last)})
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string with one of the given anchors: its text, start and hash."""
+    for batch in batches:
+        for texts in bytesview.chunks(batch.column(1), lower=False):
+            _, least, starts = anchors(texts)
+            wanted = batch.column(3).slice(texts.first, len(texts)).flatten().to_numpy()
+            at = np.flatnonzero(starts & np.isin(least.view(np.int64), wanted))
+            owner = np.searchsorted(texts.offsets, at, "right") - 1
+            row = pa.array(owner + texts.first)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), pa.array(at - texts.offsets[owner]), batch.column(2).take(row),
+                 pa.array(least[at].view(np.int64)), pa.array(texts.range_hashes(at, at + LENGTH).view(np.int64))],
+                ["text_key", "start", "copies", "anchor", "hash"])
+
+
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Single starts as ranges, as far as neighbours come together."""
+    for batch in batches:
+        key, start = (batch.column(k).to_numpy() for k in range(2))
+        order = np.lexsort((start, key))
+        key, start = key[order], start[order]
+        first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)])[:len(key)])
+        last = np.append(first[1:], len(key))[:len(first)] - 1
+        yield pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(start[first]), pa.array(start[last])],
+                                         ["text_key", "first", "last"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = bytesview.flat(batch.column(1))
@@ -279,17 +312,32 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
     long = keyed.filter(F.octet_length("text") >= LENGTH)
     found = jobs.stored(long.select("text_key", "text").mapInArrow(_anchors, "text_key long, anchor long"), "anchors")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    wanted = jobs.stored(found.join(repeated, "anchor", "left_semi").groupBy("text_key")
-                         .agg(F.collect_set("anchor").alias("anchors")), "repeated-anchors")
-    total = wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    suffixes = (long.join(wanted.select("text_key"), "text_key", "left_semi").groupBy("text_key")
-                .agg(F.first("text").alias("text"), F.count("*").alias("copies")).join(wanted, "text_key")
-                .select("text_key", "text", "copies", "anchors")
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select(
+        "anchor", (F.col("n") > CROWD).alias("is_crowded"))
+    wanted = jobs.stored(found.join(repeated, "anchor").groupBy("text_key")
+                         .agg(F.collect_set(F.when(~F.col("is_crowded"), F.col("anchor"))).alias("anchors"),
+                              F.collect_set(F.when(F.col("is_crowded"), F.col("anchor"))).alias("crowded")), "repeated-anchors")
+    total, crowded = (n or 0 for n in wanted.agg(F.sum(F.size("anchors")), F.sum(F.size("crowded"))).first())
+
+    def having(column: str) -> DataFrame:
+        """The distinct texts with such anchors, and their number."""
+        own = wanted.filter(F.size(column) > 0).select("text_key", column)
+        return (long.join(own.select("text_key"), "text_key", "left_semi").groupBy("text_key")
+                .agg(F.first("text").alias("text"), F.count("*").alias("copies")).join(own, "text_key")
+                .select("text_key", "text", "copies", column))
+
+    suffixes = (having("anchors")
                 .mapInArrow(_suffixes(-(-total // MERGED) or 1), "merge long, shared array<int>, rest array<binary>, "
                             "text_key array<long>, start array<long>, copies array<long>, uses array<int>"))
-    ranges = (suffixes.groupBy("merge").applyInArrow(_merge_group, "text_key long, first long, last long")
-              .groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
+    ranges = suffixes.groupBy("merge").applyInArrow(_merge_group, "text_key long, first long, last long")
+    if crowded:
+        strings = jobs.stored(having("crowded"), "crowded-texts").mapInArrow(
+            _strings, "text_key long, start long, copies long, anchor long, hash long")
+        twice = jobs.stored(strings.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).filter("n > 1")
+                            .select("anchor", "hash"), "repeated-strings")
+        ranges = ranges.unionByName(strings.join(twice, ["anchor", "hash"], "left_semi").select("text_key", "start")
+                                    .mapInArrow(_ranges, "text_key long, first long, last long"))
+    ranges = ranges.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     return (keyed.join(ranges, "text_key", "left").select("id", "text", "ranges")
             .mapInArrow(_cut, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
             .withColumnRenamed("id", id_column))

@@ -96,7 +96,9 @@ def test_large_hubs_are_compared_in_parts(spark, docs, monkeypatch, part):
     assert {tuple(r) for r in near_duplicates.near_duplicates(rows).collect()} == whole
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 1])
+def test_repeated_passages(docs, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     rows, size = docs.select("doc_id", "text").collect(), repeated_passages.LENGTH
     texts = [(r.text or "").encode() for r in rows]
     seen = collections.Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1) if len(t) < 50_000)
@@ -112,6 +114,25 @@ def test_repeated_passages(docs):
     same([(*r[:5], bytes(r.kept)) for r in repeated_passages.without_repeats(docs).collect()], wanted)
 
 
+def test_a_passage_in_very_many_texts_does_not_meet_in_one_task(spark, monkeypatch):
+    merge_group, size = repeated_passages._merge_group, repeated_passages.LENGTH
+
+    def small_group(group):
+        assert sum(len(x) for x in group["shared"]) <= 4096
+        return merge_group(group)
+
+    monkeypatch.setattr(repeated_passages, "_merge_group", small_group)
+    passage = words(6, 120)
+    texts = [f"{words(2 * i, 12)} {passage} {words(2 * i + 1, 12)}" for i in range(1000, 6000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    coded = [t.encode() for t in texts]
+    seen = collections.Counter(hash(t[i:i + size]) for t in coded for i in range(len(t) - size + 1))
+    found = {r.doc_id: r.n_removed for r in repeated_passages.without_repeats(rows).select("doc_id", "n_removed").collect()}
+    for k, t in enumerate(coded):
+        twice = [i for i in range(len(t) - size + 1) if seen[hash(t[i:i + size])] > 1]
+        assert found[k] == twice[-1] + size - twice[0] >= len(passage.encode())
+
+
 def test_merge_of_front_coded_runs():
     draw = random.Random(5)
     strings = [bytes(draw.choice(b"ab") for _ in range(draw.randint(0, 9))) for _ in range(300)]
