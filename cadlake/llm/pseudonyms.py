@@ -26,7 +26,7 @@ PATTERNS = {
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-    "secret": r"(?<![0-9A-Za-z])(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*+[0-9])(?=[0-9]*+[A-Fa-f])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}[ -]){3}[0-9]{4}(?![0-9A-Za-z])|(?<![0-9A-Za-z])[0-9]{13,19}(?![0-9A-Za-z])",
 }
 ANY = "|".join(PATTERNS.values())
@@ -112,6 +112,16 @@ def _phone(value: Column, key: str) -> Column:
                    .cast("array<string>"))
 
 
+def _hexadecimal(value: Column, key: str) -> Column:
+    """Letters keep their case; where a digit was, a letter has that of the value's first letter."""
+    characters = F.split(value, "")
+    digits = F.transform(characters, lambda c: F.conv(c, 16, 10).cast("int"))
+    capital = lambda c: c.rlike("[A-F]") | (c.rlike("[0-9]") & value.rlike("^[0-9]*[A-F]"))
+    new = lambda v: F.conv(v.cast("string"), 10, 16)
+    return F.array_join(F.zip_with(characters, permute(digits, _same(16, digits), key),
+                                   lambda c, v: F.when(capital(c), new(v)).otherwise(F.lower(new(v)))), "")
+
+
 def _date(value: Column, key: str) -> Column:
     day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     parts = permute(F.array(F.floor(day / 365).cast("int"), day % 365), F.array(F.lit(YEARS), F.lit(365)), key)
@@ -123,14 +133,12 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``ANY``."""
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     address = F.split(value, r"\.").cast("array<int>")
-    hexadecimal = F.transform(F.split(value, ""), lambda c: F.conv(c, 16, 10).cast("int"))
     return (F.when(is_a("email"), F.concat(_characters(F.substring_index(value, "@", 1), f"{key}|email"), F.lit("@"),
                                            _characters(F.substring_index(value, "@", -1), f"{key}|host")))
             .when(is_a("date"), _date(value, f"{key}|date"))
             .when(is_a("ip"), F.array_join(permute(address, _same(256, address), f"{key}|ip").cast("array<string>"), "."))
             .when(is_a("phone"), _phone(value, f"{key}|phone"))
-            .when(is_a("secret"), F.array_join(F.transform(permute(hexadecimal, _same(16, hexadecimal), f"{key}|secret"),
-                                                           lambda v: F.lower(F.conv(v.cast("string"), 10, 16))), ""))
+            .when(is_a("secret"), _hexadecimal(value, f"{key}|secret"))
             .otherwise(_card(value, f"{key}|card")))
 
 

@@ -314,6 +314,14 @@ def test_pseudonyms(spark):
     assert re.fullmatch("key [0-9a-f]{40}", out[9]) and out[9] != rows[9]
 
 
+def test_secrets_in_capitals_get_pseudonyms_in_capitals(spark):
+    # Made up for the test.
+    secret = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    docs = spark.createDataFrame([(0, f"key {secret}"), (1, f"KEY {secret.upper()}")], "doc_id int, text string")
+    low, high = (r.text for r in pseudonyms.pseudonymised(docs, "secret").orderBy("doc_id").collect())
+    assert re.fullmatch("key [0-9a-f]{40}", low) and secret not in low and high == low.upper()
+
+
 def test_numbers_with_a_wrong_check_digit_stay(spark):
     # Made up for the test: a card number, the same with another last digit, and a time in milliseconds.
     rows = ["card 4111111111111111.", "order 4111111111111112, 4111 1111 1111 1112", "at 1700000000000"]
