@@ -8,7 +8,6 @@ longer documents are cut off at the limit.
 
 from __future__ import annotations
 
-import base64
 import os
 
 import pyarrow as pa
@@ -16,9 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadlake.llm import jobs
-
-# How the rank file's vocabulary splits text before it merges bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from cadlake.llm.vocabularies import BytePairs
 
 # Lengths per block; blocks are summed first, so that no task holds all lengths.
 BLOCK = 4096
@@ -28,20 +25,14 @@ def token_length(spark: SparkSession, ranks_file: str):
     """A function of a text column: its number of tokens (null: 0).
 
     ``ranks_file`` lists base64 tokens with their ranks. The session's driver
-    reads it; tasks get the 50,000 or so entries from there.
+    reads it; tasks get the 50,000 or so entries from there. Long texts are
+    encoded in parts.
     """
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    shared = spark.sparkContext.broadcast(ranks)
-    made = {}
+    shared = spark.sparkContext.broadcast(BytePairs(ranks_file))
 
     @F.arrow_udf("bigint")
     def length(column: pa.Array) -> pa.Array:
-        import tiktoken
-
-        if not made:
-            made[0] = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        return pa.array([len(made[0].encode_ordinary(x.as_py() or "")) for x in column], pa.int64())
+        return pa.array([shared.value.count(x.as_py() or "") for x in column], pa.int64())
 
     return length
 
