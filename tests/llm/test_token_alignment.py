@@ -93,7 +93,7 @@ def test_links_equal_plain_ones(spark, tmp_path, monkeypatch, sizes):
 def test_large_groups_count_distinct_tokens(encoders, monkeypatch):
     draw = np.random.default_rng(1)
     a, b = draw.integers(0, 5, 60), draw.integers(0, 4, 60)
-    both = token_alignment.Aligned(a, b, np.full(60, 2), np.where(np.arange(60) % 20 < 17, 1, (40 - 17) / 3).astype(int))
+    both = token_alignment.Aligned(a, b, np.full(60, 2), np.where(np.arange(60) % 20 < 18, 1, 11))
     owner = np.arange(len(both.many_a)) // 2
     numbers = token_alignment.Pairs(5, 4)
     every = both.links(numbers, owner, len(owner))
