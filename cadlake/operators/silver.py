@@ -76,7 +76,8 @@ def match_codes_regex(df: DataFrame, codes: tuple[str, ...] = DEFAULT_RULES.code
 
 def build_silver(lines: DataFrame, year: int | str = 2025, month: int | str | None = None,
                  rules: Rules = DEFAULT_RULES, token_match: bool = True,
-                 observation: Observation | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+                 observation: Observation | None = None, extra: tuple[str, ...] = (),
+                 gate_members: bool = True) -> DataFrame:
     """Raw lines to Silver: the six cleaned columns of active, keyed records
     with a target activity code, for one year (or one month of it).
 
@@ -85,9 +86,11 @@ def build_silver(lines: DataFrame, year: int | str = 2025, month: int | str | No
     runs right after the scan, before the fields are split. An
     ``observation`` receives ``raw_rows``, the period's parsed records, from
     the same pass that builds Silver. ``extra`` names further record fields to
-    keep, cleaned like the others.
+    keep, cleaned like the others. Without ``gate_members``, the lines are taken
+    to be those of members with enough fields.
     """
-    records = parse_records(prune_months(lines, year, month), rules.layout, RECORD_FIELDS + extra, keep_line_key=False)
+    records = parse_records(prune_months(lines, year, month), rules.layout, RECORD_FIELDS + extra,
+                            gate_members=gate_members, keep_line_key=False)
     records = select_period(records, year, month)
     if observation is not None:
         records = records.observe(observation, F.count(F.lit(1)).alias("raw_rows"))

@@ -17,7 +17,6 @@ from cadlake.operators import diagnostics, geography, gold
 from cadlake.operators.joins import stored_side
 from cadlake.operators.silver import build_silver
 from cadlake.plans.pipeline import RunConfig, run_pipeline
-from cadlake.session import scratch_path
 from cadlake.sinks import writers
 from cadlake.sources import archives
 from cadlake.sources import lines as line_src
@@ -30,9 +29,11 @@ INGEST_COLUMNS = ("file_path", "member_name", "line_no", "mes_competencia", "cnp
 
 @dataclass
 class Ingested:
-    """The archives, their lines, parsed records of kept members and both reject tables."""
+    """The archives with their outcomes, their members, the lines and parsed
+    records of members with enough fields, and both reject tables."""
 
     archives: DataFrame
+    members: DataFrame
     lines: DataFrame
     records: DataFrame
     unreadable: DataFrame
@@ -44,32 +45,21 @@ def ingest_archives(spark: SparkSession, landing_root: str, rules: Rules = DEFAU
     """Read the archives under ``landing_root`` into parsed records: all, or
     those of a year or month, by their paths. No other archive is opened.
 
-    The archives are decompressed once into a Parquet line table (under the
-    checkpoint folder unless ``lines_path`` is given); the member gate and
-    the parse both read that table, so no archive is inflated twice.
+    The archives are unpacked once into a Parquet line table (under the
+    checkpoint folder unless ``lines_path`` is given). Members with too few
+    fields are known from the same pass.
     """
     listing = archives.list_archives(spark, landing_root)
     if year is not None:
         listing = line_src.select_period(listing.withColumn("month", month_from_path("file_path")), year, month, "month").drop("month")
-    inp = archives.read_archives(spark, landing_root, listing)
-    path = archives.write_lines_table(inp.unpacked, lines_path or scratch_path(spark, "lines"))
-    stored = archives.read_lines_table(spark, path)
-    if year is not None:
-        stored = line_src.prune_months(stored, year, month)
-    chosen = stored_side(listing.select("file_path"), "archives")
-    if lines_path is not None:
-        # A kept table can still hold lines of archives that are gone.
-        stored = stored.join(chosen, "file_path", "left_semi")
-    inp = archives.ArchiveInput(listing, stored)
-    lines = inp.lines
-    records = line_src.parse_records(lines, rules.layout).select(*INGEST_COLUMNS)
-    # Both hold few rows; stored, they are read again without the lines.
-    short = stored_side(line_src.short_members(lines, rules.layout.min_fields, with_line_counts=True), "short-members")
+    inp = archives.read_archives(spark, landing_root, listing, lines_path)
+    short = inp.short_members(rules.layout.min_fields)
     line_src.warn_short_members(short)
-    unreadable = stored_side(inp.unreadable, "rejected-archives")
-    for r in unreadable.toLocalIterator():
+    for r in inp.unreadable.toLocalIterator():
         log.warning("skipping %s archive %s: %s", r.outcome, r.file_path, r.detail)
-    return Ingested(chosen, lines, records, unreadable, short)
+    lines = inp.kept_lines(rules.layout.min_fields)
+    records = line_src.parse_records(lines, rules.layout, gate_members=False).select(*INGEST_COLUMNS)
+    return Ingested(inp.archives, inp.members, lines, records, inp.unreadable, short)
 
 
 def unreadable_with_landing(unreadable: DataFrame, landing: DataFrame) -> DataFrame:
@@ -88,8 +78,6 @@ def register_year_run(spark: SparkSession, landing_root: str, lookup: DataFrame,
     return spark.read.parquet(manifest["final_path"])
 
 
-
-
 def reconcile_landing(spark: SparkSession, landing_root: str, landing: DataFrame, output_root: str,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ingest the landing area and account for every archive.
@@ -105,15 +93,15 @@ def reconcile_landing(spark: SparkSession, landing_root: str, landing: DataFrame
     writers.write_parquet(ing.unreadable, f"{output_root}/rejected_archives")
     writers.write_parquet(ing.short_members, f"{output_root}/rejected_members")
     landed = landing.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-    total = ing.lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_lines"))
+    total = ing.members.groupBy("file_path").agg(F.sum("lines").alias("_lines"))
     skipped = ing.short_members.groupBy("file_path").agg(F.sum("lines").alias("_skipped"))
     account = ing.archives
-    for side in (ing.unreadable.select("file_path", "outcome"), landed, total, skipped):
+    for side in (landed, total, skipped):
         account = account.join(side, "file_path", "left")
     lines, left_out = (F.coalesce(c, F.lit(0)).cast("long") for c in ("_lines", "_skipped"))
     return account.select(
         "file_path", month_from_path("file_path").alias("mes_competencia"), "landed_at",
-        F.coalesce("outcome", F.lit("read")).alias("outcome"), lines.alias("lines"), left_out.alias("skipped_lines"),
+        "outcome", lines.alias("lines"), left_out.alias("skipped_lines"),
         (lines - left_out).alias("records"))
 
 
@@ -132,7 +120,7 @@ def publish_months(spark: SparkSession, landing_root: str, lookup: DataFrame, ar
         geography.load_exceptions(spark, exceptions, rules.code_width), rules), "master")
     for month in months:
         lines = ingest_archives(spark, landing_root, rules, year=year, month=month).lines
-        rows = geography.enrich_geography(build_silver(lines, year, month, rules), master)
+        rows = geography.enrich_geography(build_silver(lines, year, month, rules, gate_members=False), master)
         companies = gold.final_table(rows.withColumn("mes_competencia", F.lit(str(month))), year=year)
         folder = f"ano={year:04d}/mes={month:02d}"
         published = spark.read.parquet(writers.write_parquet(companies, f"{output_root}/companies/{folder}"))

@@ -244,7 +244,8 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas
 
     Returns a manifest of what was written. Only the chosen period's Gold
     partitions are replaced. ``rejects`` and ``short_members`` are what the
-    ingest skipped and warned of. The final table is rebuilt whole from stored Gold,
+    ingest skipped and warned of; with the latter, ``lines`` hold none of their
+    lines. The final table is rebuilt whole from stored Gold,
     since a company's first row can move between months.
     """
     out = config.output_root
@@ -264,7 +265,7 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas
     master = geography.build_geo_master(lkp, auth, exc, rules)
 
     raw = Observation("raw")
-    silver_df = silver.build_silver(lines, config.year, config.month, rules, observation=raw)
+    silver_df = silver.build_silver(lines, config.year, config.month, rules, observation=raw, gate_members=short_members is None)
     gold_df = geography.enrich_geography(silver_df, master)
     gold_root = writers.write_partitioned(gold_df, f"{out}/gold", months=[
         f"{config.year:04d}-{m:02d}" for m in ([config.month] if config.month else range(1, 13))])

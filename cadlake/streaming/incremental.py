@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cadlake.config import DEFAULT_RULES, SILVER_COLUMNS, Rules
 from cadlake.operators.silver import build_silver
 from cadlake.sources import archives
-from cadlake.sources import lines as line_src
 
 
 @dataclass
@@ -59,22 +57,17 @@ def archive_stream(spark: SparkSession, landing_root: str, max_files: int = 1000
 def process_batch(spark: SparkSession, listing: DataFrame, batch_id: int, layout: StreamLayout,
                   year: int, rules: Rules) -> None:
     """Run the batch pipeline on one micro-batch of archives; idempotent per batch."""
-    inp = archives.read_archives(spark, "", listing=listing)
-    inp.unpacked = inp.unpacked.persist(StorageLevel.MEMORY_AND_DISK)
-    lines = inp.lines
+    min_fields = rules.layout.min_fields
     processed = listing.select("file_path", "modificationTime", F.lit(batch_id).alias("committed_batch"))
-    try:
-        # A batch that runs again isn't whole until its end.
-        processed.limit(0).write.mode("overwrite").parquet(_batch_path(layout, "processed", batch_id))
-        silver = build_silver(lines, year, rules=rules)
-        silver.write.mode("overwrite").parquet(_batch_path(layout, "silver", batch_id))
-        short = line_src.short_members(lines, rules.layout.min_fields, with_line_counts=True)
-        short.write.mode("overwrite").parquet(_batch_path(layout, "short_members", batch_id))
-        inp.unreadable.write.mode("overwrite").parquet(_batch_path(layout, "unreadable", batch_id))
-        update_month_counts(spark, layout, batch_id)
-        processed.write.mode("overwrite").parquet(_batch_path(layout, "processed", batch_id))
-    finally:
-        inp.unpacked.unpersist()
+    # A batch that runs again isn't whole until its end.
+    processed.limit(0).write.mode("overwrite").parquet(_batch_path(layout, "processed", batch_id))
+    inp = archives.read_archives(spark, "", listing)
+    silver = build_silver(inp.kept_lines(min_fields), year, rules=rules, gate_members=False)
+    silver.write.mode("overwrite").parquet(_batch_path(layout, "silver", batch_id))
+    inp.short_members(min_fields).write.mode("overwrite").parquet(_batch_path(layout, "short_members", batch_id))
+    inp.unreadable.write.mode("overwrite").parquet(_batch_path(layout, "unreadable", batch_id))
+    update_month_counts(spark, layout, batch_id)
+    processed.write.mode("overwrite").parquet(_batch_path(layout, "processed", batch_id))
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

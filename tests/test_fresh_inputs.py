@@ -66,8 +66,8 @@ def test_damaged_archive_is_one_reject_and_the_rest_is_read(spark):
 def test_storage_error_fails_the_task(spark):
     from cadlake.sources import archives
 
-    listing = spark.createDataFrame([("/no/such/archive.zip", "ano=2025/mes=01/archive.zip")], "path string, file_path string")
-    with pytest.raises(Exception, match="No such file"):
+    listing = spark.createDataFrame([("/no/such/archive.zip", "ano=2025/mes=01/archive.zip", 9)], "path string, file_path string, length long")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         archives.read_archives(spark, "", listing).lines.count()
 
 
@@ -80,7 +80,7 @@ def test_month_run_opens_only_its_month_and_keeps_the_others(spark):
         out.write(b"never opened")
     found = ingest.ingest_archives(spark, root, lines_path=lines, year=2025, month=2)
     assert [r.cnpj_basico for r in found.records.collect()] == ["00000002"] and found.unreadable.count() == 0
-    assert spark.read.parquet(lines).count() == 2
+    assert spark.read.parquet(f"{lines}/kind=lines").count() == 2
 
 
 def test_month_without_rows_becomes_empty(spark):
