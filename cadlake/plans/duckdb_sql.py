@@ -611,3 +611,35 @@ SELECT number, cnae_principal, cnae_secundario, e.uf, m.nome_mun_rfb, m.codigo_i
 FROM e LEFT JOIN master_one m ON m.cod_mun_rfb = e.cod_mun_rfb AND m.uf_ibge = e.uf
 QUALIFY row_number() OVER (PARTITION BY number ORDER BY mes_competencia NULLS LAST, e.uf NULLS LAST,
   e.cod_mun_rfb NULLS LAST, cnae_principal NULLS LAST, cnae_secundario NULLS LAST) = 1"""
+
+# Each company's row after every merge, from all rows merged until then.
+_AFTER_MERGES = """
+, merges AS (SELECT unnest(range(1, 13)) AS release),
+steps AS (SELECT *, {step} AS step FROM gold WHERE cnpj_basico IS NOT NULL),
+tables AS (SELECT m.release, s.cnpj_basico, cnae_principal, cnae_secundario, uf, nome_municipio_rfb, codigo_ibge_7, mes_competencia
+  FROM merges m JOIN steps s ON s.step <= m.release
+  QUALIFY row_number() OVER (PARTITION BY m.release, s.cnpj_basico ORDER BY mes_competencia {order} NULLS LAST, uf NULLS LAST,
+    cod_mun_rfb NULLS LAST, cnae_principal NULLS LAST, cnae_secundario NULLS LAST) = 1)"""
+
+PUBLISH_CHANGE_FEED_SQL = REGISTER_CTES + _AFTER_MERGES.format(
+    order="", step="CASE right(mes_competencia, 2) WHEN '01' THEN 1 WHEN '02' THEN 12 ELSE CAST(right(mes_competencia, 2) AS INT) - 1 END") + """
+SELECT CAST(t.release AS INT) AS release, CASE WHEN b.cnpj_basico IS NULL THEN 'added' ELSE 'replaced' END AS change, t.cnpj_basico,
+  t.cnae_principal, t.cnae_secundario, t.uf, t.nome_municipio_rfb, t.codigo_ibge_7, t.mes_competencia
+FROM tables t LEFT JOIN tables b ON b.release = t.release - 1 AND b.cnpj_basico = t.cnpj_basico
+WHERE b.cnpj_basico IS NULL OR (t.cnae_principal, t.cnae_secundario, t.uf, t.nome_municipio_rfb, t.codigo_ibge_7, t.mes_competencia)
+  IS DISTINCT FROM (b.cnae_principal, b.cnae_secundario, b.uf, b.nome_municipio_rfb, b.codigo_ibge_7, b.mes_competencia)"""
+
+MAINTAIN_CITY_SUMMARY_SQL = REGISTER_CTES + _AFTER_MERGES.format(
+    order="DESC", step="CAST(right(mes_competencia, 2) AS INT)") + """
+, cities AS (SELECT release, cnpj_basico, {'u': uf, 'n': nome_municipio_rfb, 'c': codigo_ibge_7} AS city FROM tables),
+moves AS (
+  SELECT t.release, t.city, 1 AS gained, 0 AS lost FROM cities t LEFT JOIN cities b ON b.release = t.release - 1 AND b.cnpj_basico = t.cnpj_basico
+  WHERE b.cnpj_basico IS NULL OR b.city IS DISTINCT FROM t.city
+  UNION ALL
+  SELECT t.release, b.city, 0, 1 FROM cities t JOIN cities b ON b.release = t.release - 1 AND b.cnpj_basico = t.cnpj_basico
+  WHERE b.city IS DISTINCT FROM t.city),
+summed AS (SELECT release, city, sum(gained) AS gained, sum(lost) AS lost FROM moves GROUP BY ALL),
+held AS (SELECT release, city, count(*) AS companies FROM cities GROUP BY ALL)
+SELECT '2025-' || lpad(CAST(s.release AS VARCHAR), 2, '0'), s.city.u, s.city.n, s.city.c, CAST(gained AS BIGINT), CAST(lost AS BIGINT),
+  coalesce(companies, 0)
+FROM summed s LEFT JOIN held h ON h.release = s.release AND h.city IS NOT DISTINCT FROM s.city"""

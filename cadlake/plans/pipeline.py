@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadlake.config import DEFAULT_RULES, GOLD_COLUMNS, SILVER_COLUMNS, Rules
-from cadlake.operators import diagnostics, geography, gold, quality, repair, silver
+from cadlake.operators import diagnostics, geography, gold, repair, silver
 from cadlake.operators.joins import stored_side
 from cadlake.plans.layers import RegisterLayers
 from cadlake.session import checkpoint_root
-from cadlake.sinks import writers
+from cadlake.sinks import assets, writers
 from cadlake.sources import lines as line_src
 
 log = logging.getLogger(__name__)
@@ -180,31 +180,6 @@ def rerun_month(layers: RegisterLayers, month: int, gold_root: str, final_root:
     return layers.spark.read.parquet(final_root)
 
 
-def upsert_months(layers: RegisterLayers, state_root: str, order: list[int] | None = None) -> DataFrame:
-    """Merge each month's Gold into a keyed table of first rows, one month at a
-    time, and publish it in the contract. The months are taken in ``order``
-    (latest first by default, to show the result does not depend on it).
-
-    Gold is stored by month first, so each merge reads one month partition.
-    Each merge writes a new version of the keyed table, from which the
-    published table, always at ``final``, is replaced.
-    """
-    spark = layers.spark
-    gold_root = f"{state_root}/gold"
-    writers.write_partitioned(layers.gold, gold_root)
-    stored = writers.read_partitioned(spark, gold_root, gold_schema(layers.gold))
-    months = order or list(range(12, 0, -1))
-    current = None
-    for i, m in enumerate(months):
-        incoming = stored.where((F.col("ano") == f"{layers.year:04d}") & (F.col("mes") == f"{m:02d}")).select(*GOLD_COLUMNS)
-        merged = gold.merge_first(current, incoming)
-        path = f"{state_root}/state/version={i + 1:04d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-        published = writers.write_parquet(gold.project_gold(current.select(*GOLD_COLUMNS)), f"{state_root}/final")
-    return spark.read.parquet(published)
-
-
 def publish_establishments(layers: RegisterLayers, out: str) -> DataFrame:
     """Publish each establishment's first Gold row under its full number.
 
@@ -246,7 +221,8 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas
     partitions are replaced. ``rejects`` and ``short_members`` are what the
     ingest skipped and warned of; with the latter, ``lines`` hold none of their
     lines. The final table is rebuilt whole from stored Gold,
-    since a company's first row can move between months.
+    since a company's first row can move between months. It replaces the last
+    release only if all its checks pass.
     """
     out = config.output_root
     rules = config.rules
@@ -282,9 +258,8 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas
         manifest["warnings"].append(f"{missing} rows outside exempt states lack an official code")
 
     final = gold.final_table(stored_gold)
-    assets = writers.export_assets(final, f"{out}/final", config.codec, config.sample_rows)
-    manifest["assets"] = {r.asset: r.row_count for r in assets.collect()}
-    published = spark.read.parquet(f"{out}/final/base")
+    written = assets.export_assets(final, f"{out}/final", config.codec, config.sample_rows, release=prefix, rules=rules)
+    manifest["assets"] = {r.asset: r.row_count for r in written.collect()}
     # Silver and Gold hold the same rows (enrichment never adds or drops one).
     counts = [("raw", raw_rows), ("silver", gold_rows), ("gold", gold_rows), ("final", manifest["assets"]["base"])]
     funnel = spark.createDataFrame(counts, "stage STRING, rows BIGINT").withColumn(
@@ -293,8 +268,6 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, lookup: DataFrame, areas
                 "array_position(array('raw','silver','gold','final'), stage)"))), F.lit(0))).cast("double"))
     writers.write_parquet(funnel, f"{out}/stage_counts", config.codec)
     manifest["stage_counts"] = dict(counts)
-    checks = quality.check_rows(published)
-    writers.write_parquet(checks, f"{out}/quality/check_rows", config.codec)
-    manifest["final_path"] = f"{out}/final/base"
+    manifest["final_path"] = f"{assets.published_folder(spark, f'{out}/final')}/base"
     log.info("run finished: %s", manifest)
     return manifest

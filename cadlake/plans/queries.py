@@ -18,7 +18,7 @@ from cadlake.operators.checks import report_when_observed
 from cadlake.operators.joins import stored_side
 from cadlake.plans.layers import RegisterLayers
 from cadlake.session import scratch_path
-from cadlake.sinks import writers
+from cadlake.sinks import assets, writers
 from cadlake.sources import lines as line_src
 
 YEAR = 2025
@@ -498,7 +498,7 @@ def write_parquet_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 def export_assets(spark: SparkSession, root: str) -> DataFrame:
     """Publish the final table, three summaries and a sample; rows per asset."""
-    return writers.export_assets(_layers(spark, root).final, scratch_path(spark, "export"))
+    return assets.export_assets(_layers(spark, root).final, scratch_path(spark, "export"))
 
 
 def final_by_establishment(spark: SparkSession, root: str) -> DataFrame:
@@ -525,9 +525,21 @@ def rerun_month_idempotent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_final_by_company(spark: SparkSession, root: str) -> DataFrame:
-    """Merge each month into the keyed final table in turn."""
-    from cadlake.plans.pipeline import upsert_months
-    return upsert_months(_layers(spark, root), scratch_path(spark, "final-state"))
+    """Merge each month into the keyed final table in turn, the latest first."""
+    from cadlake.plans import company_table
+    return company_table.merged_months(_layers(spark, root), scratch_path(spark, "final-state"), range(12, 0, -1))
+
+
+def publish_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What each merge of a month changes in the company table; February arrives last."""
+    from cadlake.plans import company_table
+    return company_table.change_feed(_layers(spark, root), scratch_path(spark, "change-feed"), [1, *range(3, 13), 2])
+
+
+def maintain_city_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cities that gain or lose companies each month, from a summary that is kept current."""
+    from cadlake.plans import company_table
+    return company_table.city_movements(_layers(spark, root), scratch_path(spark, "city-summary"))
 
 
 def late_archive_months(spark: SparkSession, root: str) -> DataFrame:

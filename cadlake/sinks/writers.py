@@ -10,10 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadlake.config import FINAL_CONTRACT
-from cadlake.operators import diagnostics
-from cadlake.operators.gold import assert_contract
-
 log = logging.getLogger(__name__)
 
 
@@ -105,38 +101,3 @@ def read_sample(spark: SparkSession, path: str, columns: list[str], sep: str = "
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     raw = spark.read.schema(schema).options(header=True, sep=sep, encoding="UTF-8").csv(path)
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
-
-
-ASSETS_SCHEMA = "asset STRING, row_count BIGINT"
-
-
-def export_assets(final: DataFrame, root: str, codec: str = "zstd", sample_rows: int = 100,
-                  contract: T.StructType = FINAL_CONTRACT) -> DataFrame:
-    """Publish the final table, its city, activity and state summaries and a
-    CSV sample under ``root``; returns (asset, row_count) read back from the
-    written files. The schema gate runs first: on a mismatch nothing is
-    written and the job fails.
-
-    The final table is written once and the summaries are computed from the
-    written copy, so the register is not recomputed per asset.
-    """
-    assert_contract(final, contract)
-    spark = final.sparkSession
-    base = write_parquet(final, f"{root}/base", codec)
-    published = spark.read.parquet(base)
-    assets = {
-        "summary_by_city": diagnostics.summary_by_city(published),
-        "distribution_by_activity": diagnostics.distribution_by_activity(published, top=4),
-        "distribution_by_state": diagnostics.distribution_by_state(published),
-    }
-    for name, df in assets.items():
-        write_parquet(df, f"{root}/{name}", codec)
-    write_sample(published, f"{root}/sample", sample_rows)
-
-    def counted(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("asset"), "row_count")
-
-    out = counted("base", spark.read.parquet(base))
-    for name in assets:
-        out = out.unionByName(counted(name, spark.read.parquet(f"{root}/{name}")))
-    return out.unionByName(counted("sample", read_sample(spark, f"{root}/sample", published.columns)))

@@ -17,7 +17,7 @@ import pytest
 from cadlake.functions.columns import name_key
 from cadlake.plans import ingest
 from cadlake.plans import queries as q
-from cadlake.sinks import writers
+from cadlake.sinks import assets, writers
 from tests.conftest import tables_root
 
 
@@ -158,5 +158,6 @@ def test_production_run_of_one_month(spark):
     assert {r.stage: r.rows for r in read("stage_counts").collect()} == {"raw": 3, "silver": 3, "gold": 3, "final": 2}
     assert [r.file_path for r in read("rejects/unreadable_archives").collect()] == ["ano=2025/mes=02/note.zip"]
     assert [(r.member_name, r.n_fields) for r in read("rejects/short_members").collect()] == [("S.ESTABELE", 29)]
-    assert [r.companies for r in read("final/summary_by_city").collect()] == [2]
-    assert writers.read_sample(spark, f"{out}/final/sample", final.columns).count() == 2
+    folder = assets.published_folder(spark, f"{out}/final")
+    assert [r.companies for r in spark.read.parquet(f"{folder}/summary_by_city").collect()] == [2]
+    assert writers.read_sample(spark, f"{folder}/sample", final.columns).count() == 2
