@@ -38,8 +38,11 @@ LENGTH = 400
 ANCHOR = 64
 SPAN = LENGTH - ANCHOR + 1
 
+# Bytes of text whose places are looked at together; the work arrays take about 120 times that.
+PIECE = 1 << 18
+
 # Bytes of suffixes that a task sorts at a time, and suffixes that one merge takes on average.
-RUN_BYTES = 64 << 20
+RUN_BYTES = 16 << 20
 MERGED = 20_000
 
 # Places of one anchor up to which its suffixes meet in one task.
@@ -57,6 +60,21 @@ def _sliding(values: np.ndarray, best: np.ufunc, edge: int) -> np.ndarray:
     return best(behind[:n], ahead[SPAN - 1:SPAN - 1 + n])
 
 
+def pieces(column: pa.Array) -> Iterator[tuple[bytesview.Texts, int]]:
+    """The texts in small pieces, and where in its text a piece begins.
+
+    A long text comes in several pieces. Each has all strings that start in it
+    and not in the next one, so every string is in exactly one.
+    """
+    for texts in bytesview.chunks(column, lower=False, size=PIECE):
+        if len(texts) > 1 or len(texts.data) <= PIECE + LENGTH:
+            yield texts, 0
+            continue
+        for first in range(0, len(texts.data) - LENGTH + 1, PIECE):
+            data = texts.data[first:first + PIECE + LENGTH - 1]
+            yield bytesview.Texts(texts.first, data, np.array([0, len(data)])), first
+
+
 def anchors(texts: bytesview.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each place: the hash of the anchor-sized string there, that of the
     anchor of the string starting there, and whether one starts there."""
@@ -74,7 +92,7 @@ def anchors(texts: bytesview.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in bytesview.chunks(batch.column(1), lower=False):
+        for texts, _ in pieces(batch.column(1)):
             hashes, least, starts = anchors(texts)
             # A place is an anchor if a string that contains it has no smaller hash.
             held = np.where(starts, least, 0).astype(np.uint64)
@@ -177,7 +195,7 @@ def _suffixes(merges: int):
         """Sorted runs of the suffixes with repeated anchors."""
         held, size = defaultdict(list), 0
         for batch in batches:
-            for texts in bytesview.chunks(batch.column(1), lower=False):
+            for texts, begin in pieces(batch.column(1)):
                 _, least, starts = anchors(texts)
                 for k in range(len(texts)):
                     a, b = texts.offsets[k], texts.offsets[k + 1]
@@ -193,7 +211,7 @@ def _suffixes(merges: int):
                     for i, j in zip(first[known].tolist(), last[known].tolist(), strict=True):
                         string = int(own[i]).to_bytes(8, "big") + data[i:j + LENGTH]
                         size += 0 if string in held else len(string)
-                        held[string].append((key, i, copies))
+                        held[string].append((key, begin + i, copies))
                 if size > RUN_BYTES:
                     yield from run(held)
                     held, size = defaultdict(list), 0
@@ -250,14 +268,14 @@ def _merge_group(group: pa.Table) -> pa.Table:
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every string with one of the given anchors: its text, start and hash."""
     for batch in batches:
-        for texts in bytesview.chunks(batch.column(1), lower=False):
+        for texts, begin in pieces(batch.column(1)):
             _, least, starts = anchors(texts)
             wanted = batch.column(3).slice(texts.first, len(texts)).flatten().to_numpy()
             at = np.flatnonzero(starts & np.isin(least.view(np.int64), wanted))
             owner = np.searchsorted(texts.offsets, at, "right") - 1
             row = pa.array(owner + texts.first)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), pa.array(at - texts.offsets[owner]), batch.column(2).take(row),
+                [batch.column(0).take(row), pa.array(begin + at - texts.offsets[owner]), batch.column(2).take(row),
                  pa.array(least[at].view(np.int64)), pa.array(texts.range_hashes(at, at + LENGTH).view(np.int64))],
                 ["text_key", "start", "copies", "anchor", "hash"])
 
@@ -274,6 +292,17 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["text_key", "first", "last"])
 
 
+def covered(ranges: pa.StructArray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the maximal runs of bytes under strings whose starts are given as ranges."""
+    if ranges is None or not len(ranges):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts, ends = ranges.field(0).to_numpy(), ranges.field(1).to_numpy() + LENGTH
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.concatenate([[True], starts[1:] > ends[:-1]])
+    return starts[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = bytesview.flat(batch.column(1))
@@ -281,18 +310,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(len(batch)):
             text = data[offsets[k]:offsets[k + 1]]
             ranges = batch.column(2)[k]
-            if ranges.is_valid and len(ranges.values):
-                change = np.zeros(len(text) + 1, np.int64)
-                np.add.at(change, ranges.values.field(0).to_numpy(), 1)
-                np.add.at(change, ranges.values.field(1).to_numpy() + LENGTH, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                removed.append(int(gone.sum()))
-                spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-                text = text[~gone]
-            else:
-                removed.append(0)
-                spans.append(0)
-            texts.append(text.tobytes())
+            starts, ends = covered(ranges.values if ranges.is_valid else None)
+            removed.append(int((ends - starts).sum()))
+            spans.append(len(starts))
+            texts.append(b"".join(text[a:b].tobytes() for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(text)], strict=True)))
             digests.append(hashlib.sha256(texts[-1]).hexdigest())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
