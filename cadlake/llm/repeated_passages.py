@@ -48,6 +48,9 @@ MERGED = 20_000
 # Places of one anchor up to which its suffixes meet in one task.
 CROWD = 4096
 
+# Strings of more common anchors that a task compares with each other before they are counted.
+HELD = 1 << 20
+
 
 def _sliding(values: np.ndarray, best: np.ufunc, edge: int) -> np.ndarray:
     """``best`` (minimum or maximum) of each ``SPAN`` consecutive values, by their first place."""
@@ -265,25 +268,47 @@ def _merge_group(group: pa.Table) -> pa.Table:
     return pa.table({"text_key": joined(out_key), "first": joined(out_first), "last": joined(out_last)})
 
 
+USES = "anchor long, hash long, copies long, text_key array<long>, start array<long>"
+
+
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string with one of the given anchors: its text, start and hash."""
+    """Every string with one of the given anchors, by its hash: how many texts have it, and where.
+
+    Some texts at a time give one row for each distinct string, however many of them hold it.
+    """
+    def distinct(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        anchor, string, row, start = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort((string, anchor))
+        anchor, string, row, start = anchor[order], string[order], row[order], start[order]
+        key, copies = (batch.column(k).to_numpy()[row] for k in (0, 2))
+        first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (string[1:] != string[:-1])])[:len(row)])
+        bounds = pa.array(np.append(first, len(row)), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(anchor[first]), pa.array(string[first]), pa.array(np.add.reduceat(copies, first) if len(first) else copies),
+             pa.ListArray.from_arrays(bounds, pa.array(key)), pa.ListArray.from_arrays(bounds, pa.array(start))],
+            ["anchor", "hash", "copies", "text_key", "start"])
+
     for batch in batches:
+        found, held = [], 0
         for texts, begin in pieces(batch.column(1)):
             _, least, starts = anchors(texts)
             wanted = batch.column(3).slice(texts.first, len(texts)).flatten().to_numpy()
             at = np.flatnonzero(starts & np.isin(least.view(np.int64), wanted))
             owner = np.searchsorted(texts.offsets, at, "right") - 1
-            row = pa.array(owner + texts.first)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), pa.array(begin + at - texts.offsets[owner]), batch.column(2).take(row),
-                 pa.array(least[at].view(np.int64)), pa.array(texts.range_hashes(at, at + LENGTH).view(np.int64))],
-                ["text_key", "start", "copies", "anchor", "hash"])
+            found.append((least[at].view(np.int64), texts.range_hashes(at, at + LENGTH).view(np.int64),
+                          owner + texts.first, begin + at - texts.offsets[owner]))
+            held += len(at)
+            if held > HELD:
+                yield distinct(batch, found)
+                found, held = [], 0
+        if held:
+            yield distinct(batch, found)
 
 
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Single starts as ranges, as far as neighbours come together."""
     for batch in batches:
-        key, start = (batch.column(k).to_numpy() for k in range(2))
+        key, start = (batch.column(k).flatten().to_numpy() for k in range(2))
         order = np.lexsort((start, key))
         key, start = key[order], start[order]
         first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)])[:len(key)])
@@ -352,8 +377,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                             "text_key array<long>, start array<long>, copies array<long>, uses array<int>"))
     ranges = suffixes.groupBy("merge").applyInArrow(_merge_group, "text_key long, first long, last long")
     if crowded:
-        strings = jobs.stored(having("crowded"), "crowded-texts").mapInArrow(
-            _strings, "text_key long, start long, copies long, anchor long, hash long")
+        strings = jobs.stored(having("crowded"), "crowded-texts").mapInArrow(_strings, USES)
         twice = jobs.stored(strings.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).filter("n > 1")
                             .select("anchor", "hash"), "repeated-strings")
         ranges = ranges.unionByName(strings.join(twice, ["anchor", "hash"], "left_semi").select("text_key", "start")

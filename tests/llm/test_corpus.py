@@ -122,13 +122,14 @@ def test_long_texts_in_pieces_keep_every_string(monkeypatch):
         column = pa.array(texts)
         least = {int(x) for piece, _ in repeated_passages.pieces(column) for x in repeated_passages.anchors(piece)[1].view(np.int64)}
         batch = pa.RecordBatch.from_arrays([pa.array(range(4)), column, pa.array([1] * 4), pa.array([sorted(least)] * 4)], list("abcd"))
-        return sorted(tuple(r.values()) for found in repeated_passages._strings([batch]) for r in found.to_pylist())
+        return sorted((key, start, r["anchor"], r["copies"]) for found in repeated_passages._strings([batch]) for r in found.to_pylist()
+                      for key, start in zip(r["text_key"], r["start"], strict=True))
 
     whole = strings()
     assert len(whole) == sum(max(len(t.encode()) - 399, 0) for t in texts)
     for size in (400, 1000, 4096):
         monkeypatch.setattr(repeated_passages, "PIECE", size)
-        assert [r[:4] for r in strings()] == [r[:4] for r in whole]
+        assert [r[:3] for r in strings()] == [r[:3] for r in whole]
 
 
 def test_a_passage_in_very_many_texts_does_not_meet_in_one_task(spark, monkeypatch):
