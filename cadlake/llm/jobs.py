@@ -25,6 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame, name: str) -> None:
+    """Deletes the folder that ``stored`` has written for ``df`` in this run."""
+    spark = df.sparkSession
+    for file in df.inputFiles()[:1]:
+        folder = file.rsplit("/", 1)[0]
+        if f"/scratch/{name}-" in folder:
+            path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(folder))
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def fold(id_column: str, folds: int) -> Column:
     """The fold of a row, from its id as text (no id: that of an empty text)."""
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % folds

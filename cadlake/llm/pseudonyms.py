@@ -12,11 +12,15 @@ or times, say) and stay.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.llm import jobs
 
+KEY_SETTING = "spark.cadlake.pseudonyms.key"
+
 ROUNDS = 8
 
 # What is replaced, in order of precedence. Each begins where no longer word or
@@ -154,6 +158,15 @@ def pseudonymised(docs: DataFrame, key: str, text_column: str = "text") -> DataF
     return docs.withColumn(text_column, F.when(text.rlike(HINT), _filled(text, ANY, values)).otherwise(text))
 
 
-def corpus_pseudonyms(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
+def secret_key(spark: SparkSession) -> str:
+    """The secret that the session's setting ``spark.cadlake.pseudonyms.key`` holds.
+
+    Without one, a new random secret is drawn: equal values then stay linked
+    within one result, but not from run to run, and nobody can reverse them.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+
+
+def corpus_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
     """All documents below ``root`` with pseudonyms for personal values."""
-    return pseudonymised(jobs.table(spark, root, "documents"), key)
+    return pseudonymised(jobs.table(spark, root, "documents"), secret_key(spark))

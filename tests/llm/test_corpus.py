@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import random
 import re
 
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cadlake.llm import (chat, context_tree, decontamination, language_model, near_duplicates, packing, pseudonyms,
+from cadlake.llm import (chat, context_tree, decontamination, jobs, language_model, near_duplicates, packing, pseudonyms,
                          quality, repeated_passages, token_counts, toxicity)
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -115,6 +116,27 @@ def test_repeated_passages(docs, monkeypatch, crowd):
     same([(*r[:5], bytes(r.kept)) for r in repeated_passages.without_repeats(docs).collect()], wanted)
 
 
+def test_pseudonyms_take_their_secret_from_the_session(spark, tmp_path):
+    spark.createDataFrame([(1, "card 4111 1111 1111 1111"), (2, "card 4111 1111 1111 1111")], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    texts = lambda: {r.text for r in pseudonyms.corpus_pseudonyms(spark, str(tmp_path)).collect()}
+    once, again = texts(), texts()
+    assert len(once) == len(again) == 1 and once != again
+    spark.conf.set(pseudonyms.KEY_SETTING, "made up")
+    assert texts() == texts()
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
+def test_stored_tables_can_be_discarded(spark):
+    table = jobs.stored(spark.range(3), "short-lived")
+    folder = table.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    assert os.path.isdir(folder)
+    jobs.discard(table, "another")
+    assert os.path.isdir(folder)
+    jobs.discard(table, "short-lived")
+    assert not os.path.exists(folder)
+
+
 def test_long_texts_in_pieces_keep_every_string(monkeypatch):
     texts = [words(6, 3000), "short", words(7, 900), words(6, 3000)]
 
@@ -375,3 +397,25 @@ def test_empty_tables(spark, docs):
                    pseudonyms.pseudonymised(none, "k"),
                    chat.maximal_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))):
         assert result.count() == 0
+
+
+def test_pipeline_keeps_clean_documents_and_no_raw_text(spark, tmp_path):
+    """Five stages in a row: toxic, copied and contaminated documents go, and no stored text holds the card number."""
+    import glob
+
+    import pandas as pd
+
+    passage = words(50, 30)
+    texts = [words(100 + k, 120) + " card 4111111111111111" for k in range(300)]
+    texts += [texts[0], words(60, 60) + " " + passage] + [words(1000 + k, 60) + " zornig" * 12 for k in range(150)]
+    rows = [(k, t, "en", "s", len(t)) for k, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("b", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(k, 1, int(k >= 302)) for k in range(452)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    scratch = spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/scratch"
+    known = set(glob.glob(f"{scratch}/*"))
+    kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert 301 not in kept and len(kept & {0, 300}) == 1 and len(kept & set(range(1, 300))) >= 295
+    assert len(kept & set(range(302, 452))) <= 5
+    stages = [f for f in set(glob.glob(f"{scratch}/*")) - known if f.split("/")[-1].rsplit("-", 1)[0] in dict(corpus_pipeline.STAGES)]
+    assert len(stages) == 1 and not pd.read_parquet(stages[0])["text"].str.contains("4111111111111111").any()
