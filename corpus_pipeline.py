@@ -28,7 +28,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal values get pseudonyms of the same format."""
-    return pseudonyms.pseudonymised(docs, key="corpus")
+    return pseudonyms.pseudonymised(docs, pseudonyms.secret_key(spark))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents below ``sf_dir``; each result is stored for the next."""
-    docs = jobs.table(spark, sf_dir, "documents")
+    """All stages over the documents below ``sf_dir``; each result is stored for the next.
+
+    A stored result is deleted once the next one is there, so texts with
+    personal values don't outlast the run.
+    """
+    docs, before = jobs.table(spark, sf_dir, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = jobs.stored(stage(spark, docs, sf_dir), name)
+        kept = jobs.stored(stage(spark, docs, sf_dir), name)
+        if before:
+            jobs.discard(docs, before)
+        docs, before = kept, name
     return STAGES[-1][1](spark, docs, sf_dir)
