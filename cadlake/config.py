@@ -47,8 +47,10 @@ class RegisterLayout:
     cnpj_basico: int = 0
     cnpj_ordem: int = 1
     cnpj_dv: int = 2
+    matriz_filial: int = 3
     situacao_cadastral: int = 5
     motivo_situacao: int = 7
+    data_inicio: int = 10
     cnae_principal: int = 11
     cnae_secundario: int = 12
     uf: int = 19

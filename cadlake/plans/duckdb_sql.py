@@ -643,3 +643,42 @@ held AS (SELECT release, city, count(*) AS companies FROM cities GROUP BY ALL)
 SELECT '2025-' || lpad(CAST(s.release AS VARCHAR), 2, '0'), s.city.u, s.city.n, s.city.c, CAST(gained AS BIGINT), CAST(lost AS BIGINT),
   coalesce(companies, 0)
 FROM summed s LEFT JOIN held h ON h.release = s.release AND h.city IS NOT DISTINCT FROM s.city"""
+
+COMPANY_OUTCOMES_SQL = REGISTER_CTES + f"""
+, every AS (
+  SELECT month, m.file_path IS NOT NULL AS short, {_clean('f[1]')} AS cnpj_basico,
+    {_clean('f[12]')} AS cnae_principal, {_clean('f[13]')} AS cnae_secundario
+  FROM (SELECT *, {_MONTH} AS month FROM split) s
+  LEFT JOIN short_members m ON s.file_path = m.file_path AND s.member_name = m.member_name)
+SELECT cnpj_basico, CASE WHEN cnpj_basico IN (SELECT CNPJ_COMPLETO FROM final) THEN 'published'
+  WHEN bool_or(coalesce(month LIKE '2025-%', false) AND NOT short AND ({_PRIMARY} OR {_SECONDARY})) THEN 'inactive'
+  WHEN bool_or(coalesce(month LIKE '2025-%', false) AND NOT short) THEN 'other_activity'
+  WHEN bool_or(coalesce(month LIKE '2025-%', false)) THEN 'skipped_file' ELSE 'other_period' END,
+  count(*), min(month), max(month)
+FROM every WHERE cnpj_basico IS NOT NULL GROUP BY cnpj_basico"""
+
+# Establishments with all their records of their latest month.
+_LATEST_RECORDS = f"""
+, own AS (
+  SELECT {_MONTH} AS month, {_clean('f[1]')} AS cnpj_basico, {_clean('f[2]')} AS branch, {_clean('f[3]')} AS digits, {_clean('f[4]')} AS kind,
+    {_clean('f[6]')} AS status, {_clean('f[11]')} AS opened, {_clean('f[12]')} AS cnae_principal, {_clean('f[13]')} AS cnae_secundario,
+    upper({_clean('f[20]')}) AS uf, {_zfill(_clean('f[21]'))} AS cod_mun_rfb
+  FROM split s ANTI JOIN short_members m ON s.file_path = m.file_path AND s.member_name = m.member_name),
+latest AS (SELECT * FROM own WHERE month LIKE '2025-%' AND cnpj_basico IS NOT NULL AND branch IS NOT NULL AND digits IS NOT NULL
+  QUALIFY month = max(month) OVER (PARTITION BY cnpj_basico, branch, digits))"""
+
+OPENINGS_BY_ACTIVITY_SQL = REGISTER_CTES + _LATEST_RECORDS + f"""
+, one AS (SELECT cnpj_basico, branch, digits, min({{'s': status, 'p': cnae_principal, 'o': opened}}) AS v FROM latest GROUP BY ALL
+  HAVING count(DISTINCT {{'s': status, 'p': cnae_principal, 'o': opened}}) = 1)
+SELECT v.p, CAST(CASE WHEN regexp_full_match(v.o, '[0-9]{{8}}') THEN year(try_strptime(v.o, '%Y%m%d')) END AS INT) AS start_year,
+  count(*), count(*) FILTER (v.s = '02')
+FROM one WHERE list_contains({_CODES}, v.p) GROUP BY ALL"""
+
+BRANCH_NETWORK_SQL = REGISTER_CTES + _LATEST_RECORDS + f"""
+, states AS (SELECT DISTINCT cnpj_basico, branch, digits, status, kind, cnae_principal, cnae_secundario, uf, cod_mun_rfb FROM latest),
+one AS (SELECT * FROM states QUALIFY count(*) OVER (PARTITION BY cnpj_basico, branch, digits) = 1),
+placed AS (SELECT o.*, m.codigo_ibge_7 AS city FROM one o JOIN master_one m ON o.cod_mun_rfb = m.cod_mun_rfb AND o.uf = m.uf_ibge
+  WHERE o.status = '02' AND m.codigo_ibge_7 IS NOT NULL)
+SELECT h.city, b.city, count(DISTINCT (b.cnpj_basico, b.branch, b.digits)), count(DISTINCT b.cnpj_basico)
+FROM placed h JOIN (SELECT * FROM placed WHERE kind = '2' AND ({_PRIMARY} OR {_SECONDARY})) b ON h.cnpj_basico = b.cnpj_basico
+WHERE h.kind = '1' GROUP BY ALL"""

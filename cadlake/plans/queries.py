@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.config import GOLD_COLUMNS
-from cadlake.operators import analytics, diagnostics, geography, gold, quality, repair, silver
+from cadlake.operators import analytics, companies, diagnostics, geography, gold, quality, repair, silver
 from cadlake.operators.checks import report_when_observed
 from cadlake.operators.joins import stored_side
 from cadlake.plans.layers import RegisterLayers
@@ -450,6 +450,24 @@ def establishment_history(spark: SparkSession, root: str) -> DataFrame:
         spark, root, "cnpj_basico", "cnpj_ordem", "cnpj_dv", *analytics.VERSION_FIELDS)))
 
 
+def company_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """For every company, whether it is in the final table and, if not, which rule kept it out."""
+    return companies.company_outcomes(_layers(spark, root).lines, YEAR)
+
+
+def openings_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Establishments of each target activity by year of opening."""
+    return companies.openings_by_activity(_year_records(
+        spark, root, *companies.ESTABLISHMENT, "situacao_cadastral", "cnae_principal", "data_inicio"))
+
+
+def branch_network(spark: SparkSession, root: str) -> DataFrame:
+    """Cities linked by companies: head office in one, branches in the other."""
+    fields = ("situacao_cadastral", "matriz_filial", "cnae_principal", "cnae_secundario", "uf", "cod_mun_rfb")
+    records = silver.normalize_keys(_year_records(spark, root, *companies.ESTABLISHMENT, *fields))
+    return companies.branch_network(geography.enrich_geography(companies.latest_state(records, fields), _layers(spark, root).master))
+
+
 def _establishment_records(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     return line_src.select_period(line_src.parse_records(
