@@ -106,7 +106,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
           label_column: str = "toxic") -> Classifiers:
     """Learn from ``docs`` whose fold isn't 0; ``labels`` has the ids of labelled ones.
 
-    Only label 1 marks examples. The class prior is the share of label 1 among
+    The words to go by are chosen from counts over all these texts; only the
+    weights are fitted on a sample. Only label 1 marks examples. The class prior is the share of label 1 among
     the labelled rows. Rows without an id or text teach nothing. Without any
     toxic example every text scores the prior.
     """
@@ -119,10 +120,10 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     rows = texts.count()
     order = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
-    # About TOXIC_SAMPLE ids at most go to every task; the texts stay where they are.
-    chosen_ids = F.broadcast(known.filter("toxic = 1").filter(order < TOXIC_SAMPLE / max(positives, 1)).select("id"))
-    toxic = (texts.join(chosen_ids, "id", "left_semi")
-             .select(F.lit(True).alias("toxic"), "text"))
+    # Stored, the ids have a known size: Spark sends few of them to every task, and the texts stay where they are.
+    toxic_ids = jobs.stored(known.filter("toxic = 1").select("id"), "toxic-ids")
+    every_toxic = texts.join(toxic_ids, "id", "left_semi")
+    toxic = every_toxic.filter(order < TOXIC_SAMPLE / max(positives, 1)).select(F.lit(True).alias("toxic"), "text")
     rest = texts.filter(order < UNLABELLED_SAMPLE / max(rows, 1)).select(F.lit(False).alias("toxic"), "text")
     sample = jobs.stored(toxic.unionByName(rest).select(F.monotonically_increasing_id().alias("row"), "toxic",
                                                         _word_set("text").alias("words")), "toxicity-sample")
@@ -131,14 +132,17 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         bias = np.zeros((1, FEATURES + 1))
         bias[0, -1] = np.log(prior / (1 - prior))
         return Classifiers(np.zeros(0, np.int64), bias)
+    counts = jobs.stored(
+        every_toxic.select(F.lit(True).alias("toxic"), F.explode(_word_set("text")).alias("word"))
+        .unionByName(texts.select(F.lit(False).alias("toxic"), F.explode(_word_set("text")).alias("word")))
+        .groupBy("word").agg(F.count_if("toxic").alias("a"), F.count_if(~F.col("toxic")).alias("b")), "toxic-words")
+    sizes = {True: every_toxic.count(), False: rows}
     # Words that are commoner in toxic texts than chance allows: the Chernoff
     # bound on the probability, over all words, that an even word looks so.
     share = sizes[True] / (sizes[True] + sizes[False])
     both = F.col("a") + F.col("b")
     chance = (F.col("a") * F.log(F.col("a") / both / share)
               + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / both / (1 - share))).otherwise(0.0))
-    counts = jobs.stored(sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
-                         .agg(F.count_if("toxic").alias("a"), F.count_if(~F.col("toxic")).alias("b")), "toxic-words")
     mostly_toxic = prior * F.col("a") / sizes[True] > 0.5 * F.col("b") / sizes[False]
     telling = counts.filter(mostly_toxic & (F.col("a") > share * both) & (chance > float(np.log(100 * max(counts.count(), 1)))))
     features = np.sort(telling.orderBy(chance.desc(), "word").limit(FEATURES).toArrow()["word"].to_numpy())
