@@ -3,20 +3,21 @@
 The next byte is coded as eight binary decisions. For each decision and each
 context (the preceding bytes, nearest first) a Krichevsky-Trofimov estimate
 predicts the bit from the counts seen in that context; the weighting mixes
-the estimates of all context depths with their exact posterior weights.
+the estimates of all context depths, from none to ``DEPTH`` bytes, with their
+exact posterior weights.
 
-Context bytes are reduced to 32 classes. A context has a node of its own when
-it makes up at least ``1 / RESOLUTION`` of the corpus; the rarer contexts
-below a node share one node. So every byte of the corpus is counted, and the
-tree has at most ``2 * DEPTH * RESOLUTION`` nodes whatever the corpus size.
-The two nearest bytes always split the tree, so its subtrees are independent.
+Context bytes are reduced to 32 classes. Every context that occurs has a node
+of its own, so the tree grows with the corpus. It is cut below the ``SPLIT``
+nearest bytes: the parts below are independent of each other and are worked on
+one by one, and what is above has at most ``32 ** SPLIT`` contexts at a depth.
+
+Keys are sorted integers: the classes of a context in five bits each, nearest
+first, then eight bits for a byte or for a decision within a byte.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
-from dataclasses import dataclass
 
 import numpy as np
 
@@ -24,8 +25,10 @@ from cadlake.llm.bytesview import SPACED, Texts
 
 END = 0x0A
 DEPTH = 6
-SPLIT = 2
-RESOLUTION = 1 << 17
+SPLIT = 3
+
+# A key without these bits is the context of the SPLIT nearest bytes.
+BELOW_SPLIT = 8 + 5 * (DEPTH - SPLIT)
 
 # Classes of lower-cased text: a letter each, then space, signs, digits, the
 # end of a text, and two for the bytes of non-ASCII characters.
@@ -61,77 +64,27 @@ def symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, np.flatnonzero(coded), coded_before
 
 
-def pair_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``(context, byte)`` keys of the texts and how often each occurs.
-
-    A key holds the classes of the preceding bytes, nearest first, in five
-    bits each, then the byte in eight.
-    """
-    data, at, _ = symbols(texts)
+def pair_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each coded byte with its context, and the number of keys before each text."""
+    data, at, before = symbols(texts)
     classes = CLASS[data]
     keys = np.zeros(len(data), np.int64)
     for k in range(1, DEPTH + 1):
         keys <<= 5
         keys[k:] |= classes[:-k]
-    keys = (keys << 8 | data)[at]
-    keys.sort()
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.diff(first, append=len(keys))
-
+    return (keys << 8 | data)[at], before
 
-@dataclass
-class Tree:
-    """The nodes: the root, the frequent contexts, then a rest node for each of them.
 
-    ``child[node, class]`` leads from a context to one a byte longer. Nodes
-    without deeper ones lead to themselves.
-    """
-
-    child: np.ndarray
-    parent: np.ndarray
-    depth: np.ndarray
-
-    nodes: tuple[np.ndarray, np.ndarray]
-
-    def __reduce__(self):
-        """Only the frequent contexts travel; the tables, ten times as large, are built where they are used."""
-        return Tree.of, self.nodes
-
-    @classmethod
-    def of(cls, depth: np.ndarray, context: np.ndarray) -> Tree:
-        """``context`` holds the classes of ``depth`` bytes, nearest first."""
-        nodes = depth, context
-        order = np.lexsort((context, depth))
-        depth, context = np.concatenate([[0], depth[order]]), np.concatenate([[0], context[order]])
-        n = len(depth)
-        code = depth << 40 | context
-        parent = np.zeros(2 * n, np.int32)
-        parent[1:n] = np.searchsorted(code, (depth[1:] - 1) << 40 | context[1:] >> 5)
-        parent[n:] = np.arange(n)
-        child = np.repeat(np.arange(2 * n, dtype=np.int32)[:, None], 32, axis=1)
-        inner = np.flatnonzero(depth < DEPTH)
-        child[inner] = (n + inner)[:, None]
-        child[parent[1:n], context[1:] & 31] = np.arange(1, n)
-        return cls(child, parent, np.concatenate([depth, depth + 1]), nodes)
-
-    def subtrees(self) -> np.ndarray:
-        """For each node, its ancestor at depth ``SPLIT`` (or itself, if higher up)."""
-        top = np.arange(len(self.parent))
-        for _ in range(DEPTH):
-            top = np.where(self.depth[top] > SPLIT, self.parent[top], top)
-        return top
-
-    def leaves(self, contexts: np.ndarray) -> np.ndarray:
-        """The node that each full context (``DEPTH`` classes) ends in."""
-        node = np.zeros(len(contexts), np.int32)
-        for k in range(DEPTH - 1, -1, -1):
-            node = self.child[node, contexts >> 5 * k & 31]
-        return node
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, sorted, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[first], np.diff(first, append=len(keys))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Log-gamma for x >= 0.5 (Stirling's series after a shift by eight)."""
-    y, shift = x + 8, np.zeros_like(x)
+    y, shift = x + 8, np.zeros(len(x))
     for k in range(0, 8, 2):
         shift += np.log((x + k) * (x + k + 1))
     r = 1 / (y * y)
@@ -139,99 +92,78 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + series - shift
 
 
-def _estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of a byte's 255 decisions (level by level), the estimate of a
-    one, and the log probability of all bits seen there."""
-    zeros, ones = [], []
-    for level in range(8):
-        halves = counts.reshape(len(counts), 2**level, 2, 128 >> level).sum(axis=3)
-        zeros.append(halves[:, :, 0])
-        ones.append(halves[:, :, 1])
-    zero, one = np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
-    evidence = np.zeros_like(zero)
-    seen = np.nonzero(zero + one)
-    a, b = zero[seen], one[seen]
-    evidence[seen] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - math.log(math.pi)
-    return (one + 0.5) / (zero + one + 1), evidence
-
-
-def byte_logs(one: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte from the probabilities of its bits."""
-    out = np.zeros((len(one), 256), np.float32)
-    log_one, log_zero = np.log10(one).astype(np.float32), np.log10(1 - one).astype(np.float32)
-    for level in range(8):
-        view, first = out.reshape(len(one), 2**level, 2, 128 >> level), 2**level - 1
-        view[:, :, 0] += log_zero[:, first:first + 2**level, None]
-        view[:, :, 1] += log_one[:, first:first + 2**level, None]
-    return out
+def _climb(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, steps: int):
+    """Weigh the nodes of ``steps`` depths, from the deepest up.
 
+    ``below`` is the log probability that the deeper nodes give to the bits
+    seen (None: there are none). Returns for each depth the counts, the
+    posterior weight of stopping there and the place of each node's parent,
+    then the same four arguments for the next depth.
+    """
+    depths = []
+    for _ in range(steps):
+        weighted = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+        stop = np.ones(len(key))
+        if below is not None:
+            here = weighted - math.log(2)
+            weighted = np.logaddexp(here, below - math.log(2))
+            stop = np.exp(here - weighted)
+        key, parent = np.unique(key >> 13 << 8 | key & 255, return_inverse=True)
+        depths.append((zeros, ones, stop, parent))
+        zeros, ones, below = (np.bincount(parent, x, len(key)) for x in (zeros, ones, weighted))
+    return depths, (key, zeros, ones, below)
+
+
+def _descend(depths: list, zero: np.ndarray, one: np.ndarray, rest: np.ndarray):
+    """Mix the estimates of all depths on the way down.
+
+    ``zero`` and ``one`` are the probabilities of either bit gathered so far,
+    ``rest`` is the weight left for deeper nodes.
+    """
+    for zeros, ones, stop, parent in reversed(depths):
+        share = rest[parent] * stop / (zeros + ones + 1)
+        zero, one = zero[parent] + share * (zeros + 0.5), one[parent] + share * (ones + 0.5)
+        rest = rest[parent] * (1 - stop)
+    return zero, one, rest
+
+
+def _decisions(keys: np.ndarray, counts: np.ndarray, level: int):
+    """One of the eight decisions: its nodes with their counts, the node of each key, and its bit."""
+    byte = keys & 255
+    nodes = keys >> 8 << 8 | 1 << level | byte >> (8 - level)
+    first = np.diff(nodes, prepend=nodes[:1] - 1) != 0
+    place, bit = np.cumsum(first) - 1, byte >> (7 - level) & 1
+    ones = np.bincount(place, counts * bit, first.sum())
+    return (nodes[first], np.bincount(place, counts, first.sum()) - ones, ones), place, bit
 
-def weigh(tree: Tree, leaf: np.ndarray, byte: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mix all depths of one subtree (contexts that share the nearest bytes).
 
-    Takes the counts of each leaf and returns the leaves with, for each, the
-    log10 probability of every next byte.
+def sums_below(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """What the parts below the split pass up: nodes at the split, zeros, ones, log probability below.
+
+    ``keys`` are sorted and hold each part whole.
     """
-    leaves, row = np.unique(leaf, return_inverse=True)
-    tables = np.bincount(row * 256 + byte, count, len(leaves) * 256).reshape(-1, 256)
-    depth = np.maximum(tree.depth[leaves], SPLIT)
-    nodes, estimate, stop, up = {}, {}, {}, {}
-    below_nodes, below_table, below_log = leaves[:0], tables[:0], np.zeros((0, 255))
-    for d in range(DEPTH, SPLIT - 1, -1):
-        # Nodes of this depth: leaves, and parents of the deeper ones.
-        inner = np.zeros(0, np.int64)
-        if len(below_nodes):
-            order = np.argsort(tree.parent[below_nodes], kind="stable")
-            inner, first = np.unique(tree.parent[below_nodes][order], return_index=True)
-            children = np.add.reduceat(below_log[order], first, axis=0)
-            below_table = np.add.reduceat(below_table[order], first, axis=0)
-            up[d + 1] = np.searchsorted(inner, tree.parent[below_nodes])
-        here = depth == d
-        nodes[d] = np.concatenate([inner, leaves[here]])
-        table = np.concatenate([below_table, tables[here]]) if len(inner) else tables[here]
-        estimate[d], evidence = _estimates(table)
-        weighted, stop[d] = evidence.copy(), np.ones_like(evidence)
-        if len(inner):
-            k = len(inner)
-            weighted[:k] = np.logaddexp(evidence[:k], children) - math.log(2)
-            stop[d][:k] = np.exp(evidence[:k] - math.log(2) - weighted[:k])
-        below_nodes, below_table, below_log = nodes[d], table, weighted
-    out, known, rest = {}, None, None
-    for d in range(SPLIT, DEPTH + 1):
-        if not len(nodes[d]):
-            break
-        if known is None:
-            known, rest = np.zeros_like(stop[d]), np.ones_like(stop[d])
-        else:
-            known, rest = known[up[d]], rest[up[d]]
-        known, rest = known + rest * stop[d] * estimate[d], rest * (1 - stop[d])
-        here = np.isin(nodes[d], leaves)
-        out[d] = nodes[d][here], byte_logs(known[here])
-    return np.concatenate([x for x, _ in out.values()]), np.concatenate([x for _, x in out.values()])
-
-
-@dataclass
-class Model:
-    """A tree with its predictions: ``logs[row[node]]`` has the log10 probability of each byte after ``node``."""
-
-    tree: Tree
-    row: np.ndarray
-    logs: np.ndarray
-
-    def __reduce__(self):
-        return Model._unpacked, (self.tree, zlib.compress(self.row.tobytes(), 1), zlib.compress(self.logs.tobytes(), 1))
-
-    @staticmethod
-    def _unpacked(tree: Tree, row: bytes, logs: bytes) -> Model:
-        return Model(tree, np.frombuffer(zlib.decompress(row), np.int32),
-                     np.frombuffer(zlib.decompress(logs), np.float16).reshape(-1, 256))
-
-    def score(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability and number of coded bytes of each text."""
-        data, at, before = symbols(texts)
-        classes = CLASS[data]
-        node = np.zeros(len(data), np.int32)
-        for k in range(1, DEPTH + 1):
-            node[k:] = self.tree.child[node[k:], classes[:-k]]
-        sums = np.concatenate([[0], np.cumsum(self.logs[self.row[node[at]], data[at]], dtype=np.float64)])[before]
-        return np.diff(sums), np.diff(before)
+    parts = [_climb(*_decisions(keys, counts, level)[0], None, DEPTH - SPLIT)[1] for level in range(8)]
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def mix_above(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes at the split, sorted, with the mixture of the depths from none to there."""
+    order = np.argsort(key)
+    depths, (root, *_) = _climb(key[order], zeros[order], ones[order], below[order], SPLIT + 1)
+    return key[order], *_descend(depths, np.zeros(len(root)), np.zeros(len(root)), np.ones(len(root)))
+
+
+def byte_logs(keys: np.ndarray, counts: np.ndarray, above: tuple[np.ndarray, ...]) -> np.ndarray:
+    """log10 probability of the byte of each key after its context.
+
+    Takes what ``sums_below`` took, and the result of ``mix_above``. A key
+    with a count of 0 is only predicted.
+    """
+    logs = np.zeros(len(keys))
+    for level in range(8):
+        nodes, place, bit = _decisions(keys, counts, level)
+        depths, (top, *_) = _climb(*nodes, None, DEPTH - SPLIT)
+        at = np.searchsorted(above[0], top)
+        zero, one, _ = _descend(depths, *(x[at] for x in above[1:]))
+        logs += np.log10(np.where(bit, one[place], zero[place]))
+    return logs

@@ -4,10 +4,12 @@ The model is context-tree weighting (``context_tree``): for every byte it
 mixes the estimates of all context depths, which gives each text's code
 length. Beside it stands a unigram word model, as a base to compare with.
 
-Both learn from all documents outside the held-out fold. Counting passes over
-the corpus once; the counts are summed by Spark. Only the frequent contexts
-and words, whose number is bounded by their share of the corpus, are sent to
-the tasks; the rest of the words is joined.
+Both learn from all documents outside the held-out fold, and both grow with
+the corpus: every context and every word has its own entry. Counting passes
+over the corpus once, and Spark sums the counts. The contexts are then spread
+by their nearest bytes, and each part of the tree is weighed by itself.
+Entries that make up a certain share of the corpus, so that their number is
+bounded, are sent to the tasks that score; the others are joined by key.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +26,14 @@ from cadlake.llm import bytesview, context_tree, jobs
 
 FOLDS = 10
 
-# Words that make up at least this share of the corpus are sent to every task
-# (at most so many, 12 bytes each); rarer ones are joined.
+# Words, and bytes with their context, that make up at least this share of the
+# corpus are sent to every task (at most so many, 12 bytes each); rarer ones
+# are joined.
 WORD_RESOLUTION = 1 << 22
+CONTEXT_RESOLUTION = 1 << 23
 
-CONTEXT, WORD = 0, 1
+# Words are known by hashes with this bit set. Keys of contexts are smaller.
+WORD_BIT = 1 << 62
 
 # Distinct keys a task gathers before it passes them on.
 HELD_KEYS = 1 << 22
@@ -42,69 +48,98 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of contexts with their next byte, and of words."""
-    parts: dict[int, list] = {CONTEXT: [], WORD: []}
+    """Counts of words, and of bytes with their context.
 
-    def passed_on(kind: int) -> Iterator[pa.RecordBatch]:
-        keys, counts = _merged(parts[kind])
-        parts[kind] = []
+    Held-out texts only name the contexts that need a prediction: they count 0.
+    """
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        keys, counts = _merged(parts)
+        parts.clear()
         for k in range(0, len(keys), 1 << 17):
-            part = slice(k, k + (1 << 17))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[part]), kind, np.int32)), pa.array(keys[part]),
-                                              pa.array(counts[part].astype(np.int64))], ["kind", "key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[k:k + (1 << 17)]),
+                                              pa.array(counts[k:k + (1 << 17)].astype(np.int64))], ["key", "n"])
 
     for batch in batches:
-        for texts in bytesview.chunks(batch.column(0)):
-            parts[CONTEXT].append(context_tree.pair_counts(texts))
-            words = texts.words(bytesview.SPACED)
-            hashes = np.sort(words.hashes().view(np.int64))
-            if len(hashes):
-                first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-                parts[WORD].append((hashes[first], np.diff(first, append=len(hashes))))
-            for kind, held in parts.items():
-                if sum(len(k) for k, _ in held) > HELD_KEYS:
-                    parts[kind] = [_merged(held)]
-                    if len(parts[kind][0][0]) > HELD_KEYS // 2:
-                        yield from passed_on(kind)
-    for kind, held in parts.items():
-        if held:
-            yield from passed_on(kind)
-
-
-def _model(counts: DataFrame) -> context_tree.Model:
-    """The context tree of the counted bytes, with its table of predictions."""
-    spark = counts.sparkSession
-    depth = context_tree.DEPTH
-    pairs = counts.filter(F.col("kind") == CONTEXT).select(F.shiftright("key", 8).alias("context"),
-                                                           F.col("key").bitwiseAND(255).alias("byte"), "n")
-    total = pairs.agg(F.sum("n")).first()[0] or 0
-    nodes = (pairs.groupBy("context").agg(F.sum("n").alias("n"))
-             .select(F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("depth"), "context", "n")
-             .groupBy("depth", F.expr(f"shiftright(context, 5 * ({depth} - depth))").alias("context"))
-             .agg(F.sum("n").alias("n"))
-             .filter(F.col("n") * context_tree.RESOLUTION >= total)).toArrow()
-    tree = context_tree.Tree.of(nodes["depth"].to_numpy().astype(np.int64), nodes["context"].to_numpy())
-    shared = spark.sparkContext.broadcast(tree)
-
-    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = shared.value.subtrees()
-        for b in batches:
-            leaf = shared.value.leaves(b.column(0).to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(top[leaf].astype(np.int64)), pa.array(leaf.astype(np.int64)),
-                                              b.column(1), b.column(2)], ["top", "leaf", "byte", "n"])
-
-    def weigh(group: pa.Table) -> pa.Table:
-        leaf, logs = context_tree.weigh(shared.value, *(group[c].to_numpy() for c in ("leaf", "byte", "n")))
-        return pa.table({"leaf": leaf.astype(np.int64), "logs": [x.tobytes() for x in logs.astype(np.float16)]})
-
-    rows = (pairs.mapInArrow(leaves, "top long, leaf long, byte long, n long")
-            .groupBy("top", "leaf", "byte").agg(F.sum("n").alias("n"))
-            .groupBy("top").applyInArrow(weigh, "leaf long, logs binary")).toArrow()
-    row = np.zeros(len(tree.parent), np.int32)
-    row[rows["leaf"].to_numpy()] = np.arange(1, len(rows) + 1)
-    unseen = np.full((1, 256), 8 * np.log10(0.5), np.float16)
-    seen = [np.frombuffer(x.as_buffer(), np.float16).reshape(1, 256) for x in rows["logs"]]
-    return context_tree.Model(tree, row, np.concatenate([unseen, *seen]))
+        for held_out in (False, True):
+            for texts in bytesview.chunks(batch.filter(pc.equal(batch.column(1), held_out)).column(0)):
+                keys, counts = context_tree.distinct(context_tree.pair_keys(texts)[0])
+                parts.append((keys, counts * (not held_out)))
+                if not held_out:
+                    parts.append(context_tree.distinct(_word_keys(texts.words(bytesview.SPACED))))
+                if sum(len(k) for k, _ in parts) > HELD_KEYS:
+                    parts[:] = [_merged(parts)]
+                    if len(parts[0][0]) > HELD_KEYS // 2:
+                        yield from passed_on()
+    if parts:
+        yield from passed_on()
+
+
+def _word_keys(words: bytesview.Words) -> np.ndarray:
+    return words.hashes().view(np.int64) | WORD_BIT
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and counts, cut only where the nearest bytes of the context change."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        keys, counts = (column.to_numpy() for column in batch.columns)
+        if not len(keys):
+            continue
+        last = int(np.searchsorted(keys, keys[-1] >> context_tree.BELOW_SPLIT << context_tree.BELOW_SPLIT))
+        if held and (last or held[-1][0][-1] >> context_tree.BELOW_SPLIT != keys[0] >> context_tree.BELOW_SPLIT):
+            held.append((keys[:last], counts[:last]))
+            yield tuple(np.concatenate(column) for column in zip(*held))
+            held = []
+        elif last:
+            yield keys[:last], counts[:last]
+        held.append((keys[last:], counts[last:]))
+    if held:
+        yield tuple(np.concatenate(column) for column in zip(*held))
+
+
+def _predictions(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (key, n) with ``log``, the log10 probability of each byte after its context.
+
+    Only the nodes above the split meet on the driver; the alphabet bounds their number.
+    """
+    part = F.shiftright("key", context_tree.BELOW_SPLIT)
+    spread = pairs.select("key", "n").repartition(part).sortWithinPartitions("key")
+
+    def upwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in _whole_parts(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in context_tree.sums_below(keys, counts)],
+                                             ["node", "zeros", "ones", "below"])
+
+    nodes = spread.mapInArrow(upwards, "node long, zeros double, ones double, below double").toArrow()
+    above = pairs.sparkSession.sparkContext.broadcast(
+        context_tree.mix_above(*(nodes[c].to_numpy() for c in ("node", "zeros", "ones", "below"))))
+
+    def downwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in _whole_parts(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(counts), pa.array(context_tree.byte_logs(keys, counts, above.value).astype(np.float32))],
+                ["key", "n", "log"])
+
+    return jobs.stored(spread.mapInArrow(downwards, "key long, n long, log float"), "predictions")
+
+
+class _Frequent:
+    """The logs of frequent keys, for sums over each text."""
+
+    def __init__(self, rows: pa.Table):
+        order = np.argsort(rows["key"].to_numpy())
+        self.keys, self.logs = rows["key"].to_numpy()[order], rows["log"].to_numpy()[order].astype(np.float32)
+
+    def sums(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, the sum of the logs found and their number; then the places of all others."""
+        if not len(self.keys):
+            return np.zeros(len(bounds) - 1), np.zeros(len(bounds) - 1, np.int64), np.arange(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        logs = np.concatenate([[0], np.cumsum(np.where(found, self.logs[at], 0), dtype=np.float64)])
+        return np.diff(logs[bounds]), np.diff(np.concatenate([[0], np.cumsum(found)])[bounds]), np.flatnonzero(~found)
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -121,58 +156,65 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = jobs.python_ready(docs)
     held_out = (jobs.fold(id_column, FOLDS) == 0).alias("held_out")
-    learnt = docs.filter(~held_out)
-    counts = jobs.stored(learnt.select(text_column).mapInArrow(_count, "kind int, key long, n long")
-                         .groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-    words = counts.filter(F.col("kind") == WORD)
-    ends = learnt.count()
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    counts = jobs.stored(docs.select(text_column, held_out).mapInArrow(_count, "key long, n long")
+                         .groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts")
+    is_word = F.col("key").bitwiseAND(F.lit(WORD_BIT)) != 0
+    words = counts.filter(is_word).withColumn("log", F.log10(F.col("n") + 0.1))
+    ends = docs.filter(~held_out).count()
+    n_words, distinct, n_bytes = counts.agg(F.coalesce(F.sum(F.when(is_word, F.col("n"))), F.lit(0)), F.count_if(is_word),
+                                            F.coalesce(F.sum(F.when(~is_word, F.col("n"))), F.lit(0))).first()
     total, distinct = n_words + ends, distinct + (ends > 0)
-    is_frequent = F.col("n") * WORD_RESOLUTION >= total
-    frequent = words.filter(is_frequent).select("key", "n").toArrow()
-    order = np.argsort(frequent["key"].to_numpy())
-    model = spark.sparkContext.broadcast((_model(counts), frequent["key"].to_numpy()[order],
-                                          np.log10(frequent["n"].to_numpy()[order] + 0.1).astype(np.float32)))
-    end_log = float(np.log10(ends + 0.1))
+    contexts = _predictions(counts.filter(~is_word))
+    frequent_word = F.col("n") * WORD_RESOLUTION >= total
+    frequent_context = (F.col("n") > 0) & (F.col("n") * CONTEXT_RESOLUTION >= n_bytes)
+    model = spark.sparkContext.broadcast((_Frequent(contexts.filter(frequent_context).select("key", "log").toArrow()),
+                                          _Frequent(words.filter(frequent_word).select("key", "log").toArrow())))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_model, keys, weights = model.value
+        context_logs, word_logs = model.value
         for batch in batches:
             for texts in bytesview.chunks(batch.column(3)):
-                score, coded = bytes_model.score(texts)
+                keys, bounds = context_tree.pair_keys(texts)
+                score, _, others = context_logs.sums(keys, bounds)
+                # A text names each of its rare contexts once, with how often it has it.
+                text = np.searchsorted(bounds, others, "right") - 1
+                rare, times = context_tree.distinct(text << 40 | keys[others])
                 found = texts.words(bytesview.SPACED)
-                hashes = found.hashes().view(np.int64)
-                at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-                known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-                sums = np.concatenate([[0], np.cumsum(np.where(known, weights[at], 0) if len(keys) else known,
-                                                      dtype=np.float64)])[found.bounds]
-                seen = np.concatenate([[0], np.cumsum(known)])[found.bounds]
-                rare = np.flatnonzero(~known)
+                hashes = _word_keys(found)
+                sums, known, others = word_logs.sums(hashes, found.bounds)
                 part = batch.slice(texts.first, len(texts))
+                context_at = np.searchsorted(rare >> 40, np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), part.column(2), pa.array(found.counts() + 1), pa.array(np.diff(seen)),
-                     pa.array(np.diff(sums)), pa.array(score), pa.array(coded),
-                     pa.ListArray.from_arrays(np.searchsorted(rare, found.bounds).astype(np.int32), pa.array(hashes[rare]))],
-                    ["row", "id", "held_out", "n_tokens", "known", "word_logs", "score", "coded", "rare"])
+                    [part.column(0), part.column(1), part.column(2), pa.array(found.counts() + 1), pa.array(known),
+                     pa.array(sums), pa.array(score), pa.array(np.diff(bounds)),
+                     pa.ListArray.from_arrays(context_at, pa.array(rare & (1 << 40) - 1)),
+                     pa.ListArray.from_arrays(context_at, pa.array(times.astype(np.int32))),
+                     pa.ListArray.from_arrays(np.searchsorted(others, found.bounds).astype(np.int32), pa.array(hashes[others]))],
+                    ["row", "id", "held_out", "n_tokens", "known", "word_logs", "score", "coded", "contexts", "times", "words"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
     scored = jobs.stored(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), held_out,
                     F.col(text_column).alias("text"))
-        .mapInArrow(scores, f"row long, id {id_type}, held_out boolean, n_tokens long, known long, word_logs double, "
-                            "score double, coded long, rare array<long>"), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("key"))
-            .join(words.filter(~is_frequent).select("key", "n"), "key", "left")
-            .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("rare_logs"),
-                                F.count("n").alias("rare_known")))
+        .mapInArrow(scores, f"row long, id {id_type}, held_out boolean, n_tokens long, known long, word_logs double, score double, "
+                            "coded long, contexts array<long>, times array<int>, words array<long>"), "scored")
+    rare_contexts = (scored.select("row", F.explode(F.arrays_zip("contexts", "times")).alias("rare"))
+                     .select("row", F.col("rare.contexts").alias("key"), F.col("rare.times").alias("times"))
+                     .join(contexts.filter(~frequent_context).select("key", "log"), "key")
+                     .groupBy("row").agg(F.sum(F.col("log").cast("double") * F.col("times")).alias("rare_score")))
+    rare_words = (scored.select("row", F.explode("words").alias("key"))
+                  .join(words.filter(~frequent_word).select("key", "log"), "key", "left")
+                  .groupBy("row").agg(F.sum(F.coalesce("log", F.log10(F.lit(0.1)))).alias("rare_logs"),
+                                      F.count("log").alias("rare_known")))
     norm = float(np.log10(total + 0.1 * (distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    score = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
+    return (scored.drop("contexts", "times", "words").join(rare_contexts, "row", "left").join(rare_words, "row", "left").select(
         F.col("id").alias(id_column), "held_out", "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("word_logs") + F.coalesce("rare_logs", F.lit(0.0)) + F.lit(end_log)
+        (F.col("word_logs") + F.coalesce("rare_logs", F.lit(0.0)) + F.lit(float(np.log10(ends + 0.1)))
          - F.col("n_tokens") * F.lit(norm)).alias("base_score"),
-        "score", (-F.col("score") / F.lit(float(np.log10(2))) / F.col("coded")).alias("bits_per_byte"))
+        score.alias("score"), (-score / F.lit(float(np.log10(2))) / F.col("coded")).alias("bits_per_byte")))
 
 
 def corpus_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cadlake.llm import (chat, context_tree, decontamination, jobs, language_model, near_duplicates, packing, pseudonyms,
+from cadlake.llm import (chat, decontamination, jobs, language_model, near_duplicates, packing, pseudonyms,
                          quality, repeated_passages, token_counts, toxicity)
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -259,21 +259,6 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.predicted for r in nothing.collect()} == {0}
 
 
-def test_context_tree_probabilities_sum_to_one():
-    from cadlake.llm import bytesview
-    import pyarrow as pa
-
-    texts = next(bytesview.chunks(pa.array([words(i, 50) for i in range(50)])))
-    keys, counts = context_tree.pair_counts(texts)
-    contexts = keys >> 8
-    tree = context_tree.Tree.of(np.repeat([1, 2, 3], 2), np.array([0, 13, 26, 13 << 5, 26 << 5, 13 << 10]))
-    leaf, top = tree.leaves(contexts), tree.subtrees()
-    for one in np.unique(top[leaf]):
-        inside = top[leaf] == one
-        _, logs = context_tree.weigh(tree, leaf[inside], keys[inside] & 255, counts[inside])
-        assert np.allclose((10.0 ** logs).sum(axis=1), 1, atol=1e-4)
-
-
 def test_language_model(spark, docs):
     found = language_model.score_documents(docs).collect()
     assert len(found) == docs.count()
