@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs can't reject more than a few good documents.
 
-Each rule rejects documents where a signal (such as signs per word) is above a
-cutoff. Labelled documents decide the cutoffs, per language and signal: a
-cutoff is allowed when the exact binomial test shows that it rejects at most
-the permitted share of good documents. The tests share one error level over
-all languages and signals; for one signal the cutoffs are tested from lenient
-to strict, up to the first that fails, which needs no further correction. Of
-the allowed cutoffs the most lenient one that rejects the most bad documents
-is used; where none is proven safe, or none rejects any, the rule is off.
+A document is rejected where any of its signals (such as signs per word) is
+above a cutoff. The cutoffs of all signals form steps from lenient to strict,
+and labelled documents decide, per language, which step is used: one is
+allowed when the exact binomial test shows that its cutoffs together reject at
+most the permitted share of good documents. The tests share one error level
+over all languages; within one, the steps are tested from lenient to strict,
+up to the first that fails, which needs no further correction. Of the allowed
+steps the most lenient one that rejects the most bad documents is used; where
+none is proven safe, or none rejects any, the rules are off. With four
+languages, some 110 good labelled documents are enough to prove a step.
 """
 
 from __future__ import annotations
@@ -21,12 +23,12 @@ from cadlake.llm import jobs
 FALSE_REJECTION = 0.04
 ERROR = 0.05
 
-# Signals (columns of ``signals``, per word) and their possible cutoffs, from lenient to strict.
+# Signals (columns of ``signals``, per word) and their cutoffs at each step, from lenient to strict.
 CUTOFFS = {
     "n_symbols": (2.0, 1.0, 0.5, 0.3, 0.2, 0.1),
-    "word_chars": (12.0, 10.0, 9.0, 8.0, 7.0),
-    "n_dup_lines": (0.2, 0.1, 0.05, 0.02),
-    "n_repeat_words": (0.4, 0.3, 0.2, 0.1),
+    "word_chars": (12.0, 11.0, 10.0, 9.0, 8.0, 7.0),
+    "n_dup_lines": (0.3, 0.2, 0.15, 0.1, 0.05, 0.02),
+    "n_repeat_words": (0.45, 0.4, 0.35, 0.3, 0.2, 0.1),
 }
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -94,30 +96,29 @@ def most_rejections(good, share: float, error: float):
 
 def cutoffs(measured: DataFrame, labels: DataFrame, label_id: str = "doc_id", label: str = "quality",
             false_rejection: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
-    """One row per stratum with its cutoff for each signal (null: the rule is off).
+    """One row per stratum with its cutoff for each signal (null: the rules are off).
 
     ``labels`` has 1 for good and 0 for bad documents. Rows that fail
     ``base_failed`` are left out: the cutoffs are for the others.
     """
     known = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(label_id).alias("id")).agg(F.min(label).alias("good"))
     judged = measured.filter(~base_failed()).join(known, "id")
-    counts = [F.count_if(F.col("good") == 1).alias("good")]
-    for signal, steps in CUTOFFS.items():
-        for i, cutoff in enumerate(steps):
-            above = F.col(signal) / F.col("n_words") > cutoff
-            counts += [F.count_if(above & (F.col("good") == 1)).alias(f"{signal}_good_{i}"),
-                       F.count_if(above & (F.col("good") == 0)).alias(f"{signal}_bad_{i}")]
+    counts, steps = [F.count_if(F.col("good") == 1).alias("good")], list(zip(*CUTOFFS.values()))
+    for i, limits in enumerate(steps):
+        above = F.lit(False)
+        for signal, limit in zip(CUTOFFS, limits):
+            above |= F.col(signal) / F.col("n_words") > limit
+        counts += [F.count_if(above & (F.col("good") == 1)).alias(f"good_{i}"),
+                   F.count_if(above & (F.col("good") == 0)).alias(f"bad_{i}")]
     strata = jobs.stored(judged.groupBy("stratum").agg(*counts), "rejections")
-    level = error / (max(strata.count(), 1) * len(CUTOFFS))
-    allowed = strata.withColumn("most", most_rejections(F.col("good"), false_rejection / len(CUTOFFS), level))
-    chosen = []
-    for signal, steps in CUTOFFS.items():
-        # Stricter cutoffs reject no fewer, so all before the first failure are those within the limit.
-        options = F.array(*(F.when((F.col(f"{signal}_good_{i}") <= F.col("most")) & (F.col(f"{signal}_bad_{i}") > 0),
-                                   F.struct(F.col(f"{signal}_bad_{i}").alias("bad"), F.lit(cutoff).alias("cutoff")))
-                            for i, cutoff in enumerate(steps)))
-        chosen.append(F.array_max(options)["cutoff"].alias(f"max_{signal}"))
-    return allowed.select("stratum", *chosen)
+    most = most_rejections(F.col("good"), false_rejection, error / max(strata.count(), 1))
+    # Stricter steps reject no fewer, so all before the first failure are those within the limit.
+    options = F.array(*(F.when((F.col(f"good_{i}") <= F.col("most")) & (F.col(f"bad_{i}") > 0),
+                               F.struct(F.col(f"bad_{i}").alias("bad"), F.lit(-i).alias("lenient"),
+                                        *(F.lit(limit).alias(f"max_{signal}") for signal, limit in zip(CUTOFFS, limits))))
+                        for i, limits in enumerate(steps)))
+    return (strata.withColumn("most", most).select("stratum", F.array_max(options).alias("chosen"))
+            .select("stratum", *(F.col(f"chosen.max_{signal}") for signal in CUTOFFS)))
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",

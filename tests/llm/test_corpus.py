@@ -225,6 +225,36 @@ def test_quality_signals_and_cutoffs(spark, docs):
     assert {(r.doc_id % 5 > 0) == r.kept for r in judged.collect()} == {True}
 
 
+def test_quality_steps_equal_a_plain_choice(spark):
+    """Strata of different sizes, one too small to prove anything and one whose good documents look bad."""
+    from math import comb
+
+    draw, rows, labels = random.Random(8), [], []
+    for stratum, size, odd in (("en", 900, 0.01), ("fr", 150, 0.0), ("es", 60, 0.0), ("de", 400, 0.2)):
+        for _ in range(size):
+            good = draw.random() < 0.85
+            noisy = draw.random() < (odd if good else 0.9)
+            rows.append((len(rows), stratum, 100, draw.randint(15, 290) if noisy else 0, draw.randint(450, 650), draw.randint(0, 1),
+                         draw.randint(0, 12)))
+            labels.append((len(labels), int(good)))
+    columns = "id long, stratum string, n_words long, n_symbols long, word_chars long, n_dup_lines long, n_repeat_words long"
+    found = {r.stratum: tuple(r)[1:] for r in quality.cutoffs(
+        spark.createDataFrame(rows, columns), spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+    for stratum in ("en", "fr", "es", "de"):
+        mine = [(r[3:], labels[r[0]][1]) for r in rows if r[1] == stratum]
+        n, best, chosen = sum(good for _, good in mine), 0, (None,) * 4
+        for limits in zip(*quality.CUTOFFS.values()):
+            rejected = [good for signals, good in mine if any(x / 100 > limit for x, limit in zip(signals, limits))]
+            wrong = sum(rejected)
+            chance = sum(comb(n, k) * 0.04**k * 0.96**(n - k) for k in range(wrong + 1))
+            if chance > 0.05 / 4:
+                break
+            if len(rejected) - wrong > best:
+                best, chosen = len(rejected) - wrong, limits
+        assert found[stratum] == chosen, stratum
+    assert found["en"][0] and found["fr"][0] and not found["es"][0] and not found["de"][0]
+
+
 def test_binomial_limit_is_exact(spark):
     from math import comb
 
