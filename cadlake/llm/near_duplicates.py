@@ -38,8 +38,9 @@ ALIKE = 85  # per cent, if nothing else is asked for
 ROWS, MISSED = 6, 2e-6
 SKETCH_BITS = 512
 
-# Sets of a hub that one task compares at first; two parts of this size when parts meet.
-PART = 8192
+# Shingles of a hub's sets that one task compares at first (twice as many when parts
+# meet), and what a set counts at least. So a part has 8,192 sets at most.
+PART, LEAST = 1 << 22, 1 << 9
 
 _rng = np.random.default_rng(11)
 _STEPS = _rng.integers(0, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -205,7 +206,7 @@ def _part(parts: Column) -> Column:
 
 def _parts(members: DataFrame) -> DataFrame:
     """The sets of each hub in parts (``p``, ``q``) of about ``PART``; the hub itself is in all of them."""
-    parts = members.groupBy("hub").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    parts = members.groupBy("hub").agg(F.ceil(F.sum("size") / PART).cast("int").alias("parts"))
     own = F.when(F.col("hub") == F.col("set_id"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(_part(F.col("parts"))))
     return members.join(parts, "hub").select("hub", "set_id", F.explode(own).alias("p")).withColumn("q", F.col("p"))
 
@@ -216,14 +217,14 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     The sets outside a hub's largest component meet all its sets; those inside
     needn't meet each other. So what is sent grows with the number outside.
     """
-    divided = members.groupBy("hub").count().filter(F.col("count") > PART).select("hub")
+    divided = members.groupBy("hub").agg(F.sum("size").alias("size")).filter(F.col("size") > PART).select("hub")
     rooted = members.join(divided, "hub").join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "hub", "set_id", F.coalesce("root", "set_id").alias("root"))
-    largest = (rooted.groupBy("hub", "root").count().groupBy("hub")
-               .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("all"))
-               .filter("main.count < all")
-               .select("hub", F.col("main.root").alias("main"), F.ceil((F.col("all") - F.col("main.count")) / PART).cast("int").alias("outer"),
-                       F.ceil(F.col("main.count") / PART).cast("int").alias("inner")))
+        "hub", "set_id", "size", F.coalesce("root", "set_id").alias("root"))
+    largest = (rooted.groupBy("hub", "root").agg(F.sum("size").alias("size")).groupBy("hub")
+               .agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("all"))
+               .filter("main.size < all")
+               .select("hub", F.col("main.root").alias("main"), F.ceil((F.col("all") - F.col("main.size")) / PART).cast("int").alias("outer"),
+                       F.ceil(F.col("main.size") / PART).cast("int").alias("inner")))
     outside = F.col("root") != F.col("main")
     part = F.when(outside, _part(F.col("outer"))).otherwise(F.col("outer") + _part(F.col("inner")))
     other = F.explode(F.sequence(F.lit(0), F.col("outer") + F.when(outside, F.col("inner")).otherwise(0) - 1))
@@ -243,14 +244,16 @@ def grouped(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     text_key = F.xxhash64(text_column).alias("text_key")
     signed = jobs.stored(docs.select(F.col(id_column).alias("id"), text_key, F.col(text_column).alias("text")).mapInArrow(
         lambda batches: _sign(batches, n_bands), f"id {id_type}, text_key long, n_shingles long, set_id long, bands array<long>, sketch binary"), "signatures")
-    distinct = signed.filter("n_shingles > 0").select("set_id", "text_key", "bands", "sketch").dropDuplicates(["set_id"])
-    banded = distinct.select("set_id", F.explode("bands").alias("band"))
+    distinct = signed.filter("n_shingles > 0").select(
+        "set_id", "text_key", "bands", "sketch", F.greatest("n_shingles", F.lit(LEAST)).alias("size")).dropDuplicates(["set_id"])
+    banded = distinct.select("set_id", "size", F.explode("bands").alias("band"))
     hubs = (banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
             .filter("hub <> last").select("band", "hub"))
-    members = jobs.stored(banded.join(hubs, "band").select("hub", "set_id").distinct(), "hub-members")
+    members = jobs.stored(banded.join(hubs, "band").select("hub", "set_id", "size").distinct(), "hub-members")
     wanted = distinct.join(members.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "text_key", "sketch")
-    texts = (docs.select(text_key, F.col(text_column).alias("text")).join(wanted.select("set_id", "text_key"), "text_key")
-             .groupBy("text_key", "set_id").agg(F.first("text").alias("text")).select("set_id", "text"))
+    # Copies of a text become one row before they are sent anywhere.
+    texts = (docs.select(text_key, F.col(text_column).alias("text")).groupBy("text_key").agg(F.first("text").alias("text"))
+             .join(wanted.select("set_id", "text_key"), "text_key").select("set_id", "text"))
     sets = texts.mapInArrow(_sets, "set_id long, shingles array<long>").join(wanted.select("set_id", "sketch"), "set_id")
     walk = lambda dealt: jobs.stored(dealt.join(sets, "set_id").groupBy("hub", "p", "q").applyInArrow(
         lambda members: linked(members, alike), "a long, b long"), "links")

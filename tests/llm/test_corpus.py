@@ -94,7 +94,7 @@ def test_large_hubs_are_compared_in_parts(spark, docs, monkeypatch, part):
     rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(chain, "doc_id long, text string"))
     whole = {tuple(r) for r in near_duplicates.near_duplicates(rows).collect()}
     assert {r[2] for r in whole if r[0] and r[0] >= 100} == {100}
-    monkeypatch.setattr(near_duplicates, "PART", part)
+    monkeypatch.setattr(near_duplicates, "PART", part * near_duplicates.LEAST)
     assert {tuple(r) for r in near_duplicates.near_duplicates(rows).collect()} == whole
 
 
