@@ -136,7 +136,8 @@ class _Frequent:
         """For each text, the sum of the logs found and their number; then the places of all others."""
         if not len(self.keys):
             return np.zeros(len(bounds) - 1), np.zeros(len(bounds) - 1, np.int64), np.arange(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)  # quicker in order
         found = self.keys[at] == keys
         logs = np.concatenate([[0], np.cumsum(np.where(found, self.logs[at], 0), dtype=np.float64)])
         return np.diff(logs[bounds]), np.diff(np.concatenate([[0], np.cumsum(found)])[bounds]), np.flatnonzero(~found)
