@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from cadlake.operators import diagnostics, geography, gold
 from cadlake.operators.joins import stored_side
 from cadlake.operators.silver import build_silver
 from cadlake.plans.pipeline import RunConfig, run_pipeline
+from cadlake.session import ship_package
 from cadlake.sinks import writers
 from cadlake.sources import archives
 from cadlake.sources import lines as line_src
@@ -107,18 +110,23 @@ def reconcile_landing(spark: SparkSession, landing_root: str, landing: DataFrame
 
 def publish_months(spark: SparkSession, landing_root: str, lookup: DataFrame, areas: DataFrame,
                    exceptions: DataFrame | None, output_root: str, year: int = 2025,
-                   months: Iterable[int] = range(1, 13), rules: Rules = DEFAULT_RULES) -> DataFrame:
+                   months: Iterable[int] = range(1, 13), rules: Rules = DEFAULT_RULES, at_once: int = 6) -> DataFrame:
     """Run each of ``months`` on its own and return all months published so far.
 
     A run opens only its month's archives. It replaces that month's company
     table, city summary and sample (100 rows), and no other month's; a month
     without companies gets an empty table. Together the company tables are a
     panel with a row per company and month.
+
+    A month has few archives, and each member is unpacked by one task, so
+    ``at_once`` runs share the cluster.
     """
+    ship_package(spark)
     master = stored_side(geography.build_geo_master(
         geography.read_code_lookup(lookup, rules.code_width), geography.conform_authority(areas),
         geography.load_exceptions(spark, exceptions, rules.code_width), rules), "master")
-    for month in months:
+
+    def publish(month: int) -> None:
         lines = ingest_archives(spark, landing_root, rules, year=year, month=month).lines
         rows = geography.enrich_geography(build_silver(lines, year, month, rules, gate_members=False), master)
         companies = gold.final_table(rows.withColumn("mes_competencia", F.lit(str(month))), year=year)
@@ -126,4 +134,9 @@ def publish_months(spark: SparkSession, landing_root: str, lookup: DataFrame, ar
         published = spark.read.parquet(writers.write_parquet(companies, f"{output_root}/companies/{folder}"))
         writers.write_parquet(diagnostics.summary_by_city(published), f"{output_root}/summary_by_city/{folder}")
         writers.write_sample(published, f"{output_root}/sample/{folder}", form="parquet")
+
+    with ThreadPoolExecutor(at_once) as runs:
+        # Each run needs its own copy of the session's local properties.
+        for run in [runs.submit(inheritable_thread_target(spark)(publish), month) for month in dict.fromkeys(months)]:
+            run.result()
     return spark.read.schema(FINAL_CONTRACT).parquet(f"{output_root}/companies").select(*FINAL_CONTRACT.names)

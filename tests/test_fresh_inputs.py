@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 import zipfile
 
 import pyarrow as pa
@@ -128,6 +129,19 @@ def test_months_are_published_on_their_own(spark):
     assert run([1]) == [("00000001", "2025-02")]
 
 
+def test_months_share_the_cluster(spark, monkeypatch):
+    root = tempfile.mkdtemp()
+    _archive(root, "ano=2025/mes=01/a.zip", "00000001")
+    _archive(root, "ano=2025/mes=02/a.zip", "00000002")
+    tables = [spark.read.parquet(os.path.join(tables_root("sf0.001"), f"{t}.parquet"))
+              for t in ("mun_lookup", "ibge_areas", "geo_exceptions")]
+    both, write = threading.Barrier(2, timeout=60), writers.write_sample
+    # Neither month can end before the other one has come as far.
+    monkeypatch.setattr(writers, "write_sample", lambda *a, **b: (both.wait(), write(*a, **b)))
+    found = ingest.publish_months(spark, root, *tables, tempfile.mkdtemp(), 2025, [1, 2]).collect()
+    assert sorted((r.CNPJ_COMPLETO, r.MES_COMPETENCIA) for r in found) == [("00000001", "2025-01"), ("00000002", "2025-02")]
+
+
 def test_repair_replaces_an_exception_without_code_and_then_stops(spark):
     root = tempfile.mkdtemp()
     save = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
