@@ -173,6 +173,21 @@ def test_a_passage_in_very_many_texts_does_not_meet_in_one_task(spark, monkeypat
         assert found[k] == twice[-1] + size - twice[0] >= len(passage.encode())
 
 
+def test_strings_of_a_common_passage_come_back_as_few_ranges(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", 50)
+    ranges = repeated_passages._ranges
+
+    def few(strings):
+        found = ranges(strings)
+        assert len(found) <= 3 * len(set(found["text_key"].to_pylist()))
+        return found
+
+    monkeypatch.setattr(repeated_passages, "_ranges", few)
+    texts = [f"{words(2 * i, 12)} {words(6, 120)} {words(2 * i + 1, 12)}" for i in range(1000, 1200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.n_spans == 1 for r in repeated_passages.without_repeats(rows).select("n_spans").collect())
+
+
 def test_merge_of_front_coded_runs():
     draw = random.Random(5)
     strings = [bytes(draw.choice(b"ab") for _ in range(draw.randint(0, 9))) for _ in range(300)]
