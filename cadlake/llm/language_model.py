@@ -35,6 +35,12 @@ CONTEXT_RESOLUTION = 1 << 23
 # Words are known by hashes with this bit set. Keys of contexts are smaller.
 WORD_BIT = 1 << 62
 
+# Bytes of text that are worked on together; the work arrays take about 75 times that.
+PIECE = 1 << 19
+
+# Bits for the place of a text among those worked on together. A context's key fits beside it.
+TEXT_BITS = (bytesview.CHUNK_TEXTS - 1).bit_length()
+
 # Distinct keys a task gathers before it passes them on.
 HELD_KEYS = 1 << 22
 
@@ -63,7 +69,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for held_out in (False, True):
-            for texts in bytesview.chunks(batch.filter(pc.equal(batch.column(1), held_out)).column(0)):
+            for texts in bytesview.chunks(batch.filter(pc.equal(batch.column(1), held_out)).column(0), size=PIECE):
                 keys, counts = context_tree.distinct(context_tree.pair_keys(texts)[0])
                 parts.append((keys, counts * (not held_out)))
                 if not held_out:
@@ -132,6 +138,16 @@ class _Frequent:
         order = np.argsort(rows["key"].to_numpy())
         self.keys, self.logs = rows["key"].to_numpy()[order], rows["log"].to_numpy()[order].astype(np.float32)
 
+    def in_order(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logs of sorted keys (0 for others), and which of them are found. Equal keys are looked up once."""
+        if not len(self.keys) or not len(keys):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        new = np.diff(keys, prepend=keys[0] - 1) != 0
+        own = keys[new]
+        at = np.minimum(np.searchsorted(self.keys, own), len(self.keys) - 1)
+        found, place = self.keys[at] == own, np.cumsum(new) - 1
+        return np.where(found, self.logs[at], 0).astype(np.float64)[place], found[place]
+
     def sums(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text, the sum of the logs found and their number; then the places of all others."""
         if not len(self.keys):
@@ -174,22 +190,26 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context_logs, word_logs = model.value
         for batch in batches:
-            for texts in bytesview.chunks(batch.column(3)):
+            for texts in bytesview.chunks(batch.column(3), size=PIECE):
                 keys, bounds = context_tree.pair_keys(texts)
-                score, _, others = context_logs.sums(keys, bounds)
-                # A text names each of its rare contexts once, with how often it has it.
-                text = np.searchsorted(bounds, others, "right") - 1
-                rare, times = context_tree.distinct(text << 40 | keys[others])
+                # Each text has each of its contexts once, with how often it occurs there.
+                owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+                pairs, times = context_tree.distinct(keys << TEXT_BITS | owner)
+                keys, text = pairs >> TEXT_BITS, pairs & (1 << TEXT_BITS) - 1
+                logs, frequent = context_logs.in_order(keys)
+                score = np.bincount(text, logs * times, len(texts))
+                rare = np.flatnonzero(~frequent)
+                rare = rare[np.argsort(text[rare], kind="stable")]
                 found = texts.words(bytesview.SPACED)
                 hashes = _word_keys(found)
                 sums, known, others = word_logs.sums(hashes, found.bounds)
                 part = batch.slice(texts.first, len(texts))
-                context_at = np.searchsorted(rare >> 40, np.arange(len(texts) + 1)).astype(np.int32)
+                context_at = np.searchsorted(text[rare], np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), part.column(2), pa.array(found.counts() + 1), pa.array(known),
                      pa.array(sums), pa.array(score), pa.array(np.diff(bounds)),
-                     pa.ListArray.from_arrays(context_at, pa.array(rare & (1 << 40) - 1)),
-                     pa.ListArray.from_arrays(context_at, pa.array(times.astype(np.int32))),
+                     pa.ListArray.from_arrays(context_at, pa.array(keys[rare])),
+                     pa.ListArray.from_arrays(context_at, pa.array(times[rare].astype(np.int32))),
                      pa.ListArray.from_arrays(np.searchsorted(others, found.bounds).astype(np.int32), pa.array(hashes[others]))],
                     ["row", "id", "held_out", "n_tokens", "known", "word_logs", "score", "coded", "contexts", "times", "words"])
 

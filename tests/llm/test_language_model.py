@@ -94,3 +94,12 @@ def test_parts_stay_whole_across_batches():
         assert np.array_equal(np.concatenate(blocks), keys)
         parts = [set((b // width).tolist()) for b in blocks]
         assert sum(map(len, parts)) == len(set.union(*parts))
+
+
+def test_sorted_keys_are_looked_up_with_their_repeats():
+    import pyarrow as pa
+
+    known = language_model._Frequent(pa.table({"key": [7, 3, 9], "log": [-0.5, -1.0, -2.0]}))
+    logs, found = known.in_order(np.array([1, 3, 3, 8, 9, 9, 12]))
+    assert logs.tolist() == [0, -1, -1, 0, -2, -2, 0] and found.tolist() == [False, True, True, False, True, True, False]
+    assert [len(x) for x in known.in_order(np.zeros(0, np.int64))] == [0, 0]
