@@ -188,6 +188,32 @@ def test_strings_of_a_common_passage_come_back_as_few_ranges(spark, monkeypatch)
     assert all(r.n_spans == 1 for r in repeated_passages.without_repeats(rows).select("n_spans").collect())
 
 
+def test_copies_of_a_common_text_do_not_meet_in_one_task(spark, monkeypatch):
+    cut = repeated_passages._cut
+
+    def few(batches):
+        count = 0
+        for batch in batches:
+            count += len(batch)
+            assert count <= 400
+            yield from cut(iter([batch]))
+
+    monkeypatch.setattr(repeated_passages, "_cut", few)
+    text, passage = words(8, 200), " ".join(words(8, 200).split(" ")[20:120])
+    texts = [text, None, "short"] * 700 + [f"before {passage} after", words(9, 200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(16)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = {r.doc_id: r.n_removed for r in repeated_passages.without_repeats(rows).select("doc_id", "n_removed").collect()}
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    wanted = [len(text.encode()), 0, 0] * 700 + [len(f" {passage} ".encode()), 0]
+    assert found == dict(enumerate(wanted))
+
+
 def test_merge_of_front_coded_runs():
     draw = random.Random(5)
     strings = [bytes(draw.choice(b"ab") for _ in range(draw.randint(0, 9))) for _ in range(300)]
